@@ -23,7 +23,7 @@ from ledgerlens.operators import risk as rsk
 from ledgerlens.operators.audit import Registers, all_findings
 from ledgerlens.operators.history import tag_repeats
 from ledgerlens.operators.registers import with_typed_columns
-from ledgerlens.operators.report import audit_report_dataset, audit_scorecard
+from ledgerlens.operators.report import audit_report_dataset as _report, audit_scorecard as _scorecard
 from ledgerlens.session import work_dir
 from ledgerlens.sources.tables import AuditTables, register_runs
 from ledgerlens.plans.store import store_audit_results as _store
@@ -73,12 +73,12 @@ class RegisterAudit:
 
     @cached_property
     def scorecard(self) -> DataFrame:
-        return audit_scorecard(self.runs, self.exposure, self.quality, self.patterns, self.risk,
+        return _scorecard(self.runs, self.exposure, self.quality, self.patterns, self.risk,
                                self.findings, self.tagged)
 
     @cached_property
     def report(self) -> DataFrame:
-        return audit_report_dataset(
+        return _report(
             self.runs, self.scorecard, self.exposure, self.patterns, self.risk,
             met.monthly_spend_trend(self.reg.purchase), met.top_vendors(self.reg.purchase, self.rules),
             self.summaries, self.tagged)
@@ -127,11 +127,11 @@ def tag_repeat_findings(spark: SparkSession, folder: str) -> DataFrame:
     return register_audit(spark, folder).tagged
 
 
-def audit_scorecard_job(spark: SparkSession, folder: str) -> DataFrame:
+def audit_scorecard(spark: SparkSession, folder: str) -> DataFrame:
     return register_audit(spark, folder).scorecard
 
 
-def audit_report_dataset_job(spark: SparkSession, folder: str) -> DataFrame:
+def audit_report_dataset(spark: SparkSession, folder: str) -> DataFrame:
     return register_audit(spark, folder).report
 
 

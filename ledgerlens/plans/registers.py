@@ -161,6 +161,3 @@ def category_summaries(spark: SparkSession, folder: str) -> DataFrame:
     return risk.category_summaries(runs, f)
 
 
-def amount_parse_variants(spark: SparkSession, folder: str) -> DataFrame:
-    from ledgerlens.operators.mapping import amount_parse_variants as apv
-    return apv(AuditTables(spark, folder).purchase)
