@@ -408,3 +408,130 @@ SELECT n.audit_id, n.file_id, n.doc_type, r.row_id, r.line_no, n.i::INT AS colum
        coalesce(r.cells[n.i + 1], '') AS value
 FROM upload_rows r JOIN n ON r.file_id = n.file_id
 """
+
+
+def _amount_text(x: str) -> str:
+    t = f"regexp_replace({x}::DECIMAL(38,10)::VARCHAR, '0+$', '')"
+    return f"(CASE WHEN {x} IS NOT NULL THEN CASE WHEN {t} LIKE '%.' THEN {t} || '0' ELSE {t} END END)"
+
+
+TAG_REPEAT_FINDINGS = f"""
+WITH r AS (SELECT audit_id, user_id, company_name, requested_at FROM audit_runs WHERE source = 'registers'),
+f AS (SELECT * FROM ({ALL_FINDINGS}) WHERE audit_id IN (SELECT audit_id FROM r)),
+fp AS (SELECT f.*, r.user_id, r.company_name, r.requested_at,
+              concat_ws('-', nullif(r.company_name, ''), nullif(f.issue_type, ''),
+                        nullif(CASE WHEN f.issue_type = 'UNCLAIMED_ITC' AND f.vendor IS NULL THEN 'nan' ELSE f.vendor END, ''),
+                        nullif(f.invoice_number, ''), nullif({_amount_text('f.amount')}, '')) AS fingerprint
+       FROM f JOIN r USING (audit_id)),
+hist AS (SELECT a.user_id, a.company_name, af.fingerprint, a.timestamp
+         FROM audit_findings af JOIN audits a ON a.id = af.audit_id
+         WHERE af.fingerprint IS NOT NULL AND af.audit_id NOT IN (SELECT audit_id FROM r)),
+tagged AS (
+  SELECT fp.*,
+    (SELECT count(*) FROM hist h WHERE h.fingerprint = fp.fingerprint AND h.user_id = fp.user_id
+        AND h.company_name = fp.company_name AND h.timestamp < fp.requested_at)
+    + (SELECT count(*) FROM fp o WHERE o.fingerprint = fp.fingerprint AND o.user_id = fp.user_id
+        AND o.company_name = fp.company_name AND o.audit_id <> fp.audit_id
+        AND (o.requested_at < fp.requested_at OR (o.requested_at = fp.requested_at AND o.audit_id < fp.audit_id)))
+    AS past
+  FROM fp)
+SELECT audit_id, source_row_id, issue_type, vendor, invoice_number, amount, count, section, amount_paid,
+       expected_tds, tds_deducted, details, fingerprint, past::BIGINT AS past_occurrences, past > 0 AS is_repeat
+FROM tagged
+"""
+
+REGISTER_FIELD_PRESENCE = " UNION ALL ".join(
+    f"""SELECT audit_id, '{doc}' AS doc_type,
+        list_sort(list_filter([{', '.join(f"CASE WHEN bool_or({c} IS NOT NULL) THEN '{c}' END" for c in cols)}],
+                              lambda x: x IS NOT NULL)) AS fields, count(*) AS n_rows
+        FROM {table} GROUP BY audit_id"""
+    for doc, table, cols in [
+        ("purchase", "purchase_register", ["invoice_date", "invoice_number", "vendor_name", "vendor_gstin",
+                                           "taxable_value", "total_invoice_value", "has_po"]),
+        ("gstr2b", "gstr2b_register", ["invoice_date", "invoice_number", "vendor_gstin", "total_invoice_value",
+                                       "vendor_name"]),
+        ("tds", "tds_register", ["payment_date", "vendor_name", "amount_paid", "tds_section", "tds_deducted"]),
+        ("gstr3b", "gstr3b_register", ["return_period", "itc_available", "itc_claimed", "tax_paid_cash"]),
+    ])
+
+VENDOR_PAYMENT_PROFILE = "WITH " + _PAIRS + f""",
+pp AS {_pres('purchase_register', ['total_invoice_value'])},
+tp AS {_pres('tds_register', ['amount_paid'])},
+v AS (SELECT p.audit_id, p.vendor_name, count(*) AS invoices, sum({_money('p.total_invoice_value')}) AS spend
+      FROM purchase_register p WHERE vendor_name IS NOT NULL GROUP BY ALL),
+t AS (SELECT audit_id, vendor_name, count(*) AS payments, sum({_money('amount_paid')}) AS paid
+      FROM tds_register WHERE vendor_name IS NOT NULL GROUP BY ALL),
+s AS (SELECT audit_id, vendor_name, count(*) AS pairs, count(*) FILTER (WHERE lag_days >= 0) AS valid_pairs,
+             sum(lag_days) FILTER (WHERE lag_days >= 0) AS total_lag, count(*) FILTER (WHERE lag_days > 30) AS late
+      FROM pairs GROUP BY ALL)
+SELECT v.audit_id, v.vendor_name, v.invoices::BIGINT AS invoices,
+       CASE WHEN pp.has_total_invoice_value THEN round_even(coalesce(v.spend, 0), 2)::DECIMAL(20,2) END AS spend,
+       coalesce(t.payments, 0)::BIGINT AS payments,
+       CASE WHEN tp.has_amount_paid AND coalesce(t.payments, 0) > 0 THEN round_even(coalesce(t.paid, 0), 2)::DECIMAL(20,2) END AS paid,
+       coalesce(s.pairs, 0)::BIGINT AS pairs, coalesce(s.valid_pairs, 0)::BIGINT AS valid_pairs,
+       CASE WHEN s.valid_pairs > 0 THEN trunc(s.total_lag / s.valid_pairs)::INT END AS avg_payment_days,
+       coalesce(s.late, 0)::BIGINT AS late_payments
+FROM v JOIN pp USING (audit_id) LEFT JOIN t USING (audit_id, vendor_name) LEFT JOIN tp ON tp.audit_id = v.audit_id
+LEFT JOIN s ON s.audit_id = v.audit_id AND s.vendor_name = v.vendor_name
+"""
+
+_AS_OF = "(SELECT max(requested_at) FROM audit_runs)"
+
+SUBSCRIPTION_STATUS = f"""
+SELECT id, email, access_valid_until, coalesce(access_valid_until > {_AS_OF}, false) AS active FROM users
+"""
+
+REMINDER_RECIPIENTS = f"""
+WITH last AS (SELECT user_id, max(timestamp) AS last_audit_at FROM audits WHERE timestamp IS NOT NULL GROUP BY user_id)
+SELECT u.id AS user_id, u.email, l.last_audit_at
+FROM users u LEFT JOIN last l ON l.user_id = u.id
+WHERE u.access_valid_until > {_AS_OF}
+  AND (l.last_audit_at IS NULL OR l.last_audit_at < {_AS_OF} - INTERVAL 30 DAY)
+"""
+
+PLATFORM_METRICS = f"""
+SELECT (SELECT count(*) FROM users) AS total_users, (SELECT count(*) FROM audits) AS total_audits_run,
+       (SELECT count(*) FROM audit_findings) AS total_findings_identified,
+       (SELECT count(*) FROM users WHERE access_valid_until > {_AS_OF}) AS active_subscriptions
+"""
+
+MISSING_FIELDS_CATALOGUE = """(VALUES
+ ('purchase', 'Invoice_Date'), ('purchase', 'Invoice_Number'), ('purchase', 'Vendor_Name'), ('purchase', 'Vendor_GSTIN'),
+ ('purchase', 'Taxable_Value'), ('purchase', 'Total_Invoice_Value'), ('purchase', 'Has_PO'),
+ ('tds', 'Payment_Date'), ('tds', 'Vendor_Name'), ('tds', 'Amount_Paid'), ('tds', 'TDS_Section'), ('tds', 'TDS_Deducted'),
+ ('gstr2b', 'Invoice_Date'), ('gstr2b', 'Invoice_Number'), ('gstr2b', 'Vendor_GSTIN'), ('gstr2b', 'Total_Invoice_Value'),
+ ('gstr2b', 'Vendor_Name'),
+ ('gstr3b', 'Return_Period'), ('gstr3b', 'ITC_Available'), ('gstr3b', 'ITC_Claimed'), ('gstr3b', 'Tax_Paid_Cash'),
+ ('vendor_master', 'Vendor_Code'), ('vendor_master', 'Vendor_Name'), ('vendor_master', 'Vendor_GSTIN'),
+ ('vendor_master', 'Vendor_PAN'), ('vendor_master', 'Vendor_Address'), ('vendor_master', 'Vendor_Bank_Account'),
+ ('sales_register', 'Invoice_Date'), ('sales_register', 'Invoice_Number'), ('sales_register', 'Customer_Name'),
+ ('sales_register', 'Sales_Invoice_Value')) cat(doc_type, field)"""
+
+ACCEPTED_MAPPINGS = """
+WITH p AS (SELECT p.*, f.headers, coalesce(lower(trim(p.confidence)), 'low') AS conf
+           FROM mapping_proposals p JOIN upload_files f USING (file_id)),
+a AS (SELECT *, CASE WHEN source_column IS NOT NULL THEN 'direct' ELSE 'formula' END AS kind FROM p
+      WHERE conf = 'high' AND (
+        (source_column IS NOT NULL AND list_contains(headers, source_column))
+        OR (source_column IS NULL AND len(coalesce(columns_to_add, [])) > 0 AND coalesce(can_calculate, false)
+            AND len(list_filter(columns_to_add, lambda c: list_contains(headers, c))) = len(columns_to_add)))),
+w AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY file_id, field
+                                                  ORDER BY CASE WHEN kind = 'direct' THEN 0 ELSE 1 END, proposal_id) AS rn
+                     FROM a) WHERE rn = 1),
+d AS (SELECT * FROM (SELECT *, CASE WHEN kind = 'direct'
+                                    THEN row_number() OVER (PARTITION BY file_id, source_column ORDER BY proposal_id)
+                                    ELSE 1 END AS rc FROM w) WHERE rc = 1)
+SELECT file_id, field, proposal_id, kind, source_column,
+       CASE WHEN kind = 'formula' THEN list_filter(columns_to_add, lambda c: list_contains(headers, c)) END AS columns_to_add,
+       CASE WHEN kind = 'formula' THEN list_filter(coalesce(columns_to_subtract, []), lambda c: list_contains(headers, c)) END
+         AS columns_to_subtract
+FROM d
+"""
+
+MISSING_FIELDS = f"""
+WITH acc AS ({ACCEPTED_MAPPINGS})
+SELECT f.file_id, f.doc_type, cat.field
+FROM upload_files f JOIN {MISSING_FIELDS_CATALOGUE} USING (doc_type)
+WHERE f.file_name IS NOT NULL AND f.file_name <> '' AND len(f.headers) > 0
+  AND NOT EXISTS (SELECT 1 FROM acc WHERE acc.file_id = f.file_id AND acc.field = cat.field)
+"""
