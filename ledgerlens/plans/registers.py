@@ -161,3 +161,9 @@ def category_summaries(spark: SparkSession, folder: str) -> DataFrame:
     return risk.category_summaries(runs, f)
 
 
+
+
+def vendor_identity_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    from ledgerlens.operators.identity import vendor_identity_clusters as clusters
+    t = AuditTables(spark, folder)
+    return clusters(t.purchase, t.gstr2b)

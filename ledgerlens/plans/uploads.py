@@ -71,3 +71,12 @@ def mapping_report(spark: SparkSession, folder: str) -> DataFrame:
     t = _t(spark, folder)
     acc = accepted(t)
     return mp.mapping_report(t.upload_files, t.upload_rows, acc, mp.missing_fields(t.upload_files, acc))
+
+
+def learned_header_mapping(spark: SparkSession, folder: str) -> DataFrame:
+    """Learn header-to-field mapping from the accepted proposals and apply it to every file."""
+    from ledgerlens.operators import learned
+    t = _t(spark, folder)
+    prof = mp.column_profiles(mp.upload_cells(t.upload_files, t.upload_rows))
+    votes, cents = learned.learn_header_model(learned.training_examples(accepted(t), t.upload_files, prof))
+    return learned.apply_header_model(t.upload_files, prof, votes, cents)
