@@ -10,6 +10,7 @@ from ledgerlens.config import DEFAULT_RULES, AuditRules
 from ledgerlens.operators.findings import (duplicate_invoices, invoices_without_po, tds_incorrect_deductions,
                                            tds_unknown_sections, union_findings)
 from ledgerlens.operators.reconcile import enrich_vendor_names, excess_itc_claimed, itc_mismatches
+from ledgerlens.operators.registers import with_presence, with_typed_columns
 
 
 @dataclass
@@ -27,12 +28,18 @@ class Registers:
         return Registers(*[df.join(keep, "audit_id", "left_semi")
                            for df in (self.purchase, self.gstr2b, self.tds, self.gstr3b)])
 
+    def prepared(self) -> "Registers":
+        """Registers with typed twins and presence flags, for operators to share."""
+        d = {k: with_presence(with_typed_columns(v, k)) for k, v in self.as_dict().items()}
+        return Registers(**d)
+
     def as_dict(self) -> dict:
         return {"purchase": self.purchase, "gstr2b": self.gstr2b, "tds": self.tds, "gstr3b": self.gstr3b}
 
 
 def all_findings(reg: Registers, rules: AuditRules = DEFAULT_RULES) -> DataFrame:
     """Bag union of every finding type over the wide finding schema."""
+    reg = reg.prepared()
     enriched = enrich_vendor_names(reg.gstr2b, reg.purchase)
     risky, unclaimed = itc_mismatches(reg.purchase, enriched)
     return union_findings(

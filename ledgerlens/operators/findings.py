@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.config import DEFAULT_RULES, AuditRules
 from ledgerlens.functions import MONEY, norm_key
-from ledgerlens.operators.registers import amount, presence
+from ledgerlens.operators.registers import amount, gated
 
 FINDING_COLUMNS = [
     ("audit_id", "bigint"), ("source_row_id", "bigint"), ("issue_type", "string"),
@@ -57,8 +57,7 @@ def duplicate_invoices(purchase: DataFrame) -> DataFrame:
     aggregation combines map-side, so a hot vendor does not load one task.
     """
     keys = ["vendor_name", "invoice_number", "invoice_date", "total_invoice_value"]
-    gate = presence(purchase, keys).filter(" AND ".join("has_" + k for k in keys)).select("audit_id")
-    rows = purchase.join(gate, "audit_id", "left_semi").filter(
+    rows = gated(purchase, keys).filter(
         F.col("vendor_name").isNotNull() & F.col("invoice_number").isNotNull() & F.col("invoice_date").isNotNull())
     groups = rows.groupBy("audit_id", "vendor_name", "invoice_number", "invoice_date").agg(
         F.count(F.lit(1)).alias("count"),
@@ -92,9 +91,8 @@ def _section(c: Column) -> Column:
 def tds_incorrect_deductions(tds: DataFrame, rules: AuditRules = DEFAULT_RULES) -> DataFrame:
     """Payments whose deduction is off the section's rate by more than the tolerance."""
     keys = ["vendor_name", "tds_section", "tds_deducted", "amount_paid"]
-    gate = presence(tds, keys).filter(" AND ".join("has_" + k for k in keys)).select("audit_id")
     rates = F.broadcast(rate_table(tds.sparkSession, rules))
-    rows = tds.join(gate, "audit_id", "left_semi").withColumn("section", _section(F.col("tds_section")))
+    rows = gated(tds, keys).withColumn("section", _section(F.col("tds_section")))
     rows = rows.join(rates, "section").select(
         "audit_id", "row_id", "vendor_name", "section", "rate",
         amount(rows, "amount_paid").alias("paid"), amount(rows, "tds_deducted").alias("deducted"),
@@ -114,11 +112,9 @@ def tds_incorrect_deductions(tds: DataFrame, rules: AuditRules = DEFAULT_RULES)
 
 def tds_unknown_sections(tds: DataFrame, rules: AuditRules = DEFAULT_RULES) -> DataFrame:
     """Without an amount paid, payments under a section that has no known rate."""
-    keys = ["vendor_name", "tds_section", "tds_deducted", "amount_paid"]
-    gate = presence(tds, keys).filter(
-        "has_vendor_name AND has_tds_section AND has_tds_deducted AND NOT has_amount_paid").select("audit_id")
     rates = F.broadcast(rate_table(tds.sparkSession, rules).select("section"))
-    rows = tds.join(gate, "audit_id", "left_semi").withColumn("section", _section(F.col("tds_section")))
+    rows = gated(tds, ["vendor_name", "tds_section", "tds_deducted"], ["amount_paid"]).withColumn(
+        "section", _section(F.col("tds_section")))
     rows = rows.join(rates, rows.section.eqNullSafe(rates.section), "left_anti")
     return rows.select(
         "audit_id", F.col("row_id").alias("source_row_id"),

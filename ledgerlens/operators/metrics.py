@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.config import DEFAULT_RULES, AuditRules
 from ledgerlens.functions import norm_key, weekend
-from ledgerlens.operators.registers import amount, date, presence
+from ledgerlens.operators.registers import amount, date, gated, with_presence
 
 DEC2 = "decimal(20,2)"
 
@@ -34,9 +34,7 @@ def _zero2():
 
 
 def _spend_rows(purchase: DataFrame) -> DataFrame:
-    gate = presence(purchase, ["vendor_name", "total_invoice_value"]).filter(
-        "has_vendor_name AND has_total_invoice_value").select("audit_id")
-    return purchase.join(gate, "audit_id", "left_semi").select(
+    return gated(purchase, ["vendor_name", "total_invoice_value"]).select(
         "audit_id", "vendor_name", amount(purchase, "total_invoice_value").alias("amount"))
 
 
@@ -109,9 +107,7 @@ def invoice_quality_score(runs: DataFrame, purchase: DataFrame, rules: AuditRule
 
 def monthly_spend_trend(purchase: DataFrame) -> DataFrame:
     """Per audit and calendar month with dated invoices, the exact spend."""
-    gate = presence(purchase, ["invoice_date", "total_invoice_value"]).filter(
-        "has_invoice_date AND has_total_invoice_value").select("audit_id")
-    rows = purchase.join(gate, "audit_id", "left_semi").select(
+    rows = gated(purchase, ["invoice_date", "total_invoice_value"]).select(
         "audit_id", date(purchase, "invoice_date").alias("d"),
         amount(purchase, "total_invoice_value").alias("amount")).filter(F.col("d").isNotNull())
     return rows.groupBy("audit_id", F.date_format("d", "yyyy-MM").alias("month")).agg(
@@ -130,16 +126,32 @@ def dated_payments(tds: DataFrame) -> DataFrame:
         F.col("payment_date").isNotNull())
 
 
-def payment_invoice_pairs(purchase: DataFrame, tds: DataFrame) -> DataFrame:
+def payment_invoice_pairs(purchase: DataFrame, tds: DataFrame, pairs_per_task: int = 1_000_000,
+                          partitions: int | None = None) -> DataFrame:
     """Every payment paired with every dated invoice of the same raw vendor name.
 
-    This is the pair table itself, for review and export. Its size is the sum
-    over vendors of payments x invoices; an equi join on (audit, vendor) whose
-    hot keys adaptive execution splits. The metrics below never build it.
+    This is the pair table itself, for review and export; its size is the sum
+    over vendors of payments x invoices, and one vendor of one audit may hold
+    most of it. The join is salted per key: a key expected to yield more than
+    ``pairs_per_task`` pairs has its invoices spread over
+    ceil(pairs / pairs_per_task) buckets and its payments copied to each, so
+    no task produces more than about ``pairs_per_task`` rows. Keys come from a
+    count per (audit, vendor); only hot keys are copied. The metrics below
+    never build this table.
     """
+    spark = purchase.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     inv = dated_invoices(purchase)
     pay = dated_payments(tds).filter(F.col("vendor_name").isNotNull())
-    pairs = pay.join(inv, ["audit_id", "vendor_name"])
+    keys = ["audit_id", "vendor_name"]
+    sizes = (inv.groupBy(*keys).agg(F.count(F.lit(1)).alias("i"))
+             .join(pay.groupBy(*keys).agg(F.count(F.lit(1)).alias("p")), keys)
+             .select(*keys, F.least(F.col("i"), F.greatest(F.lit(1), F.ceil(
+                 F.col("i") * F.col("p") / F.lit(pairs_per_task)))).cast("int").alias("buckets")))
+    inv_s = inv.join(sizes, keys).withColumn("salt", F.pmod(F.col("purchase_row_id"), F.col("buckets")).cast("int"))
+    pay_s = pay.join(sizes, keys).withColumn("salt", F.explode(F.sequence(F.lit(0), F.col("buckets") - 1)))
+    on = [*keys, "salt"]
+    pairs = pay_s.drop("buckets").repartition(n, *on).join(inv_s.drop("buckets").repartition(n, *on), on)
     return pairs.select(
         "audit_id", "tds_row_id", "purchase_row_id", "vendor_name", "payment_date", "invoice_date",
         F.datediff("payment_date", "invoice_date").cast("int").alias("lag_days"),
@@ -222,17 +234,17 @@ def payment_patterns(runs: DataFrame, purchase: DataFrame, tds: DataFrame,
 
 def vendor_payment_profile(purchase: DataFrame, tds: DataFrame, rules: AuditRules = DEFAULT_RULES) -> DataFrame:
     """Per audit and purchase vendor: invoices, spend, payments, paid and timing."""
-    p_has = presence(purchase, ["total_invoice_value"])
-    t_has = presence(tds, ["amount_paid"])
-    inv = (purchase.filter(F.col("vendor_name").isNotNull())
+    p = with_presence(purchase)
+    t = with_presence(tds)
+    inv = (p.filter(F.col("vendor_name").isNotNull())
            .groupBy("audit_id", "vendor_name")
            .agg(F.count(F.lit(1)).alias("invoices"),
-                F.sum(amount(purchase, "total_invoice_value")).alias("spend_raw")))
-    inv = inv.join(p_has, "audit_id")
-    pay = (tds.filter(F.col("vendor_name").isNotNull())
+                F.sum(amount(p, "total_invoice_value")).alias("spend_raw"),
+                F.max("has_total_invoice_value").alias("has_total_invoice_value")))
+    pay = (t.filter(F.col("vendor_name").isNotNull())
            .groupBy("audit_id", "vendor_name")
-           .agg(F.count(F.lit(1)).alias("payments"), F.sum(amount(tds, "amount_paid")).alias("paid_raw")))
-    pay = pay.join(t_has, "audit_id")
+           .agg(F.count(F.lit(1)).alias("payments"), F.sum(amount(t, "amount_paid")).alias("paid_raw"),
+                F.max("has_amount_paid").alias("has_amount_paid")))
     stats = vendor_pair_stats(purchase, tds, rules)
     out = inv.join(pay, ["audit_id", "vendor_name"], "left").join(stats, ["audit_id", "vendor_name"], "left")
     return out.select(

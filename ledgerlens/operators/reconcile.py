@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.functions import norm_key
-from ledgerlens.operators.registers import amount, presence, typed_twins
+from ledgerlens.operators.registers import amount, eligible_audits, gated, typed_twins, with_presence
 
 
 def enrich_vendor_names(gstr2b: DataFrame, purchase: DataFrame) -> DataFrame:
@@ -22,30 +22,28 @@ def enrich_vendor_names(gstr2b: DataFrame, purchase: DataFrame) -> DataFrame:
     first purchase line (smallest row_id) with the same raw GSTIN. The lookup
     is one row per (audit, GSTIN) built with a partial aggregate.
     """
-    g_has = presence(gstr2b, ["vendor_name"])
-    p_has = presence(purchase, ["vendor_gstin", "vendor_name"]).filter("has_vendor_gstin AND has_vendor_name")
-    lookup = (purchase.join(p_has.select("audit_id"), "audit_id", "left_semi")
+    lookup = (gated(purchase, ["vendor_gstin", "vendor_name"])
               .filter(F.col("vendor_gstin").isNotNull())
               .groupBy("audit_id", "vendor_gstin")
               .agg(F.min(F.struct("row_id", "vendor_name")).alias("first"))
               .select("audit_id", "vendor_gstin", F.col("first.vendor_name").alias("looked_up")))
-    rows = gstr2b.join(g_has, "audit_id")
-    rows = rows.join(lookup, ["audit_id", "vendor_gstin"], "left")
+    g = with_presence(gstr2b)
+    rows = g.join(lookup, ["audit_id", "vendor_gstin"], "left")
     filled = ~F.col("has_vendor_name")
     return rows.select(
         "row_id", "audit_id", "invoice_number", "vendor_gstin", "total_invoice_value",
         F.when(filled, F.col("looked_up")).otherwise(F.col("vendor_name")).alias("vendor_name"),
-        filled.alias("filled"), *typed_twins(gstr2b),
+        filled.alias("filled"), *[c for c in typed_twins(g) if c != "has_vendor_name"],
     )
 
 
 def _eligible_audits(purchase: DataFrame, gstr2b_enriched: DataFrame) -> DataFrame:
     need = ["invoice_number", "vendor_gstin", "total_invoice_value", "vendor_name"]
-    p_ok = presence(purchase, need).filter(" AND ".join("has_" + c for c in need)).select("audit_id")
+    p_ok = eligible_audits(purchase, need)
     # GSTR-2B's vendor name counts as present once enrichment has run, which the
     # purchase-side requirement already guarantees.
     g_need = need[:3]
-    g_ok = presence(gstr2b_enriched, g_need).filter(" AND ".join("has_" + c for c in g_need)).select("audit_id")
+    g_ok = eligible_audits(gstr2b_enriched, g_need)
     return p_ok.join(g_ok, "audit_id")
 
 

@@ -43,7 +43,9 @@ def date(df: DataFrame, c: str):
 
 
 def typed_twins(df: DataFrame) -> list[str]:
-    return [c for c in df.columns if c.endswith(TYPED_SUFFIX_AMOUNT) or c.endswith(TYPED_SUFFIX_DATE)]
+    """Typed twin and presence flag columns, carried along by operators that reshape a register."""
+    return [c for c in df.columns if c.endswith(TYPED_SUFFIX_AMOUNT) or c.endswith(TYPED_SUFFIX_DATE)
+            or c.startswith("has_")]
 
 
 def with_typed_columns(df: DataFrame, doc_type: str) -> DataFrame:
@@ -57,13 +59,70 @@ def with_typed_columns(df: DataFrame, doc_type: str) -> DataFrame:
     return df.withColumns(cols)
 
 
+def _text_columns(df: DataFrame) -> list[str]:
+    return [f.name for f in df.schema.fields
+            if f.name not in ("audit_id", "row_id") and f.dataType.simpleString() == "string"]
+
+
 def presence(df: DataFrame, columns: list[str]) -> DataFrame:
-    """One row per audit with rows: ``has_<col>`` true when the column is present."""
-    return df.groupBy("audit_id").agg(*[F.max(F.col(c).isNotNull()).alias("has_" + c) for c in columns])
+    """One row per audit with rows: ``has_<col>`` true when the column is present.
+
+    Presence of every text column is computed, whatever is asked for, so all
+    the rules of one query share a single aggregate of each register (Spark
+    reuses the identical exchange).
+    """
+    every = sorted(set(_text_columns(df)) | set(columns))
+    agg = df.groupBy("audit_id").agg(*[F.max(F.col(c).isNotNull()).alias("has_" + c) for c in every])
+    return agg.select("audit_id", *["has_" + c for c in columns])
+
+
+HAS = "has_"
+
+
+def with_presence(df: DataFrame) -> DataFrame:
+    """The register with ``has_<col>`` flags (constant per audit) for every text column.
+
+    One aggregate per register, joined back on ``audit_id``; operators given
+    a register with flags filter on them instead of aggregating again.
+    """
+    cols = _text_columns(df)
+    if all(HAS + c in df.columns for c in cols):
+        return df
+    agg = df.groupBy("audit_id").agg(*[F.max(F.col(c).isNotNull()).alias(HAS + c) for c in cols])
+    return df.join(agg, "audit_id")
+
+
+def has_flags(df: DataFrame, columns) -> bool:
+    return all(HAS + c in df.columns for c in columns)
+
+
+def presence_condition(present=(), absent=()):
+    cond = F.lit(True)
+    for c in present:
+        cond = cond & F.col(HAS + c)
+    for c in absent:
+        cond = cond & ~F.col(HAS + c)
+    return cond
+
+
+def gated(df: DataFrame, present=(), absent=()) -> DataFrame:
+    """Rows of the audits where ``present`` columns are present and ``absent`` ones absent."""
+    cond = presence_condition(present, absent)
+    if has_flags(df, [*present, *absent]):
+        return df.filter(cond)
+    ok = presence(df, [*present, *absent]).filter(cond).select("audit_id")
+    return df.join(ok, "audit_id", "left_semi")
+
+
+def eligible_audits(df: DataFrame, present=()) -> DataFrame:
+    """Distinct audits of ``df`` where the ``present`` columns are present."""
+    if has_flags(df, present):
+        return df.filter(presence_condition(present)).select("audit_id").distinct()
+    return presence(df, list(present)).filter(presence_condition(present)).select("audit_id")
 
 
-def with_presence(df: DataFrame, columns: list[str]) -> DataFrame:
-    return df.join(presence(df, columns), "audit_id")
+def flags(df: DataFrame) -> list[str]:
+    return [c for c in df.columns if c.startswith(HAS)]
 
 
 def register_field_presence(registers: dict[str, DataFrame]) -> DataFrame:

@@ -22,9 +22,9 @@ from ledgerlens.operators import metrics as met
 from ledgerlens.operators import risk as rsk
 from ledgerlens.operators.audit import Registers, all_findings
 from ledgerlens.operators.history import tag_repeats
-from ledgerlens.operators.registers import with_typed_columns
+from ledgerlens.operators.registers import with_presence, with_typed_columns
 from ledgerlens.operators.report import audit_report_dataset as _report, audit_scorecard as _scorecard
-from ledgerlens.session import work_dir
+from ledgerlens.session import fresh_dir, work_dir
 from ledgerlens.sources.tables import AuditTables, register_runs
 from ledgerlens.plans.store import store_audit_results as _store
 
@@ -90,7 +90,7 @@ class RegisterAudit:
         parts = {}
         for doc, df in self.reg.as_dict().items():
             path = f"{stage}/typed/{doc}"
-            with_typed_columns(df, doc).write.mode("overwrite").parquet(path)
+            with_presence(with_typed_columns(df, doc)).write.mode("overwrite").parquet(path)
             parts[doc] = spark.read.parquet(path)
         runs_path = f"{stage}/runs"
         self.runs.write.mode("overwrite").parquet(runs_path)
@@ -128,11 +128,13 @@ def tag_repeat_findings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def audit_scorecard(spark: SparkSession, folder: str) -> DataFrame:
-    return register_audit(spark, folder).scorecard
+    """Headline metrics per register run, from registers and findings staged once."""
+    return register_audit(spark, folder).staged(fresh_dir(spark, "scorecard")).scorecard
 
 
 def audit_report_dataset(spark: SparkSession, folder: str) -> DataFrame:
-    return register_audit(spark, folder).report
+    """Report data per register run, from registers and findings staged once."""
+    return register_audit(spark, folder).staged(fresh_dir(spark, "report")).report
 
 
 def audit_registers_batch(spark: SparkSession, folder: str, out_dir: str | None = None,

@@ -56,7 +56,8 @@ def tds_unknown_sections(spark: SparkSession, folder: str) -> DataFrame:
 
 def gstr2b_vendor_enrichment(spark: SparkSession, folder: str) -> DataFrame:
     t = AuditTables(spark, folder)
-    return rec.enrich_vendor_names(t.gstr2b, t.purchase)
+    return rec.enrich_vendor_names(t.gstr2b, t.purchase).select(
+        "row_id", "audit_id", "invoice_number", "vendor_gstin", "total_invoice_value", "vendor_name", "filled")
 
 
 def risky_itc(spark: SparkSession, folder: str) -> DataFrame:
