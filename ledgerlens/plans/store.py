@@ -37,4 +37,5 @@ def store_audit_results(tagged: DataFrame, runs: DataFrame, history_dir: str, ba
                       F.col("requested_at").alias("timestamp"), F.lit(None).cast("string").alias("report_url"),
                       F.lit(batch_id).alias("batch_id"))
     audits.write.mode("overwrite").partitionBy("batch_id").parquet(f"{history_dir}/audits")
-    return spark.read.parquet(f"{history_dir}/audit_findings").filter(F.col("batch_id") == batch_id)
+    return (spark.read.schema(findings.schema).parquet(f"{history_dir}/audit_findings")
+            .filter(F.col("batch_id") == batch_id))

@@ -17,13 +17,30 @@ from pyspark.sql import functions as F
 from ledgerlens.session import work_dir
 
 
+def _is_dir(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(p) and fs.getFileStatus(p).isDirectory()
+
+
 def stream_table(spark: SparkSession, folder: str, name: str, max_files: int | None = None) -> DataFrame:
-    """Files of table ``name`` in ``folder`` as a stream (schema from the files)."""
-    schema = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet").schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}*.parquet")
+    """Table ``name`` of ``folder`` as a stream of Parquet files.
+
+    A table stored as a directory streams the files landing in it; otherwise
+    the files named ``<name>*.parquet`` in the folder are the stream.
+    """
+    folder = folder.rstrip("/")
+    as_dir = f"{folder}/{name}.parquet"
+    if _is_dir(spark, as_dir):
+        source, glob = as_dir, "*.parquet"
+    else:
+        source, glob = folder, f"{name}*.parquet"
+    schema = spark.read.option("pathGlobFilter", glob).parquet(source).schema
+    reader = spark.readStream.schema(schema).option("pathGlobFilter", glob)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(folder)
+    return reader.parquet(source)
 
 
 def state_dir(spark: SparkSession, job: str, folder: str) -> str:
@@ -33,8 +50,15 @@ def state_dir(spark: SparkSession, job: str, folder: str) -> str:
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    df.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("overwrite").parquet(
-        f"{path}/batch_id={batch_id}")
+    """Replace micro-batch ``batch_id``'s partition of the output at ``path``."""
+    df.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+
+
+def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """All micro-batch partitions written at ``path`` (empty before the first)."""
+    if not _is_dir(spark, path):
+        return spark.createDataFrame([], schema + ", batch_id bigint")
+    return spark.read.parquet(path)
 
 
 def latest_per_key(df: DataFrame, keys: list[str]) -> DataFrame:

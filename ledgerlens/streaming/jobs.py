@@ -22,11 +22,19 @@ from ledgerlens.operators.audit import Registers, all_findings
 from ledgerlens.operators.history import tag_repeats
 from ledgerlens.plans.store import store_audit_results
 from ledgerlens.sources.tables import AuditTables
-from ledgerlens.streaming.common import latest_per_key, run_available, state_dir, stream_table, write_batch
+from ledgerlens.streaming.common import (latest_per_key, read_batches, run_available, state_dir, stream_table,
+                                         write_batch)
 
 TAGGED_COLUMNS = ["audit_id", "source_row_id", "issue_type", "vendor", "invoice_number", "amount", "count", "section",
                   "amount_paid", "expected_tds", "tds_deducted", "details", "fingerprint", "past_occurrences",
                   "is_repeat"]
+TAGGED_SCHEMA = ("audit_id bigint, source_row_id bigint, issue_type string, vendor string, invoice_number string, "
+                 "amount decimal(20,4), count bigint, section string, amount_paid decimal(20,4), "
+                 "expected_tds decimal(20,4), tds_deducted decimal(20,4), details string, fingerprint string, "
+                 "past_occurrences bigint, is_repeat boolean")
+STATUS_SCHEMA = ("audit_id bigint, file_id bigint, doc_type string, n_rows bigint, n_columns int, ok boolean, "
+                 "error string, bad_amount_cells bigint")
+COUNTS_SCHEMA = "user_id bigint, company_name string, fingerprint string, audit_id bigint, n bigint, last_ts timestamp"
 STATUS_COLUMNS = ["audit_id", "file_id", "doc_type", "n_rows", "n_columns", "ok", "error", "bad_amount_cells"]
 
 
@@ -50,6 +58,8 @@ def audit_runs_stream(spark: SparkSession, folder: str, runs_folder: str | None
     def process(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
         new_runs = batch.filter(F.col("source") == "registers")
+        if new_runs.isEmpty():
+            return
         write_batch(new_runs, f"{base}/runs", batch_id)
         # Findings of a run depend only on its registers: computed once.
         found = all_findings(regs.restrict(new_runs))
@@ -67,7 +77,7 @@ def audit_runs_stream(spark: SparkSession, folder: str, runs_folder: str | None
         store_audit_results(fresh, new_runs, f"{base}/history", f"stream-{batch_id}")
 
     _start(stream_table(spark, runs_folder or folder, "audit_runs", max_files), process, f"{base}/checkpoint")
-    tagged = spark.read.parquet(f"{base}/tagged")
+    tagged = read_batches(spark, f"{base}/tagged", TAGGED_SCHEMA)
     # Upsert on the finding key: the latest batch that tagged an audit wins.
     last = tagged.groupBy("audit_id").agg(F.max("batch_id").alias("batch_id"))
     return tagged.join(last, ["audit_id", "batch_id"], "left_semi").select(*TAGGED_COLUMNS)
@@ -96,8 +106,8 @@ def fingerprint_counts_stream(spark: SparkSession, folder: str, findings_folder:
     q = (per_audit.writeStream.outputMode("update").foreachBatch(process)
          .option("checkpointLocation", f"{base}/checkpoint").trigger(availableNow=True).start())
     run_available(q)
-    cur = latest_per_key(spark.read.parquet(f"{base}/updates"), ["user_id", "company_name", "fingerprint",
-                                                                  "audit_id"])
+    cur = latest_per_key(read_batches(spark, f"{base}/updates", COUNTS_SCHEMA),
+                         ["user_id", "company_name", "fingerprint", "audit_id"])
     return cur.groupBy("user_id", "company_name", "fingerprint").agg(
         F.sum("n").cast("bigint").alias("occurrences"), F.count(F.lit(1)).alias("audits_seen"),
         F.max("last_ts").alias("last_seen"))
@@ -116,5 +126,5 @@ def upload_files_stream(spark: SparkSession, folder: str, files_folder: str | No
         write_batch(mp.ingest_status(batch, rows, acc), f"{base}/status", batch_id)
 
     _start(stream_table(spark, files_folder or folder, "upload_files", max_files), process, f"{base}/checkpoint")
-    return latest_per_key(spark.read.parquet(f"{base}/status"), ["file_id"]).select(*STATUS_COLUMNS)
+    return latest_per_key(read_batches(spark, f"{base}/status", STATUS_SCHEMA), ["file_id"]).select(*STATUS_COLUMNS)
 
