@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from ledgerlens.config import DEFAULT_RULES, AuditRules
 from ledgerlens.functions import amount_text, fingerprint, json_number_text
 from ledgerlens.functions.dates import utc_format
+from ledgerlens.operators.ranking import position_in_group
 from ledgerlens.functions.details import (decoded_text, get_number, get_text, parse_object, raw_number_token,
                                           vendor_is_nan)
 
@@ -161,9 +162,9 @@ def findings_export(audit_findings: DataFrame, audits: DataFrame) -> DataFrame:
 def user_audit_history(audits: DataFrame, user_id: int | None = None) -> DataFrame:
     """Each user's audits newest first, with their position in that list."""
     a = audits if user_id is None else audits.filter(F.col("user_id") == F.lit(user_id))
-    w = Window.partitionBy("user_id").orderBy(F.col("timestamp").desc_nulls_last(), F.col("id").desc())
-    return a.select("user_id", F.col("id").alias("audit_id"), "company_name", "timestamp", "report_url",
-                    F.row_number().over(w).cast("int").alias("position"))
+    ranked = position_in_group(a, ["user_id"], [F.col("timestamp").desc_nulls_last(), F.col("id").desc()])
+    return ranked.select("user_id", F.col("id").alias("audit_id"), "company_name", "timestamp", "report_url",
+                         "position")
 
 
 def audit_findings_view(audit_findings: DataFrame, audits: DataFrame, user_id: int | None = None,
@@ -179,11 +180,10 @@ def audit_findings_view(audit_findings: DataFrame, audits: DataFrame, user_id: i
     if audit_id is not None:
         a = a.filter(F.col("audit_id") == F.lit(audit_id))
     f = audit_findings if audit_id is None else audit_findings.filter(F.col("audit_id") == F.lit(audit_id))
-    p = parsed_details(f).join(a, "audit_id")
-    w = Window.partitionBy("audit_id").orderBy(F.col("timestamp").desc_nulls_last(), F.col("id").desc())
-    return p.select("id", "audit_id", "user_id", "issue_type", "is_repeat", "timestamp", "vendor",
-                    "invoice_number", "amount", "parse_ok", "error",
-                    F.row_number().over(w).cast("int").alias("position"))
+    p = parsed_details(f).join(a, "audit_id").select(
+        "id", "audit_id", "user_id", "issue_type", "is_repeat", "timestamp", "vendor", "invoice_number", "amount",
+        "parse_ok", "error")
+    return position_in_group(p, ["audit_id"], [F.col("timestamp").desc_nulls_last(), F.col("id").desc()])
 
 
 def latest_audit_per_user(audits: DataFrame) -> DataFrame:

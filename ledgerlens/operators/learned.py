@@ -11,8 +11,9 @@ is two small tables learned with aggregates:
 
 A column of a new file takes the voted field of its header when the header has
 been seen, else the field whose centroid is nearest to its value profile. Each
-field then keeps its best column and each column its best field. Both model
-tables have one row per header or field, so they are broadcast.
+field then keeps its best column. The centroid table has one row per register
+type and field, a bounded size, so it is broadcast; the header votes grow with
+the header vocabulary and are joined as adaptive execution decides.
 """
 
 from __future__ import annotations
@@ -54,8 +55,8 @@ def learn_header_model(examples: DataFrame) -> tuple[DataFrame, DataFrame]:
 def apply_header_model(files: DataFrame, profiles: DataFrame, votes: DataFrame, centroids: DataFrame) -> DataFrame:
     """Predicted field per column of every named file, one-to-one within a file."""
     cols = _columns(files, profiles)
-    by_header = cols.join(F.broadcast(votes.select("doc_type", "norm", "field", F.col("share").alias("score"),
-                                                   "support")), ["doc_type", "norm"]).withColumn(
+    by_header = cols.join(votes.select("doc_type", "norm", "field", F.col("share").alias("score"),
+                                       "support"), ["doc_type", "norm"]).withColumn(
         "method", F.lit("header"))
     unseen = cols.join(votes.select("doc_type", "norm"), ["doc_type", "norm"], "left_anti")
     c = centroids.select("doc_type", "field", "support", *[F.col(s).alias("c_" + s) for s in SHAPES])

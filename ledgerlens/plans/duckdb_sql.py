@@ -535,3 +535,10 @@ FROM upload_files f JOIN {MISSING_FIELDS_CATALOGUE} USING (doc_type)
 WHERE f.file_name IS NOT NULL AND f.file_name <> '' AND len(f.headers) > 0
   AND NOT EXISTS (SELECT 1 FROM acc WHERE acc.file_id = f.file_id AND acc.field = cat.field)
 """
+
+# Positions of the dashboard's findings view (its parsed details are checked elsewhere).
+AUDIT_FINDING_POSITIONS = """
+SELECT f.id, f.audit_id, a.user_id, f.issue_type, f.is_repeat, f.timestamp,
+       row_number() OVER (PARTITION BY f.audit_id ORDER BY f.timestamp DESC NULLS LAST, f.id DESC)::INT AS position
+FROM audit_findings f JOIN audits a ON a.id = f.audit_id
+"""
