@@ -124,7 +124,16 @@ def register_audit(spark: SparkSession, folder: str, rules: AuditRules = DEFAULT
 
 
 def tag_repeat_findings(spark: SparkSession, folder: str) -> DataFrame:
-    return register_audit(spark, folder).tagged
+    """Every finding of the register runs, fingerprinted and counted against history.
+
+    The findings are written once to a fresh stage folder: tagging reads them
+    twice (counts and rows), and a written table is cheaper than computing
+    every rule again.
+    """
+    a = register_audit(spark, folder)
+    path = f"{fresh_dir(spark, 'findings')}/findings"
+    a.findings.write.mode("overwrite").parquet(path)
+    return tag_repeats(spark.read.parquet(path), a.runs, a.audits, a.audit_findings)
 
 
 def audit_scorecard(spark: SparkSession, folder: str) -> DataFrame:
