@@ -11,6 +11,8 @@ and never duplicates it.
 
 from __future__ import annotations
 
+import logging
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from functools import cached_property
 
@@ -28,6 +30,8 @@ from ledgerlens.session import fresh_dir, work_dir
 from ledgerlens.sources.tables import AuditTables, register_runs
 from ledgerlens.plans.store import store_audit_results as _store
 
+log = logging.getLogger(__name__)
+
 
 @dataclass
 class RegisterAudit:
@@ -84,39 +88,53 @@ class RegisterAudit:
             self.summaries, self.tagged)
 
     def staged(self, stage: str) -> "RegisterAudit":
-        """The same batch with typed registers and findings written once under
-        ``stage`` and read back, so later steps share them."""
+        """The same batch with its shared tables written once under ``stage``
+        and read back: typed registers (with presence flags), runs, findings,
+        tags and the per-audit metric tables. Independent writes are submitted
+        together so small stages of different tables overlap."""
         spark = self.runs.sparkSession
-        parts = {}
-        for doc, df in self.reg.as_dict().items():
-            path = f"{stage}/typed/{doc}"
-            with_presence(with_typed_columns(df, doc)).write.mode("overwrite").parquet(path)
-            parts[doc] = spark.read.parquet(path)
-        runs_path = f"{stage}/runs"
-        self.runs.write.mode("overwrite").parquet(runs_path)
-        out = RegisterAudit(spark.read.parquet(runs_path), Registers(**parts), self.audits,
-                            self.audit_findings, self.rules)
+        typed = {doc: with_presence(with_typed_columns(df, doc)) for doc, df in self.reg.as_dict().items()}
+        typed["runs"] = self.runs
+        read = write_all(spark, stage, typed)
+        out = RegisterAudit(read.pop("runs"), Registers(**read), self.audits, self.audit_findings, self.rules)
         # The registers are already restricted to the runs.
         out.__dict__["reg"] = out.registers
-        f_path = f"{stage}/findings"
-        out.findings.write.mode("overwrite").parquet(f_path)
-        out.__dict__["findings"] = spark.read.parquet(f_path)
-        t_path = f"{stage}/tagged"
-        out.tagged.write.mode("overwrite").parquet(t_path)
-        out.__dict__["tagged"] = spark.read.parquet(t_path)
+        out.__dict__["findings"] = write_all(spark, stage, {"findings": out.findings})["findings"]
+        metrics = {"tagged": out.tagged, "exposure": out.exposure, "quality": out.quality,
+                   "patterns": out.patterns, "risk": out.risk, "summaries": out.summaries}
+        out.__dict__.update(write_all(spark, stage, metrics))
         return out
 
     def run(self, out_dir: str, batch_id: str) -> DataFrame:
         """Stage, store history, write scorecard, summaries and report; return tagged findings."""
         s = self.staged(f"{out_dir}/stage/batch_id={batch_id}")
+        log.info("batch %s staged", batch_id)
         _store(s.tagged, s.runs, f"{out_dir}/history", batch_id)
-        for name, df in (("scorecard", s.scorecard), ("category_summaries", s.summaries)):
-            df.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").partitionBy("batch_id").parquet(
-                f"{out_dir}/{name}")
-        s.report.write.mode("overwrite").json(f"{out_dir}/reports/batch_id={batch_id}")
+        log.info("batch %s stored", batch_id)
+        write_concurrently([(s.scorecard, f"{out_dir}/scorecard/batch_id={batch_id}", "parquet"),
+                            (s.summaries, f"{out_dir}/category_summaries/batch_id={batch_id}", "parquet"),
+                            (s.report, f"{out_dir}/reports/batch_id={batch_id}", "json")])
+        log.info("batch %s measured", batch_id)
         return s.tagged
 
 
+def write_concurrently(jobs: list) -> None:
+    """Run independent writes ``(df, path, format)`` as concurrent Spark jobs."""
+    def write(job):
+        df, path, fmt = job
+        df.write.mode("overwrite").format(fmt).save(path)
+
+    with ThreadPoolExecutor(max_workers=max(1, len(jobs))) as pool:
+        list(pool.map(write, jobs))
+
+
+def write_all(spark: SparkSession, stage: str, tables: dict) -> dict:
+    """Write each table to ``stage/<name>`` concurrently and read them back."""
+    write_concurrently([(df, f"{stage}/{name}", "parquet") for name, df in tables.items()])
+    log.info("staged %s", ", ".join(tables))
+    return {name: spark.read.parquet(f"{stage}/{name}") for name in tables}
+
+
 def register_audit(spark: SparkSession, folder: str, rules: AuditRules = DEFAULT_RULES) -> RegisterAudit:
     t = AuditTables(spark, folder)
     return RegisterAudit(register_runs(t.audit_runs), Registers(t.purchase, t.gstr2b, t.tds, t.gstr3b),
