@@ -128,23 +128,29 @@ def fingerprint_backfill(audit_findings: DataFrame, audits: DataFrame) -> DataFr
     """Recompute every stored fingerprint from its details and its audit's company.
 
     Rows whose details do not parse, are not an object or carry a NaN vendor
-    keep their stored value.
+    keep their stored value. Each step is its own projection so the parsed
+    object and the new fingerprint are computed once per row.
     """
     a = audits.select(F.col("id").alias("audit_id"), "company_name")
     df = audit_findings.join(a, "audit_id", "left").withColumn("_text", decoded_text(F.col("details")))
     df = df.withColumn("_v", parse_object(F.col("_text")))
     v = F.col("_v")
-    amount_tok = raw_number_token(F.col("_text"), "amount")
-    amount_txt = F.when(get_number(v, "amount").isNotNull(), json_number_text(amount_tok))
-    new_fp = fingerprint(F.col("company_name"), get_text(v, "issue_type"), get_text(v, "vendor"),
-                         get_text(v, "invoice_number"), amount_txt)
-    usable = v.isNotNull() & ~vendor_is_nan(F.col("_text"))
-    fp = F.when(usable, new_fp).otherwise(F.col("fingerprint"))
+    df = df.select(
+        "*",
+        get_text(v, "issue_type").alias("_issue"), get_text(v, "vendor").alias("_vendor"),
+        get_text(v, "invoice_number").alias("_invoice"),
+        F.when(get_number(v, "amount").isNotNull(),
+               json_number_text(raw_number_token(F.col("_text"), "amount"))).alias("_amount"),
+        (v.isNotNull() & ~vendor_is_nan(F.col("_text"))).alias("_usable"))
+    df = df.withColumn("_new", F.when(F.col("_usable"), fingerprint(
+        F.col("company_name"), F.col("_issue"), F.col("_vendor"), F.col("_invoice"), F.col("_amount")))
+        .otherwise(F.col("fingerprint")))
     return df.select(
-        "id", "audit_id", "issue_type", F.col("fingerprint").alias("fingerprint_old"), fp.alias("fingerprint"),
-        F.when(F.col("fingerprint").isNull(), fp.isNotNull()).otherwise(
-            F.coalesce(fp != F.col("fingerprint"), F.lit(True))).alias("changed"),
-        "is_repeat", (~usable).alias("failed"))
+        "id", "audit_id", "issue_type", F.col("fingerprint").alias("fingerprint_old"),
+        F.col("_new").alias("fingerprint"),
+        F.when(F.col("fingerprint").isNull(), F.col("_new").isNotNull()).otherwise(
+            F.coalesce(F.col("_new") != F.col("fingerprint"), F.lit(True))).alias("changed"),
+        "is_repeat", (~F.col("_usable")).alias("failed"))
 
 
 def findings_export(audit_findings: DataFrame, audits: DataFrame) -> DataFrame:

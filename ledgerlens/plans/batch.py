@@ -27,7 +27,7 @@ from ledgerlens.operators.history import tag_repeats
 from ledgerlens.operators.registers import with_presence, with_typed_columns
 from ledgerlens.operators.report import audit_report_dataset as _report, audit_scorecard as _scorecard
 from ledgerlens.session import fresh_dir, work_dir
-from ledgerlens.sources.tables import AuditTables, register_runs
+from ledgerlens.sources.tables import AuditTables, register_runs, spread
 from ledgerlens.plans.store import store_audit_results as _store
 
 log = logging.getLogger(__name__)
@@ -93,7 +93,7 @@ class RegisterAudit:
         tags and the per-audit metric tables. Independent writes are submitted
         together so small stages of different tables overlap."""
         spark = self.runs.sparkSession
-        typed = {doc: with_presence(with_typed_columns(df, doc)) for doc, df in self.reg.as_dict().items()}
+        typed = {doc: with_presence(with_typed_columns(spread(df), doc)) for doc, df in self.reg.as_dict().items()}
         typed["runs"] = self.runs
         read = write_all(spark, stage, typed)
         out = RegisterAudit(read.pop("runs"), Registers(**read), self.audits, self.audit_findings, self.rules)

@@ -15,7 +15,7 @@ from ledgerlens.operators import reconcile as rec
 from ledgerlens.operators import registers as regs
 from ledgerlens.operators import risk
 from ledgerlens.operators.audit import Registers, all_findings as _all_findings
-from ledgerlens.sources.tables import AuditTables, register_runs
+from ledgerlens.sources.tables import AuditTables, register_runs, spread
 
 
 def load_registers(t: AuditTables) -> Registers:
@@ -23,11 +23,11 @@ def load_registers(t: AuditTables) -> Registers:
 
 
 def typed_purchase_register(spark: SparkSession, folder: str) -> DataFrame:
-    return regs.typed_purchase(AuditTables(spark, folder).purchase)
+    return regs.typed_purchase(spread(AuditTables(spark, folder).purchase))
 
 
 def typed_tds_register(spark: SparkSession, folder: str) -> DataFrame:
-    return regs.typed_tds(AuditTables(spark, folder).tds)
+    return regs.typed_tds(spread(AuditTables(spark, folder).tds))
 
 
 def register_field_presence(spark: SparkSession, folder: str) -> DataFrame:

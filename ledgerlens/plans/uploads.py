@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.operators import mapping as mp
-from ledgerlens.sources.tables import AuditTables
+from ledgerlens.sources.tables import AuditTables, spread
 
 
 def _t(spark: SparkSession, folder: str) -> AuditTables:
@@ -60,7 +60,7 @@ def uploads_to_registers(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def amount_parse_variants(spark: SparkSession, folder: str) -> DataFrame:
-    return mp.amount_parse_variants(_t(spark, folder).purchase)
+    return mp.amount_parse_variants(spread(_t(spark, folder).purchase))
 
 
 def file_sample_rows(spark: SparkSession, folder: str) -> DataFrame:
