@@ -20,8 +20,10 @@ from pyspark.sql import functions as F
 from ledgerlens.operators import mapping as mp
 from ledgerlens.operators.audit import Registers, all_findings
 from ledgerlens.operators.history import tag_repeats
+from ledgerlens.operators.registers import with_presence, with_typed_columns
+from ledgerlens.plans.batch import write_all
 from ledgerlens.plans.store import store_audit_results
-from ledgerlens.sources.tables import AuditTables
+from ledgerlens.sources.tables import AuditTables, spread
 from ledgerlens.streaming.common import (latest_per_key, read_batches, run_available, state_dir, stream_table,
                                          write_batch)
 
@@ -61,8 +63,10 @@ def audit_runs_stream(spark: SparkSession, folder: str, runs_folder: str | None
         if new_runs.isEmpty():
             return
         write_batch(new_runs, f"{base}/runs", batch_id)
-        # Findings of a run depend only on its registers: computed once.
-        found = all_findings(regs.restrict(new_runs))
+        # Findings of a run depend only on its registers: typed once, computed once.
+        typed = {doc: with_presence(with_typed_columns(spread(df), doc))
+                 for doc, df in regs.restrict(new_runs).as_dict().items()}
+        found = all_findings(Registers(**write_all(s, f"{base}/typed/batch_id={batch_id}", typed)))
         write_batch(found, f"{base}/findings", batch_id)
         seen_runs = latest_per_key(s.read.parquet(f"{base}/runs"), ["audit_id"])
         groups = new_runs.select("user_id", "company_name").distinct()
