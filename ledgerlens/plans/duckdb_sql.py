@@ -542,3 +542,41 @@ SELECT f.id, f.audit_id, a.user_id, f.issue_type, f.is_repeat, f.timestamp,
        row_number() OVER (PARTITION BY f.audit_id ORDER BY f.timestamp DESC NULLS LAST, f.id DESC)::INT AS position
 FROM audit_findings f JOIN audits a ON a.id = f.audit_id
 """
+
+_TRIMMED = "regexp_replace(value, '^\\s+|\\s+$', '', 'g')"
+
+COLUMN_PROFILES = f"""
+WITH c AS ({UPLOAD_CELLS}),
+v AS (SELECT file_id, column_index, column_name, value, {_TRIMMED} AS t, upper({_TRIMMED}) AS u FROM c)
+SELECT file_id, column_index, column_name, count(*) AS n_values, count(*) FILTER (WHERE t = '') AS n_blank,
+  (count(*) FILTER (WHERE t <> '' AND regexp_full_match({_CLEAN.format(x='value')}, {_NUMBER})))::DOUBLE
+    / nullif(count(*) FILTER (WHERE t <> ''), 0) AS share_number,
+  (count(*) FILTER (WHERE t <> '' AND {_date('value')} IS NOT NULL))::DOUBLE
+    / nullif(count(*) FILTER (WHERE t <> ''), 0) AS share_date,
+  (count(*) FILTER (WHERE t <> '' AND regexp_full_match(u, '[0-9]{{2}}[A-Z]{{5}}[0-9]{{4}}[A-Z][A-Z0-9]Z[A-Z0-9]')))::DOUBLE
+    / nullif(count(*) FILTER (WHERE t <> ''), 0) AS share_gstin,
+  (count(*) FILTER (WHERE t <> '' AND regexp_full_match(u, '[A-Z]{{5}}[0-9]{{4}}[A-Z]')))::DOUBLE
+    / nullif(count(*) FILTER (WHERE t <> ''), 0) AS share_pan,
+  (count(*) FILTER (WHERE t <> '' AND regexp_full_match(regexp_replace(u, '\\s', '', 'g'), '19[0-9][A-Z]{{1,2}}')))::DOUBLE
+    / nullif(count(*) FILTER (WHERE t <> ''), 0) AS share_section,
+  (count(*) FILTER (WHERE t <> '' AND u IN ('Y', 'N', 'YES', 'NO', 'TRUE', 'FALSE')))::DOUBLE
+    / nullif(count(*) FILTER (WHERE t <> ''), 0) AS share_flag
+FROM v GROUP BY file_id, column_index, column_name
+"""
+
+INGEST_STATUS = f"""
+WITH acc AS ({ACCEPTED_MAPPINGS}),
+cells AS ({UPLOAD_CELLS}),
+mc AS (SELECT DISTINCT file_id, source_column FROM acc
+       WHERE kind = 'direct' AND field IN ('Taxable_Value', 'Total_Invoice_Value', 'Amount_Paid', 'TDS_Deducted',
+                                           'ITC_Available', 'ITC_Claimed', 'Tax_Paid_Cash', 'Sales_Invoice_Value')),
+bad AS (SELECT c.file_id, count(*) AS n FROM cells c JOIN mc ON c.file_id = mc.file_id AND c.column_name = mc.source_column
+        WHERE {_TRIMMED} <> '' AND NOT regexp_full_match({_CLEAN.format(x='value')}, {_NUMBER}) GROUP BY c.file_id),
+lines AS (SELECT file_id, count(*) AS n FROM upload_rows GROUP BY file_id)
+SELECT f.audit_id, f.file_id, f.doc_type, coalesce(lines.n, 0)::BIGINT AS n_rows, len(f.headers)::INT AS n_columns,
+       f.n_bytes > 0 AND len(f.headers) > 0 AS ok,
+       CASE WHEN f.n_bytes = 0 THEN 'file is empty' WHEN len(f.headers) = 0 THEN 'file has no header row' END AS error,
+       coalesce(bad.n, 0)::BIGINT AS bad_amount_cells
+FROM upload_files f LEFT JOIN lines ON lines.file_id = f.file_id LEFT JOIN bad ON bad.file_id = f.file_id
+WHERE f.file_name IS NOT NULL AND f.file_name <> ''
+"""
