@@ -71,9 +71,9 @@ def audit_runs_stream(spark: SparkSession, folder: str, runs_folder: str | None
         seen_runs = latest_per_key(s.read.parquet(f"{base}/runs"), ["audit_id"])
         groups = new_runs.select("user_id", "company_name").distinct()
         affected = seen_runs.join(groups, ["user_id", "company_name"], "left_semi")
-        findings = latest_per_key(s.read.parquet(f"{base}/findings"), ["audit_id", "issue_type",
-                                                                       "source_row_id"])
-        findings = findings.join(affected.select("audit_id"), "audit_id", "left_semi")
+        # Only the affected audits' findings are re-tagged; filter before taking latest versions.
+        stored = s.read.parquet(f"{base}/findings").join(affected.select("audit_id"), "audit_id", "left_semi")
+        findings = latest_per_key(stored, ["audit_id", "issue_type", "source_row_id"])
         tagged = tag_repeats(findings, affected, t.audits, t.audit_findings)
         write_batch(tagged, f"{base}/tagged", batch_id)
         # History gets each run once, in the batch that first saw it.
