@@ -138,3 +138,24 @@ def test_repeats_across_runs_of_one_batch(spark):
     acme = {r.audit_id: r.past_occurrences for r in t.filter(
         "issue_type = 'TDS_INCORRECT_DEDUCTION' AND vendor = 'Acme'").collect()}
     assert acme == {11: 0, 12: 1, 13: 2, 14: 0}
+
+
+def _rows(df):
+    return sorted(tuple(str(x) for x in r) for r in df.collect())
+
+
+def test_results_do_not_depend_on_partitioning(spark):
+    reg = golden.registers(spark, audit_ids=(31, 32))
+    base = _rows(all_findings(reg))
+    for n in (1, 3, 7):
+        shuffled = type(reg)(*[df.repartition(n) for df in (reg.purchase, reg.gstr2b, reg.tds, reg.gstr3b)])
+        assert _rows(all_findings(shuffled)) == base
+
+
+def test_a_batch_equals_each_audit_alone(spark):
+    reg = golden.registers(spark, audit_ids=(41, 42, 43), drop_amount_paid=False)
+    together = _rows(all_findings(reg))
+    alone = []
+    for a in (41, 42, 43):
+        alone += _rows(all_findings(reg.restrict(spark.createDataFrame([(a,)], "audit_id bigint"))))
+    assert sorted(alone) == together
