@@ -580,3 +580,39 @@ SELECT f.audit_id, f.file_id, f.doc_type, coalesce(lines.n, 0)::BIGINT AS n_rows
 FROM upload_files f LEFT JOIN lines ON lines.file_id = f.file_id LEFT JOIN bad ON bad.file_id = f.file_id
 WHERE f.file_name IS NOT NULL AND f.file_name <> ''
 """
+
+AUDIT_SCORECARD = f"""
+WITH e AS ({VENDOR_SPEND_EXPOSURE}), q AS ({INVOICE_QUALITY_SCORE}), p AS ({PAYMENT_PATTERNS}),
+r AS ({RISK_EXPOSURE}),
+fc AS (SELECT audit_id, count(*) AS n FROM ({ALL_FINDINGS}) GROUP BY audit_id),
+rc AS (SELECT audit_id, count(*) FILTER (WHERE is_repeat) AS n FROM ({TAG_REPEAT_FINDINGS}) GROUP BY audit_id)
+SELECT runs.audit_id, runs.user_id, runs.company_name, runs.audit_period, e.total_spend, e.concentration_pct,
+       q.score, q.grade, p.avg_payment_days, p.late_payments, p.weekend_payments, p.bulk_payment_days,
+       r.total_exposure, coalesce(fc.n, 0)::BIGINT AS finding_count, coalesce(rc.n, 0)::BIGINT AS repeat_count
+FROM audit_runs runs JOIN e USING (audit_id) JOIN q USING (audit_id) JOIN p USING (audit_id) JOIN r USING (audit_id)
+LEFT JOIN fc USING (audit_id) LEFT JOIN rc USING (audit_id)
+WHERE runs.source = 'registers'
+"""
+
+
+def _token(x: str) -> str:
+    return (f"coalesce(TRY_CAST(nullif(regexp_extract(replace(coalesce({x}, ''), ',', ''), '-?[0-9]+\\.?[0-9]*', 0), '')"
+            f" AS DECIMAL(20,4)), 0::DECIMAL(20,4))")
+
+
+UPLOADS_TO_REGISTERS = f"""
+WITH acc AS ({ACCEPTED_MAPPINGS}),
+spec AS (SELECT acc.*, f.audit_id, f.doc_type, f.headers FROM acc JOIN upload_files f USING (file_id)
+         WHERE f.file_name IS NOT NULL AND f.file_name <> ''),
+j AS (SELECT spec.*, r.row_id, r.line_no, r.cells,
+             CASE WHEN kind = 'direct' THEN coalesce(r.cells[list_position(spec.headers, source_column)], '') END AS text
+      FROM upload_rows r JOIN spec USING (file_id))
+SELECT audit_id, file_id, doc_type, row_id, line_no, field, text,
+  (CASE WHEN kind = 'formula' THEN greatest(
+          coalesce(list_sum(list_transform(columns_to_add, lambda c: {_token('cells[list_position(headers, c)]')})), 0)
+          - coalesce(list_sum(list_transform(columns_to_subtract, lambda c: {_token('cells[list_position(headers, c)]')})), 0),
+          0)
+        WHEN field IN ('Taxable_Value', 'Total_Invoice_Value', 'Amount_Paid', 'TDS_Deducted', 'ITC_Available',
+                       'ITC_Claimed', 'Tax_Paid_Cash', 'Sales_Invoice_Value') THEN {_money('text')} END)::DECIMAL(20,4) AS amount
+FROM j
+"""
