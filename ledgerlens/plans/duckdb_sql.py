@@ -616,3 +616,28 @@ SELECT audit_id, file_id, doc_type, row_id, line_no, field, text,
                        'ITC_Claimed', 'Tax_Paid_Cash', 'Sales_Invoice_Value') THEN {_money('text')} END)::DECIMAL(20,4) AS amount
 FROM j
 """
+
+_VENDOR_KEYS = """
+  SELECT upper(regexp_replace(vendor_name, '^\\s+|\\s+$', '', 'g')) AS name_key,
+         CASE WHEN regexp_full_match(upper(regexp_replace(vendor_gstin, '^\\s+|\\s+$', '', 'g')),
+                                     '[0-9]{{2}}[A-Z]{{5}}[0-9]{{4}}[A-Z][A-Z0-9]Z[A-Z0-9]')
+              THEN upper(regexp_replace(vendor_gstin, '^\\s+|\\s+$', '', 'g')) END AS gstin_key
+  FROM {t}"""
+
+VENDOR_IDENTITY_CLUSTERS = f"""
+WITH RECURSIVE
+keys AS (SELECT * FROM ({_VENDOR_KEYS.format(t='purchase_register')} UNION ALL
+                        {_VENDOR_KEYS.format(t='gstr2b_register')}) WHERE name_key IS NOT NULL AND name_key <> ''),
+edges AS (SELECT DISTINCT name_key, gstin_key FROM keys WHERE gstin_key IS NOT NULL),
+reach(name_key, gstin_key) AS (
+  SELECT name_key, gstin_key FROM edges
+  UNION
+  SELECT r.name_key, e2.gstin_key FROM reach r JOIN edges e1 ON e1.gstin_key = r.gstin_key
+                                   JOIN edges e2 ON e2.name_key = e1.name_key),
+named AS (SELECT name_key, min(gstin_key) AS cluster_id, count(DISTINCT gstin_key) AS n_gstins FROM reach GROUP BY name_key),
+sizes AS (SELECT cluster_id, count(*) AS n_names FROM named GROUP BY cluster_id),
+counts AS (SELECT name_key, count(*) AS n_rows FROM keys GROUP BY name_key)
+SELECT c.name_key, n.cluster_id, coalesce(s.n_names, 1)::BIGINT AS n_names, coalesce(n.n_gstins, 0)::BIGINT AS n_gstins,
+       c.n_rows::BIGINT AS n_rows
+FROM counts c LEFT JOIN named n USING (name_key) LEFT JOIN sizes s ON s.cluster_id = n.cluster_id
+"""
