@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from ledgerlens.config import DEFAULT_RULES, AuditRules
 from ledgerlens.operators.findings import (duplicate_invoices, invoices_without_po, tds_incorrect_deductions,
                                            tds_unknown_sections, union_findings)
-from ledgerlens.operators.reconcile import enrich_vendor_names, excess_itc_claimed, itc_mismatches
+from ledgerlens.operators.reconcile import excess_itc_claimed, itc_mismatches
 from ledgerlens.operators.registers import with_presence, with_typed_columns
 
 
@@ -40,8 +40,7 @@ class Registers:
 def all_findings(reg: Registers, rules: AuditRules = DEFAULT_RULES) -> DataFrame:
     """Bag union of every finding type over the wide finding schema."""
     reg = reg.prepared()
-    enriched = enrich_vendor_names(reg.gstr2b, reg.purchase)
-    risky, unclaimed = itc_mismatches(reg.purchase, enriched)
+    risky, unclaimed = itc_mismatches(reg.purchase, reg.gstr2b)
     return union_findings(
         duplicate_invoices(reg.purchase),
         invoices_without_po(reg.purchase),

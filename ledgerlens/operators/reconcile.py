@@ -37,14 +37,13 @@ def enrich_vendor_names(gstr2b: DataFrame, purchase: DataFrame) -> DataFrame:
     )
 
 
-def _eligible_audits(purchase: DataFrame, gstr2b_enriched: DataFrame) -> DataFrame:
+def _eligible_audits(purchase: DataFrame, gstr2b: DataFrame) -> DataFrame:
+    """Audits whose purchases carry number, GSTIN, total and vendor name and whose
+    GSTR-2B carries number, GSTIN and total. GSTR-2B's vendor name counts as
+    present once enrichment has run, which the purchase-side requirement
+    already guarantees. Two per-audit tables, joined."""
     need = ["invoice_number", "vendor_gstin", "total_invoice_value", "vendor_name"]
-    p_ok = eligible_audits(purchase, need)
-    # GSTR-2B's vendor name counts as present once enrichment has run, which the
-    # purchase-side requirement already guarantees.
-    g_need = need[:3]
-    g_ok = eligible_audits(gstr2b_enriched, g_need)
-    return p_ok.join(g_ok, "audit_id")
+    return eligible_audits(purchase, need).join(eligible_audits(gstr2b, need[:3]), "audit_id")
 
 
 def _keyed(df: DataFrame) -> DataFrame:
@@ -59,11 +58,16 @@ def _unmatched(left: DataFrame, right: DataFrame) -> DataFrame:
     return left.join(keys, cond, "left_anti")
 
 
-def itc_mismatches(purchase: DataFrame, gstr2b_enriched: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(risky, unclaimed): purchase lines missing from GSTR-2B and the reverse."""
-    ok = _eligible_audits(purchase, gstr2b_enriched)
+def itc_mismatches(purchase: DataFrame, gstr2b: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(risky, unclaimed): purchase lines missing from GSTR-2B and the reverse.
+
+    Matching needs no vendor names, so GSTR-2B is enriched only on its
+    unmatched lines, the ones reported.
+    """
+    g_all = with_presence(gstr2b)
+    ok = _eligible_audits(purchase, g_all)
     p = _keyed(purchase.join(ok, "audit_id", "left_semi"))
-    g = _keyed(gstr2b_enriched.join(ok, "audit_id", "left_semi"))
+    g = _keyed(g_all.join(ok, "audit_id", "left_semi"))
     risky_rows = _unmatched(p, g)
     risky = risky_rows.select(
         "audit_id", F.col("row_id").alias("source_row_id"), F.lit("RISKY_ITC").alias("issue_type"),
@@ -71,7 +75,7 @@ def itc_mismatches(purchase: DataFrame, gstr2b_enriched: DataFrame) -> tuple[Dat
         amount(risky_rows, "total_invoice_value").alias("amount"),
         F.lit("In purchase register, not GSTR-2B.").alias("details"),
     )
-    unclaimed_rows = _unmatched(g, p)
+    unclaimed_rows = enrich_vendor_names(_unmatched(g, p).drop("k_number", "k_gstin"), purchase)
     unclaimed = unclaimed_rows.select(
         "audit_id", F.col("row_id").alias("source_row_id"), F.lit("UNCLAIMED_ITC").alias("issue_type"),
         F.col("vendor_name").alias("vendor"), "invoice_number",
@@ -82,11 +86,11 @@ def itc_mismatches(purchase: DataFrame, gstr2b_enriched: DataFrame) -> tuple[Dat
 
 
 def risky_itc(purchase: DataFrame, gstr2b: DataFrame) -> DataFrame:
-    return itc_mismatches(purchase, enrich_vendor_names(gstr2b, purchase))[0]
+    return itc_mismatches(purchase, gstr2b)[0]
 
 
 def unclaimed_itc(purchase: DataFrame, gstr2b: DataFrame) -> DataFrame:
-    return itc_mismatches(purchase, enrich_vendor_names(gstr2b, purchase))[1]
+    return itc_mismatches(purchase, gstr2b)[1]
 
 
 def excess_itc_claimed(gstr2b: DataFrame, gstr3b: DataFrame) -> DataFrame:
