@@ -58,6 +58,19 @@ SELECT row_id, audit_id, {_date('payment_date')} AS payment_date, payment_date A
 FROM tds_register
 """
 
+TYPED_GSTR2B_REGISTER = f"""
+SELECT row_id, audit_id, {_date('invoice_date')} AS invoice_date, invoice_date AS invoice_date_text, invoice_number,
+       vendor_gstin, {_money('total_invoice_value')} AS total_invoice_value,
+       total_invoice_value AS total_invoice_value_text, vendor_name
+FROM gstr2b_register
+"""
+
+TYPED_GSTR3B_REGISTER = f"""
+SELECT row_id, audit_id, return_period, {_money('itc_available')} AS itc_available,
+       {_money('itc_claimed')} AS itc_claimed, {_money('tax_paid_cash')} AS tax_paid_cash
+FROM gstr3b_register
+"""
+
 INVOICES_WITHOUT_PO = f"""
 SELECT audit_id, row_id AS source_row_id, 'INVOICE_WITHOUT_PO' AS issue_type, vendor_name AS vendor,
        invoice_number, {_money('total_invoice_value')} AS amount, 'No Purchase Order linked.' AS details

@@ -30,6 +30,16 @@ def typed_tds_register(spark: SparkSession, folder: str) -> DataFrame:
     return regs.typed_tds(spread(AuditTables(spark, folder).tds))
 
 
+def typed_gstr2b_register(spark: SparkSession, folder: str) -> DataFrame:
+    """GSTR-2B with parsed date and invoice value, raw text kept beside them."""
+    return regs.typed_gstr2b(spread(AuditTables(spark, folder).gstr2b))
+
+
+def typed_gstr3b_register(spark: SparkSession, folder: str) -> DataFrame:
+    """GSTR-3B with its credit and cash amounts typed."""
+    return regs.typed_gstr3b(AuditTables(spark, folder).gstr3b)
+
+
 def register_field_presence(spark: SparkSession, folder: str) -> DataFrame:
     return regs.register_field_presence(load_registers(AuditTables(spark, folder)).as_dict())
 

@@ -31,6 +31,12 @@ def ingest_status(spark: SparkSession, folder: str) -> DataFrame:
     return mp.ingest_status(t.upload_files, t.upload_rows, accepted(t))
 
 
+def ingest_audit_status(spark: SparkSession, folder: str) -> DataFrame:
+    """Per audit with uploads: success when any named file loaded, file errors joined in order."""
+    t = _t(spark, folder)
+    return mp.ingest_audit_status(mp.ingest_status(t.upload_files, t.upload_rows, accepted(t)))
+
+
 def column_profiles(spark: SparkSession, folder: str) -> DataFrame:
     return mp.column_profiles(upload_cells(spark, folder))
 

@@ -106,3 +106,16 @@ def test_profiles_count_shapes(spark):
     p = {r.column_index: r for r in mp.column_profiles(cells).collect()}
     assert p[0].n_blank == 1 and abs(p[0].share_gstin - 2 / 3) < 1e-9
     assert abs(p[1].share_section - 2 / 3) < 1e-9 and p[1].share_number == 1 / 3
+
+
+def test_ingest_status_per_file_and_audit(spark):
+    files = _files(spark, [(1, 9, "purchase", "p.csv", 10, HEADERS), (2, 9, "tds", "t.csv", 0, []),
+                           (3, 8, "gstr2b", "g.csv", 5, []), (4, 9, "tds", None, 5, ["A"])])
+    rows = spark.createDataFrame([(1, 1, 1, ["x"] * 9)], "row_id bigint, file_id bigint, line_no bigint, "
+                                                         "cells array<string>")
+    acc = mp.accepted_mappings(spark.createDataFrame([], PROPOSALS_SCHEMA), files)
+    st = {r.file_id: r for r in mp.ingest_status(files, rows, acc).collect()}
+    assert sorted(st) == [1, 2, 3] and st[1].ok and st[1].n_rows == 1 and not st[2].ok and st[2].error
+    audits = {r.audit_id: r for r in mp.ingest_audit_status(mp.ingest_status(files, rows, acc)).collect()}
+    assert audits[9].success and audits[9].errors == "2: file is empty"
+    assert not audits[8].success and audits[8].errors == "3: file has no header row"
