@@ -199,20 +199,31 @@ def vendor_pair_stats(purchase: DataFrame, tds: DataFrame, rules: AuditRules = D
     )
 
 
+def _payment_days(tds: DataFrame, rules: AuditRules) -> DataFrame:
+    """Per audit: dated payments and the days with at least the bulk threshold of them."""
+    per_day = dated_payments(tds).groupBy("audit_id", "payment_date").agg(F.count(F.lit(1)).alias("n"))
+    return per_day.groupBy("audit_id").agg(
+        F.sum("n").alias("dated_payments"),
+        F.count_if(F.col("n") >= rules.bulk_payments_per_day).alias("bulk"))
+
+
+def _audits_with_pairs(purchase: DataFrame, tds: DataFrame) -> DataFrame:
+    """Audits where some vendor has both a dated invoice and a dated payment."""
+    keys = ["audit_id", "vendor_name"]
+    inv = dated_invoices(purchase).select(*keys).distinct()
+    pay = dated_payments(tds).filter(F.col("vendor_name").isNotNull()).select(*keys).distinct()
+    return inv.join(pay, keys).select("audit_id").distinct().withColumn("has_pairs", F.lit(True))
+
+
 def bulk_payment_days(runs: DataFrame, purchase: DataFrame, tds: DataFrame,
                       rules: AuditRules = DEFAULT_RULES) -> DataFrame:
     """Per run: dated payments and days with at least the bulk threshold of them
     (0 when the audit has no payment/invoice pairs)."""
-    per_day = dated_payments(tds).groupBy("audit_id", "payment_date").agg(F.count(F.lit(1)).alias("n"))
-    days = per_day.groupBy("audit_id").agg(
-        F.sum("n").alias("dated_payments"),
-        F.count_if(F.col("n") >= rules.bulk_payments_per_day).alias("bulk"))
-    has_pairs = vendor_pair_stats(purchase, tds, rules).groupBy("audit_id").agg(
-        F.sum("pairs").alias("pairs"))
-    out = runs.select("audit_id").join(days, "audit_id", "left").join(has_pairs, "audit_id", "left")
+    out = (runs.select("audit_id").join(_payment_days(tds, rules), "audit_id", "left")
+           .join(_audits_with_pairs(purchase, tds), "audit_id", "left"))
     return out.select(
         "audit_id", F.coalesce("dated_payments", F.lit(0)).cast("bigint").alias("dated_payments"),
-        F.when(F.coalesce("pairs", F.lit(0)) > 0, F.coalesce("bulk", F.lit(0))).otherwise(0)
+        F.when(F.coalesce("has_pairs", F.lit(False)), F.coalesce("bulk", F.lit(0))).otherwise(0)
         .cast("bigint").alias("bulk_payment_days"))
 
 
@@ -221,14 +232,14 @@ def payment_patterns(runs: DataFrame, purchase: DataFrame, tds: DataFrame,
     """Per run: pair counts, average days to pay, late, weekend and bulk counts."""
     stats = vendor_pair_stats(purchase, tds, rules).groupBy("audit_id").agg(
         *[F.sum(c).alias(c) for c in ["pairs", "valid_pairs", "total_lag_days", "late_payments", "weekend_payments"]])
-    bulk = bulk_payment_days(runs, purchase, tds, rules).select("audit_id", "bulk_payment_days")
-    out = runs.select("audit_id").join(stats, "audit_id", "left").join(bulk, "audit_id", "left")
+    days = _payment_days(tds, rules).select("audit_id", "bulk")
+    out = runs.select("audit_id").join(stats, "audit_id", "left").join(days, "audit_id", "left")
     return out.select(
         "audit_id", z("pairs").alias("pairs"), z("valid_pairs").alias("valid_pairs"),
         z("total_lag_days").alias("total_lag_days"),
         F.when(z("valid_pairs") > 0, (z("total_lag_days") / z("valid_pairs")).cast("int")).alias("avg_payment_days"),
         z("late_payments").alias("late_payments"), z("weekend_payments").alias("weekend_payments"),
-        z("bulk_payment_days").alias("bulk_payment_days"),
+        F.when(z("pairs") > 0, z("bulk")).otherwise(0).cast("bigint").alias("bulk_payment_days"),
     )
 
 

@@ -43,7 +43,8 @@ def date(df: DataFrame, c: str):
 
 
 def typed_twins(df: DataFrame) -> list[str]:
-    """Typed twin and presence flag columns, carried along by operators that reshape a register."""
+    """Typed twins and presence flags: the columns an operator that reshapes a
+    register carries along so later operators need not recompute them."""
     return [c for c in df.columns if c.endswith(TYPED_SUFFIX_AMOUNT) or c.endswith(TYPED_SUFFIX_DATE)
             or c.startswith("has_")]
 
@@ -121,9 +122,6 @@ def eligible_audits(df: DataFrame, present=()) -> DataFrame:
     return presence(df, list(present)).filter(presence_condition(present)).select("audit_id")
 
 
-def flags(df: DataFrame) -> list[str]:
-    return [c for c in df.columns if c.startswith(HAS)]
-
 
 def register_field_presence(registers: dict[str, DataFrame]) -> DataFrame:
     """Per audit and register type: the text columns present and the row count."""
