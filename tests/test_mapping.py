@@ -119,3 +119,21 @@ def test_ingest_status_per_file_and_audit(spark):
     audits = {r.audit_id: r for r in mp.ingest_audit_status(mp.ingest_status(files, rows, acc)).collect()}
     assert audits[9].success and audits[9].errors == "2: file is empty"
     assert not audits[8].success and audits[8].errors == "3: file has no header row"
+
+
+def test_proposals_reproduce_accepted_mappings(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.01")
+    acc = uploads.accepted_mappings(spark, folder)
+    direct = acc.filter("kind = 'direct'").select("file_id", "field", "source_column")
+    mine = uploads.propose_column_mappings(spark, folder).select("file_id", "field", F.col("source_column").alias("m"))
+    r = direct.join(mine, ["file_id", "field"], "left").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col("m") == F.col("source_column")).alias("ok")).first()
+    assert r.n > 0 and r.ok / r.n >= 0.95, r
+    formulas = acc.filter("kind = 'formula'").select("file_id", "field", "columns_to_add", "columns_to_subtract")
+    got = uploads.propose_amount_formulas(spark, folder).select(
+        "file_id", "field", F.col("columns_to_add").alias("a"), F.col("columns_to_subtract").alias("s"))
+    f = formulas.join(got, ["file_id", "field"], "left").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_if((F.col("a") == F.col("columns_to_add")) & (F.col("s") == F.col("columns_to_subtract"))).alias("ok")
+    ).first()
+    assert f.n == 0 or f.ok / f.n >= 0.8, f
