@@ -11,9 +11,10 @@ is two small tables learned with aggregates:
 
 A column of a new file takes the voted field of its header when the header has
 been seen, else the field whose centroid is nearest to its value profile. Each
-field then keeps its best column. The centroid table has one row per register
-type and field, a bounded size, so it is broadcast; the header votes grow with
-the header vocabulary and are joined as adaptive execution decides.
+field then keeps its best column and each column its best field. The centroid
+table has one row per register type and field, a bounded size, so it is
+broadcast; the header votes grow with the header vocabulary and are joined as
+adaptive execution decides.
 """
 
 from __future__ import annotations
@@ -69,7 +70,10 @@ def apply_header_model(files: DataFrame, profiles: DataFrame, votes: DataFrame,
     cand = by_header.select(*keep).unionByName(near.select(*keep))
     rank = F.when(F.col("method") == "header", 1.0 + F.col("score")).otherwise(F.col("score"))
     wf = Window.partitionBy("file_id", "field").orderBy(rank.desc(), "column_index")
-    return cand.withColumn("r", F.row_number().over(wf)).filter("r = 1").drop("r").select(
+    best = cand.withColumn("_rank", rank).withColumn("r", F.row_number().over(wf)).filter("r = 1").drop("r")
+    wc = Window.partitionBy("file_id", "column_index").orderBy(F.col("_rank").desc(), "field")
+    best = best.withColumn("r", F.row_number().over(wc)).filter("r = 1").drop("r", "_rank")
+    return best.select(
         *keep[:6], F.col("score").cast("double").alias("score"), F.col("support").cast("bigint").alias("support"))
 
 
