@@ -93,7 +93,10 @@ class RegisterAudit:
         tags and the per-audit metric tables. Independent writes are submitted
         together so small stages of different tables overlap."""
         spark = self.runs.sparkSession
-        typed = {doc: with_presence(with_typed_columns(spread(df), doc)) for doc, df in self.reg.as_dict().items()}
+        # Spread the scans (not the joined plan) so checking their splits plans only the scan.
+        raw = Registers(*[spread(df) for df in (self.registers.purchase, self.registers.gstr2b,
+                                                 self.registers.tds, self.registers.gstr3b)]).restrict(self.runs)
+        typed = {doc: with_presence(with_typed_columns(df, doc)) for doc, df in raw.as_dict().items()}
         typed["runs"] = self.runs
         read = write_all(spark, stage, typed)
         out = RegisterAudit(read.pop("runs"), Registers(**read), self.audits, self.audit_findings, self.rules)

@@ -55,7 +55,7 @@ def audit_runs_stream(spark: SparkSession, folder: str, runs_folder: str | None
     """
     t = AuditTables(spark, folder)
     base = state_dir(spark, "audit-runs", runs_folder or folder)
-    regs = Registers(t.purchase, t.gstr2b, t.tds, t.gstr3b)
+    spread_regs = Registers(*[spread(df) for df in (t.purchase, t.gstr2b, t.tds, t.gstr3b)])
 
     def process(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
@@ -64,8 +64,8 @@ def audit_runs_stream(spark: SparkSession, folder: str, runs_folder: str | None
             return
         write_batch(new_runs, f"{base}/runs", batch_id)
         # Findings of a run depend only on its registers: typed once, computed once.
-        typed = {doc: with_presence(with_typed_columns(spread(df), doc))
-                 for doc, df in regs.restrict(new_runs).as_dict().items()}
+        typed = {doc: with_presence(with_typed_columns(df, doc))
+                 for doc, df in spread_regs.restrict(new_runs).as_dict().items()}
         found = all_findings(Registers(**write_all(s, f"{base}/typed/batch_id={batch_id}", typed)))
         write_batch(found, f"{base}/findings", batch_id)
         seen_runs = latest_per_key(s.read.parquet(f"{base}/runs"), ["audit_id"])
