@@ -125,3 +125,10 @@ def test_recurring_findings(spark):
     assert [(x.month, x.findings, x.repeats) for x in mr] == [("2024-01", 2, 0), ("2024-02", 2, 2), ("2024-03", 2, 0)]
     ic = {(x.audit_id, x.issue_type): (x.findings, x.repeats) for x in hist.audit_issue_counts(audits, f).collect()}
     assert ic[(2, "T")] == (2, 2)
+
+
+def test_nan_values_in_lists_and_objects(spark):
+    # Made-up stored details with bare NaN tokens in several positions.
+    rows = [("RISKY_ITC", '{"vendor": NaN, "amount": NaN, "tags": [NaN,NaN], "invoice_number": "A"}', None)]
+    p = hist.findings_details_parsed(_stored(spark, rows)).first()
+    assert p.parse_ok and p.vendor is None and p.amount is None and p.invoice_number == "A"
