@@ -13,8 +13,6 @@ brings them together, and the full distance is verified inside the join.
 
 from __future__ import annotations
 
-import re
-
 import numpy as np
 import xxhash
 from pyspark.sql import Column, DataFrame
