@@ -38,6 +38,18 @@ def map_rows(df: DataFrame, start: Callable[[], Callable], schema: str) -> DataF
     return df.mapInArrow(run, fields)
 
 
+def filter_rows(df: DataFrame, start: Callable[[], Callable], *columns: str) -> DataFrame:
+    """The rows of ``df``, all columns unchanged, for which ``start()(*columns)`` says true."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        work = start()
+        for batch in batches:
+            for at in range(0, batch.num_rows, ROWS):
+                part = batch.slice(at, ROWS)
+                yield part.filter(pa.array(work(*(part.column(c).to_pylist() for c in columns)), pa.bool_()))
+
+    return df.mapInArrow(run, df.schema)
+
+
 def held_out(doc_id: str = "doc_id") -> Column:
     """True for the third of the documents that no model learns labels from."""
     return F.coalesce(F.crc32(F.col(doc_id).cast("string")) % 3 == 1, F.lit(False))

@@ -12,13 +12,16 @@ from __future__ import annotations
 
 import re
 from collections import Counter, defaultdict
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.batches import map_rows
+from ledgerlens.llm.batches import filter_rows, map_rows
 
 PASSAGE = 128  # words; passages overlap by half
 PIECE = PASSAGE // 2  # longest part of an item that is indexed as one
@@ -181,20 +184,31 @@ def contaminated(docs: DataFrame, items: DataFrame, threshold: float = 0.5, over
     match nothing; null and empty texts hold nothing; repeated documents are
     reported each time, repeated items under each id.
     """
-    lots = items.filter(F.col("text").rlike(r"[^\s]")).select("item_id", "text").distinct()
-    n = max(1, -(-lots.count() // items_at_once))
-    lots = lots.withColumn("lot", F.pmod(F.xxhash64("item_id", "text"), F.lit(n)))
-    out = None
-    for lot in range(n):
-        rows = [(r.item_id, r.text) for r in lots.filter(F.col("lot") == lot).collect()]
-        found = in_documents(docs, build_index(sorted(rows, key=str)), threshold, overlap)
-        out = found if out is None else out.unionByName(found)
-    return out
+    shared = [docs.sparkSession.sparkContext.broadcast(i) for i in indexes(items, items_at_once)]
+    found = [in_documents(docs, index, threshold, overlap) for index in shared]
+    return reduce(DataFrame.unionByName, found)
+
+
+def indexes(items: DataFrame, items_at_once: int) -> Iterator[Index]:
+    """One index for every lot of about ``items_at_once`` different items; an empty one if there are none."""
+    rows = items.filter(F.col("text").rlike(r"[^\s]")).select("item_id", "text").distinct()
+    n = max(1, -(-rows.count() // items_at_once))
+    lot = F.pmod(F.xxhash64("item_id", "text"), F.lit(n))
+    for number in range(n):
+        yield build_index(sorted(((r.item_id, r.text) for r in rows.filter(lot == number).collect()), key=str))
+
 
+def keep_unleaked(docs: DataFrame, items: DataFrame, threshold: float = 0.5, overlap: float = 0.8,
+                  items_at_once: int = 50_000) -> DataFrame:
+    """The rows of ``docs`` in which ``contaminated`` finds no item."""
+    for index in indexes(items, items_at_once):
+        shared = docs.sparkSession.sparkContext.broadcast(index)
+        docs = filter_rows(docs, lambda shared=shared: lambda texts: [
+            not leaks(shared.value, t, threshold, overlap) for t in texts], "text")
+    return docs
 
-def in_documents(docs: DataFrame, index: Index, threshold: float, overlap: float) -> DataFrame:
-    shared = docs.sparkSession.sparkContext.broadcast(index)
 
+def in_documents(docs: DataFrame, shared: Broadcast, threshold: float, overlap: float) -> DataFrame:
     def work(ids, texts):
         found = [(i, *leak) for i, t in zip(ids, texts) for leak in leaks(shared.value, t, threshold, overlap)]
         return [list(c) for c in zip(*found)] or [[], [], [], []]

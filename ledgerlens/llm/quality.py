@@ -17,7 +17,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.batches import held_out, labelled_sample, map_rows
+from ledgerlens.llm.batches import filter_rows, held_out, labelled_sample, map_rows
 
 MEASURES = ["words", "word_length", "letters", "capitals", "digits", "marks", "signs", "same_as_before",
             "distinct_words", "distinct_lines"]
@@ -144,6 +144,13 @@ def score(docs: DataFrame, model: AdditiveModel) -> DataFrame:
         ids, shared.value.score(np.array([measures(t or "") for t in texts])).tolist()), "doc_id long, score double")
 
 
+def keep_good(docs: DataFrame, model: AdditiveModel, threshold: float = 0.5) -> DataFrame:
+    """The rows of ``docs`` that score ``threshold`` or more."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+    return filter_rows(docs, lambda: lambda texts: (shared.value.score(np.array(
+        [measures(t or "") for t in texts])) >= threshold).tolist(), "text")
+
+
 def quality(spark: SparkSession, folder: str, threshold: float = 0.5) -> DataFrame:
     """(doc_id, held_out, score, predicted) of every document of the ``documents`` table."""
     docs = spark.read.parquet(f"{folder}/documents.parquet")

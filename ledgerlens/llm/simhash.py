@@ -65,10 +65,13 @@ def majority(hashes: np.ndarray) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle: int = 4) -> DataFrame:
-    """(doc_id, fp) for every row of ``docs``; ``fp`` holds the 64 bits as a signed long."""
+    """(doc_id, fp) for every row of ``docs``; ``fp`` holds the 64 bits as a signed long.
+
+    ``doc_id`` may be of any type.
+    """
     def start():
         return lambda ids, texts: (ids, [v - (v >> 63 << 64) for v in (fingerprint(t, shingle) for t in texts)])
-    return map_rows(docs.select("doc_id", "text"), start, "doc_id long, fp long")
+    return map_rows(docs.select("doc_id", "text"), start, f"doc_id {dict(docs.dtypes)['doc_id']}, fp long")
 
 
 def segments(max_bits: int) -> list[tuple[int, int]]:
@@ -110,6 +113,13 @@ def links(nodes: DataFrame, max_bits: int) -> DataFrame:
             .select(F.col("a.fp").alias("a"), F.col("b.fp").alias("b")))
 
 
+def groups(prints: DataFrame, max_bits: int) -> DataFrame:
+    """(fp, root): fingerprints that links connect share the smallest one as root."""
+    nodes = prints.select("fp").distinct().checkpoint()
+    roots = connected_components(links(nodes, max_bits))
+    return nodes.join(roots, nodes.fp == roots.node, "left").select("fp", F.coalesce("root", "fp").alias("root"))
+
+
 def near_duplicates(docs: DataFrame, shingle: int = 4, max_bits: int = 4) -> DataFrame:
     """(doc_id, fingerprint, component_id) for every row of ``docs``.
 
@@ -121,16 +131,28 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, max_bits: int = 4) -> Dat
     """
     ensure_checkpoint_dir(docs.sparkSession)
     prints = fingerprints(docs, shingle).checkpoint()
-    nodes = prints.groupBy("fp").agg(F.min("doc_id").alias("first_id")).checkpoint()
-    roots = connected_components(links(nodes.select("fp"), max_bits))
-    rooted = (nodes.join(roots, nodes.fp == roots.node, "left")
-              .select("fp", "first_id", F.coalesce("root", "fp").alias("root")))
+    rooted = groups(prints, max_bits).join(prints.groupBy("fp").agg(F.min("doc_id").alias("first_id")), "fp")
     smallest = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    groups = rooted.join(smallest, "root").select("fp", "component_id")
-    return prints.join(groups, "fp").select(
+    return prints.join(rooted.join(smallest, "root").select("fp", "component_id"), "fp").select(
         "doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
 
 
+def keep_one_of_each(docs: DataFrame, shingle: int = 4, max_bits: int = 4) -> DataFrame:
+    """``docs`` with one row of each near-duplicate group: the smallest doc_id, null last.
+
+    Rows that share that id are told apart by a hash of their text, and one of
+    several equal rows is kept.
+    """
+    ensure_checkpoint_dir(docs.sparkSession)
+    mark = F.struct(F.col("doc_id").isNull().alias("unnamed"), F.coalesce("doc_id", F.lit(0)).alias("id"),
+                    F.xxhash64("text").alias("text"))
+    prints = fingerprints(docs.select(mark.alias("doc_id"), "text"), shingle).checkpoint()
+    kept = (prints.groupBy("fp").agg(F.min("doc_id").alias("mark")).join(groups(prints, max_bits), "fp")
+            .groupBy("root").agg(F.min("mark").alias("mark")).select("mark"))
+    rows = docs.select(F.struct("*").alias("doc"), mark.alias("mark")).dropDuplicates(["mark"])
+    return rows.join(kept, "mark", "left_semi").select("doc.*")
+
+
 def near_duplicate_components(spark, folder: str) -> DataFrame:
     """The near-duplicate group of every document of the ``documents`` table."""
     return near_duplicates(spark.read.parquet(f"{folder}/documents.parquet"))

@@ -18,7 +18,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.batches import held_out, labelled_sample, map_rows
+from ledgerlens.llm.batches import filter_rows, held_out, labelled_sample, map_rows
 from ledgerlens.llm.charmodel import CLASSES, count_grams, log_probabilities
 
 # Signs that stand for letters.
@@ -208,6 +208,12 @@ def score(docs: DataFrame, words: ToxicWords) -> DataFrame:
         ids, [shared.value.score(t or "") for t in texts]), "doc_id long, score double")
 
 
+def keep_clean(docs: DataFrame, words: ToxicWords, threshold: float = 0.7) -> DataFrame:
+    """The rows of ``docs`` that score below ``threshold``."""
+    shared = docs.sparkSession.sparkContext.broadcast(words)
+    return filter_rows(docs, lambda: lambda texts: [shared.value.score(t or "") < threshold for t in texts], "text")
+
+
 def toxicity(spark: SparkSession, folder: str, threshold: float = 0.7) -> DataFrame:
     """(doc_id, held_out, score, predicted) of every document of the ``documents`` table."""
     docs = spark.read.parquet(f"{folder}/documents.parquet")
