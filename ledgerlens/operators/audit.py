@@ -37,16 +37,16 @@ class Registers:
         return {"purchase": self.purchase, "gstr2b": self.gstr2b, "tds": self.tds, "gstr3b": self.gstr3b}
 
 
+def purchase_findings(purchase: DataFrame) -> list[DataFrame]:
+    return [duplicate_invoices(purchase), invoices_without_po(purchase)]
+
+
+def tds_findings(tds: DataFrame, rules: AuditRules = DEFAULT_RULES) -> list[DataFrame]:
+    return [tds_incorrect_deductions(tds, rules), tds_unknown_sections(tds, rules)]
+
+
 def all_findings(reg: Registers, rules: AuditRules = DEFAULT_RULES) -> DataFrame:
     """Bag union of every finding type over the wide finding schema."""
     reg = reg.prepared()
-    risky, unclaimed = itc_mismatches(reg.purchase, reg.gstr2b)
-    return union_findings(
-        duplicate_invoices(reg.purchase),
-        invoices_without_po(reg.purchase),
-        tds_incorrect_deductions(reg.tds, rules),
-        tds_unknown_sections(reg.tds, rules),
-        risky,
-        unclaimed,
-        excess_itc_claimed(reg.gstr2b, reg.gstr3b),
-    )
+    return union_findings(*purchase_findings(reg.purchase), *tds_findings(reg.tds, rules),
+                          *itc_mismatches(reg.purchase, reg.gstr2b), excess_itc_claimed(reg.gstr2b, reg.gstr3b))

@@ -137,13 +137,13 @@ def fingerprint_backfill(audit_findings: DataFrame, audits: DataFrame) -> DataFr
     v = F.col("_v")
     df = df.select(
         "*",
-        get_text(v, "issue_type").alias("_issue"), get_text(v, "vendor").alias("_vendor"),
+        get_text(v, "vendor").alias("_vendor"),
         get_text(v, "invoice_number").alias("_invoice"),
         F.when(get_number(v, "amount").isNotNull(),
                json_number_text(raw_number_token(F.col("_text"), "amount"))).alias("_amount"),
         (v.isNotNull() & ~vendor_is_nan(F.col("_text"))).alias("_usable"))
     df = df.withColumn("_new", F.when(F.col("_usable"), fingerprint(
-        F.col("company_name"), F.col("_issue"), F.col("_vendor"), F.col("_invoice"), F.col("_amount")))
+        F.col("company_name"), F.col("issue_type"), F.col("_vendor"), F.col("_invoice"), F.col("_amount")))
         .otherwise(F.col("fingerprint")))
     return df.select(
         "id", "audit_id", "issue_type", F.col("fingerprint").alias("fingerprint_old"),

@@ -2,12 +2,7 @@
 
 Every register row carrying both a vendor name and a well-formed GSTIN links
 the two. The identities are the connected components of that bipartite graph,
-found by iterative minimum-label propagation over the distinct edges: each
-GSTIN starts with its own key as label, names take the smallest label of
-their GSTINs, GSTINs the smallest label of their names, until no label
-changes. Each round is two joins and two aggregates over the edge list (not
-the rows), and the labels are checkpointed every round so lineage stays
-short however many rounds the graph needs.
+found over the distinct links, not the rows.
 """
 
 from __future__ import annotations
@@ -16,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.functions import norm_key
+from ledgerlens.operators.components import connected_components
 from ledgerlens.operators.mapping import GSTIN_SHAPE
 from ledgerlens.session import ensure_checkpoint_dir
 
@@ -28,33 +24,22 @@ def vendor_keys(df: DataFrame) -> DataFrame:
         F.col("name_key").isNotNull() & (F.col("name_key") != ""))
 
 
-def connected_gstin_labels(edges: DataFrame) -> DataFrame:
-    """(gstin_key, label): the smallest GSTIN of each GSTIN's component."""
-    spark = edges.sparkSession
-    ensure_checkpoint_dir(spark)
-    labels = edges.select("gstin_key").distinct().withColumn("label", F.col("gstin_key")).checkpoint()
-    while True:
-        name_label = edges.join(labels, "gstin_key").groupBy("name_key").agg(F.min("label").alias("label"))
-        spread = edges.join(name_label, "name_key").groupBy("gstin_key").agg(F.min("label").alias("new"))
-        nxt = labels.join(spread, "gstin_key").select(
-            "gstin_key", F.least("label", "new").alias("label"), (F.col("new") < F.col("label")).alias("moved"))
-        nxt = nxt.checkpoint()
-        if nxt.filter("moved").isEmpty():
-            return nxt.drop("moved")
-        labels = nxt.drop("moved")
-
-
 def vendor_identity_clusters(purchase: DataFrame, gstr2b: DataFrame) -> DataFrame:
     """One row per vendor name key with its identity and the identity's size."""
+    ensure_checkpoint_dir(purchase.sparkSession)
     rows = vendor_keys(purchase).unionByName(vendor_keys(gstr2b))
     edges = rows.filter(F.col("gstin_key").isNotNull()).select("name_key", "gstin_key").distinct().checkpoint()
-    labels = connected_gstin_labels(edges)
-    name_label = edges.join(labels, "gstin_key").groupBy("name_key").agg(F.min("label").alias("cluster_id"))
+    # GSTIN nodes sort before names, so each identity's root is its smallest GSTIN.
+    graph = edges.select(F.concat(F.lit("g"), "gstin_key").alias("a"), F.concat(F.lit("n"), "name_key").alias("b"))
+    nodes = connected_components(graph).select(
+        F.substring("node", 1, 1).alias("kind"), F.expr("substring(node, 2)").alias("key"),
+        F.expr("substring(root, 2)").alias("cluster_id"))
+    name_label = nodes.filter("kind = 'n'").select(F.col("key").alias("name_key"), "cluster_id")
     names = rows.groupBy("name_key").agg(F.count(F.lit(1)).alias("n_rows"))
-    names = names.join(name_label, "name_key", "left")
-    sizes_n = name_label.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("n_names"))
-    sizes_g = labels.groupBy(F.col("label").alias("cluster_id")).agg(F.count(F.lit(1)).alias("n_gstins"))
-    out = names.join(sizes_n, "cluster_id", "left").join(sizes_g, "cluster_id", "left")
+    sizes = nodes.groupBy("cluster_id").agg(F.count_if(F.col("kind") == "n").alias("n_names"),
+                                            F.count_if(F.col("kind") == "g").alias("n_gstins"))
+    # Sizes join the linked names only; names without a GSTIN have no cluster to join on.
+    out = names.join(name_label.join(sizes, "cluster_id"), "name_key", "left")
     return out.select(
         "name_key", "cluster_id",
         F.when(F.col("cluster_id").isNull(), F.lit(1)).otherwise(F.col("n_names")).cast("bigint").alias("n_names"),

@@ -185,11 +185,27 @@ HEADER_SYNONYMS = {
 TAX_HEADERS = ["cgst", "sgst", "igst", "utgst", "cess", "central tax", "state ut tax", "integrated tax", "output gst"]
 DISCOUNT_HEADERS = ["discount", "round off", "less discount"]
 BASE_HEADERS = ["amount", "basic amount", "basic amt", "taxable", "taxable value"]
+# Words that mark such headers whatever stands beside them ('CGST Amount', 'IGST @ 18%', 'Taxable Amount').
+TAX_WORDS = r"\b(cgst|sgst|igst|utgst|cess)\b"
+BASE_WORDS = r"^(taxable|basic|assessable)\b"
+DISCOUNT_WORDS = r"\b(discount|round(ing)? off)\b"
 # Value shapes that stand in for a header when no header matches.
 SHAPE_FIELDS = [("Vendor_GSTIN", "share_gstin"), ("Vendor_PAN", "share_pan"), ("TDS_Section", "share_section"),
                 ("Has_PO", "share_flag")]
 
 
+def tax_header(norm: Column) -> Column:
+    return norm.isin(*TAX_HEADERS) | norm.rlike(TAX_WORDS)
+
+
+def base_header(norm: Column) -> Column:
+    return norm.isin(*BASE_HEADERS) | (norm.rlike(BASE_WORDS) & ~norm.rlike(TAX_WORDS))
+
+
+def discount_header(norm: Column) -> Column:
+    return norm.isin(*DISCOUNT_HEADERS) | norm.rlike(DISCOUNT_WORDS)
+
+
 def synonym_table(spark) -> DataFrame:
     rows = [(d, f, s) for d, fields in HEADER_SYNONYMS.items() for f, syns in fields.items() for s in syns]
     return spark.createDataFrame(rows, "doc_type string, field string, synonym string")
@@ -223,7 +239,7 @@ def propose_column_mappings(files: DataFrame, profiles: DataFrame | None = None)
     norm_headers = F.transform("headers", normalise_header)
     ctx = named_files(files).select(
         "file_id",
-        F.exists(norm_headers, lambda h: h.isin(*TAX_HEADERS)).alias("has_tax"),
+        F.exists(norm_headers, lambda h: tax_header(h)).alias("has_tax"),
         F.exists(norm_headers, lambda h: h.isin("total amount", "invoice total", "net amount", "invoice value"))
         .alias("has_total"))
     syn = F.broadcast(synonym_table(spark))
@@ -231,7 +247,7 @@ def propose_column_mappings(files: DataFrame, profiles: DataFrame | None = None)
         "file_id", "doc_type", "field", "column_index", "column_name",
         F.lit(3).alias("strength"), F.concat(F.lit("Header '"), F.col("column_name"),
                                              F.lit("' matches the field name")).alias("reason"))
-    amount_like = cols.filter(F.col("norm").isin(*BASE_HEADERS) & F.col("doc_type").isin("purchase", "sales_register",
+    amount_like = cols.filter(base_header(F.col("norm")) & F.col("doc_type").isin("purchase", "sales_register",
                                                                                         "gstr2b")).join(ctx, "file_id")
     taxable_or_total = amount_like.select(
         "file_id", "doc_type",
@@ -249,7 +265,7 @@ def propose_column_mappings(files: DataFrame, profiles: DataFrame | None = None)
         prof = profiles.join(cols.select("file_id", "column_index", "doc_type", "norm"),
                              ["file_id", "column_index"])
         for field, share in SHAPE_FIELDS:
-            parts.append(prof.filter((F.col(share) >= 0.8) & ~F.col("norm").isin(*TAX_HEADERS)).select(
+            parts.append(prof.filter((F.col(share) >= 0.8) & ~tax_header(F.col("norm"))).select(
                 "file_id", "doc_type", F.lit(field).alias("field"), "column_index", "column_name",
                 F.lit(1).alias("strength"),
                 F.concat(F.lit("Values of '"), F.col("column_name"), F.lit("' are shaped like "),
@@ -287,9 +303,9 @@ def propose_amount_formulas(files: DataFrame, proposals: DataFrame) -> DataFrame
     unmapped = f.join(proposals.filter(F.col("source_column").isNotNull()).select("file_id", "field"),
                       ["file_id", "field"], "left_anti")
     u = unmapped
-    base = F.filter("headers", lambda h: normalise_header(h).isin(*BASE_HEADERS))
-    taxes = F.filter("headers", lambda h: normalise_header(h).isin(*TAX_HEADERS))
-    disc = F.filter("headers", lambda h: normalise_header(h).isin(*DISCOUNT_HEADERS))
+    base = F.filter("headers", lambda h: base_header(normalise_header(h)))
+    taxes = F.filter("headers", lambda h: tax_header(normalise_header(h)))
+    disc = F.filter("headers", lambda h: discount_header(normalise_header(h)))
     add = F.concat(F.slice(base, 1, 1), taxes)
     can = (F.size(base) > 0) & (F.size(taxes) > 0)
     return u.select(

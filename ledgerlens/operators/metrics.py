@@ -10,6 +10,8 @@ row per calendar day.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -29,6 +31,15 @@ def _r2(c):
     return F.bround(c, 2).cast(DEC2)
 
 
+def _share_pct(part, whole):
+    """``part`` as a percentage of ``whole`` with 2 decimals, half-even from the exact quotient."""
+    hundredths = part * 10000
+    down, rest = F.call_function("div", hundredths, whole), 2 * F.abs(hundredths % whole)
+    away = (rest > F.abs(whole)) | ((rest == F.abs(whole)) & (down % 2 != 0))
+    step = F.when(away, (F.signum(part) * F.signum(whole)).cast("int")).otherwise(0)
+    return ((down + step).cast("decimal(20,0)") * F.lit(Decimal("0.01"))).cast(DEC2)
+
+
 def _zero2():
     return F.lit(0).cast(DEC2)
 
@@ -60,7 +71,7 @@ def top_vendors(purchase: DataFrame, rules: AuditRules = DEFAULT_RULES) -> DataF
     return ranked.join(totals, "audit_id").select(
         "audit_id", F.col("rank").cast("int").alias("rank"), F.col("vendor_name").alias("vendor"),
         _r2(F.col("spend")).alias("spend"),
-        _r2(F.col("spend") / F.col("total") * 100).alias("share_pct"),
+        _share_pct(F.col("spend"), F.col("total")).alias("share_pct"),
     )
 
 
@@ -81,7 +92,7 @@ def vendor_spend_exposure(runs: DataFrame, purchase: DataFrame, rules: AuditRule
         F.when(has, _r2(F.col("total"))).otherwise(_zero2()).alias("total_spend"),
         F.when(has, _r2(F.coalesce("top_spend", F.lit(0)))).otherwise(_zero2()).alias("top_spend"),
         F.when(has, F.coalesce("n", F.lit(0))).otherwise(0).cast("int").alias("top_vendor_count"),
-        F.when(has, _r2(F.coalesce("top_spend", F.lit(0)) / F.col("total") * 100)).otherwise(_zero2())
+        F.when(has, _share_pct(F.coalesce("top_spend", F.lit(0)), F.col("total"))).otherwise(_zero2())
         .alias("concentration_pct"),
     )
 

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import logging
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,9 +26,9 @@ from ledgerlens.operators.audit import Registers, all_findings
 from ledgerlens.operators.history import tag_repeats
 from ledgerlens.operators.registers import with_presence, with_typed_columns
 from ledgerlens.operators.report import audit_report_dataset as _report, audit_scorecard as _scorecard
-from ledgerlens.session import fresh_dir, work_dir
-from ledgerlens.sources.tables import AuditTables, register_runs, spread
-from ledgerlens.plans.store import store_audit_results as _store
+from ledgerlens.session import fresh_dir
+from ledgerlens.sources.tables import AuditTables, register_runs
+from ledgerlens.plans.store import store_audit_results as _store, with_stored
 
 log = logging.getLogger(__name__)
 
@@ -93,10 +93,7 @@ class RegisterAudit:
         tags and the per-audit metric tables. Independent writes are submitted
         together so small stages of different tables overlap."""
         spark = self.runs.sparkSession
-        # Spread the scans (not the joined plan) so checking their splits plans only the scan.
-        raw = Registers(*[spread(df) for df in (self.registers.purchase, self.registers.gstr2b,
-                                                 self.registers.tds, self.registers.gstr3b)]).restrict(self.runs)
-        typed = {doc: with_presence(with_typed_columns(df, doc)) for doc, df in raw.as_dict().items()}
+        typed = {doc: with_presence(with_typed_columns(df, doc)) for doc, df in self.reg.as_dict().items()}
         typed["runs"] = self.runs
         read = write_all(spark, stage, typed)
         out = RegisterAudit(read.pop("runs"), Registers(**read), self.audits, self.audit_findings, self.rules)
@@ -108,11 +105,21 @@ class RegisterAudit:
         out.__dict__.update(write_all(spark, stage, metrics))
         return out
 
+    def with_history(self, history_dir: str, batch_id: str) -> "RegisterAudit":
+        """The same batch, tagged against what other batches stored as well."""
+        spark = self.runs.sparkSession
+        return replace(self, audits=with_stored(spark, self.audits, history_dir, "audits", batch_id),
+                       audit_findings=with_stored(spark, self.audit_findings, history_dir, "audit_findings", batch_id))
+
     def run(self, out_dir: str, batch_id: str) -> DataFrame:
-        """Stage, store history, write scorecard, summaries and report; return tagged findings."""
-        s = self.staged(f"{out_dir}/stage/batch_id={batch_id}")
+        """Stage, store history, write scorecard, summaries and report; return tagged findings.
+
+        Findings are tagged against the given history and what earlier batches
+        have stored under the same ``out_dir``.
+        """
+        s = self.with_history(f"{out_dir}/history", batch_id).staged(f"{out_dir}/stage/batch_id={batch_id}")
         log.info("batch %s staged", batch_id)
-        _store(s.tagged, s.runs, f"{out_dir}/history", batch_id)
+        _store(s.tagged, s.runs, f"{out_dir}/history", batch_id, f"{out_dir}/reports/batch_id={batch_id}")
         log.info("batch %s stored", batch_id)
         write_concurrently([(s.scorecard, f"{out_dir}/scorecard/batch_id={batch_id}", "parquet"),
                             (s.summaries, f"{out_dir}/category_summaries/batch_id={batch_id}", "parquet"),
@@ -171,17 +178,18 @@ def audit_registers_batch(spark: SparkSession, folder: str, out_dir: str | None
                           batch_id: str = "registers") -> DataFrame:
     """Audit every register-sourced run in one job and store the results.
 
-    Results go to ``out_dir`` (default: the session's shared work folder).
+    Results go to ``out_dir``, whose earlier batches count as history. Without
+    one, a new folder under the session's shared work folder is used.
     Returns the tagged findings of the batch.
     """
-    out = out_dir or f"{work_dir(spark)}/ledger"
+    out = out_dir or fresh_dir(spark, "ledger")
     return register_audit(spark, folder).run(out, batch_id)
 
 
 def store_audit_results(spark: SparkSession, folder: str, out_dir: str | None = None,
                         batch_id: str = "registers") -> DataFrame:
     """Tag the register batch and append it to history; return the appended findings."""
-    out = out_dir or f"{work_dir(spark)}/ledger"
-    a = register_audit(spark, folder)
+    out = out_dir or fresh_dir(spark, "ledger")
+    a = register_audit(spark, folder).with_history(f"{out}/history", batch_id)
     stored = _store(a.tagged, a.runs, f"{out}/history", batch_id)
     return stored.select("audit_id", "issue_type", "details", "fingerprint", "is_repeat")

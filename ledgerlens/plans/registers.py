@@ -14,8 +14,10 @@ from ledgerlens.operators import metrics as met
 from ledgerlens.operators import reconcile as rec
 from ledgerlens.operators import registers as regs
 from ledgerlens.operators import risk
-from ledgerlens.operators.audit import Registers, all_findings as _all_findings
-from ledgerlens.sources.tables import AuditTables, register_runs, spread
+from ledgerlens.operators.audit import Registers, all_findings as _all_findings, purchase_findings, tds_findings
+from ledgerlens.operators.findings import union_findings
+from ledgerlens.operators.reconcile import itc_mismatches
+from ledgerlens.sources.tables import AuditTables, register_runs
 
 
 def load_registers(t: AuditTables) -> Registers:
@@ -23,16 +25,16 @@ def load_registers(t: AuditTables) -> Registers:
 
 
 def typed_purchase_register(spark: SparkSession, folder: str) -> DataFrame:
-    return regs.typed_purchase(spread(AuditTables(spark, folder).purchase))
+    return regs.typed_purchase(AuditTables(spark, folder).purchase)
 
 
 def typed_tds_register(spark: SparkSession, folder: str) -> DataFrame:
-    return regs.typed_tds(spread(AuditTables(spark, folder).tds))
+    return regs.typed_tds(AuditTables(spark, folder).tds)
 
 
 def typed_gstr2b_register(spark: SparkSession, folder: str) -> DataFrame:
     """GSTR-2B with parsed date and invoice value, raw text kept beside them."""
-    return regs.typed_gstr2b(spread(AuditTables(spark, folder).gstr2b))
+    return regs.typed_gstr2b(AuditTables(spark, folder).gstr2b)
 
 
 def typed_gstr3b_register(spark: SparkSession, folder: str) -> DataFrame:
@@ -148,18 +150,19 @@ def _findings_of_runs(spark: SparkSession, folder: str):
 
 
 def vendor_risk_totals(spark: SparkSession, folder: str) -> DataFrame:
-    runs, f = _findings_of_runs(spark, folder)
-    return risk.vendor_risk_totals(runs, f)
+    _, runs, reg = _runs_and_registers(spark, folder)
+    return risk.vendor_risk_totals(runs, union_findings(*purchase_findings(reg.restrict(runs).purchase)))
 
 
 def tds_liability_totals(spark: SparkSession, folder: str) -> DataFrame:
-    runs, f = _findings_of_runs(spark, folder)
-    return risk.tds_liability_totals(runs, f)
+    _, runs, reg = _runs_and_registers(spark, folder)
+    return risk.tds_liability_totals(runs, union_findings(*tds_findings(reg.restrict(runs).tds)))
 
 
 def gst_itc_totals(spark: SparkSession, folder: str) -> DataFrame:
-    runs, f = _findings_of_runs(spark, folder)
-    return risk.gst_itc_totals(runs, f)
+    _, runs, reg = _runs_and_registers(spark, folder)
+    reg = reg.restrict(runs)
+    return risk.gst_itc_totals(runs, union_findings(*itc_mismatches(reg.purchase, reg.gstr2b)))
 
 
 def risk_exposure(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,18 +1,19 @@
 """Appending a batch's audits and findings to history, idempotently.
 
-History is partitioned by ``batch_id``. A batch writes only its own
-partition with dynamic overwrite, findings first and audit rows last, so a
-retry replaces a half-written batch and readers that key on audits never see
+History has one folder per batch, ``batch_id=<id>``. A batch replaces its own
+folders, findings first and audit rows last, so a retry leaves nothing of a
+half-written or earlier run behind, and readers that key on audits never see
 findings of an audit that is not stored yet. Finding ids are a hash of the
 finding's identity (audit, type, source row), the same on every rerun.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.operators.history import details_json
+from ledgerlens.session import folder_exists
 
 
 def finding_id():
@@ -20,22 +21,31 @@ def finding_id():
     return F.abs(F.xxhash64("audit_id", "issue_type", F.coalesce(F.col("source_row_id"), F.lit(-1))))
 
 
-def store_audit_results(tagged: DataFrame, runs: DataFrame, history_dir: str, batch_id: str) -> DataFrame:
+def store_audit_results(tagged: DataFrame, runs: DataFrame, history_dir: str, batch_id: str,
+                        report_dir: str | None = None) -> DataFrame:
     """Write the batch's findings then its audit rows under ``history_dir``.
 
-    Returns the stored finding rows of the batch, read back from storage.
+    ``report_dir`` is where the batch's reports are written, stored as the
+    audits' ``report_url``. Returns the stored finding rows of the batch, read
+    back from storage.
     """
-    spark = tagged.sparkSession
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     r = runs.select("audit_id", "user_id", "company_name", "requested_at")
     findings = tagged.join(r.select("audit_id", "requested_at"), "audit_id").select(
         finding_id().alias("id"), "audit_id", "issue_type", details_json(tagged).alias("details"),
-        "fingerprint", "is_repeat", F.col("requested_at").alias("timestamp"),
-        F.lit(batch_id).alias("batch_id"))
-    findings.write.mode("overwrite").partitionBy("batch_id").parquet(f"{history_dir}/audit_findings")
+        "fingerprint", "is_repeat", F.col("requested_at").alias("timestamp"))
+    folder = f"{history_dir}/audit_findings/batch_id={batch_id}"
+    findings.write.mode("overwrite").parquet(folder)
     audits = r.select(F.col("audit_id").alias("id"), "user_id", "company_name",
-                      F.col("requested_at").alias("timestamp"), F.lit(None).cast("string").alias("report_url"),
-                      F.lit(batch_id).alias("batch_id"))
-    audits.write.mode("overwrite").partitionBy("batch_id").parquet(f"{history_dir}/audits")
-    return (spark.read.schema(findings.schema).parquet(f"{history_dir}/audit_findings")
-            .filter(F.col("batch_id") == batch_id))
+                      F.col("requested_at").alias("timestamp"), F.lit(report_dir).cast("string").alias("report_url"))
+    audits.write.mode("overwrite").parquet(f"{history_dir}/audits/batch_id={batch_id}")
+    return tagged.sparkSession.read.schema(findings.schema).parquet(folder)
+
+
+def with_stored(spark: SparkSession, table: DataFrame, history_dir: str, name: str, batch_id: str) -> DataFrame:
+    """``table`` and what other batches than ``batch_id`` have stored in history table ``name``."""
+    path = f"{history_dir}/{name}"
+    if not folder_exists(spark, path):
+        return table
+    types = dict(table.dtypes) | {"batch_id": "string"}
+    stored = spark.read.schema(", ".join(f"`{c}` {t}" for c, t in types.items())).parquet(path)
+    return table.unionByName(stored.filter(F.col("batch_id") != batch_id).drop("batch_id"))

@@ -9,7 +9,7 @@ from ledgerlens.config import REGISTER_TABLES
 from ledgerlens.operators import mapping as mp
 from ledgerlens.operators.audit import Registers
 from ledgerlens.plans.batch import RegisterAudit
-from ledgerlens.session import work_dir
+from ledgerlens.session import fresh_dir
 from ledgerlens.sources.tables import AuditTables
 
 
@@ -38,15 +38,10 @@ def audit_uploads_batch(spark: SparkSession, folder: str, out_dir: str | None =
     Writes the manifest check, per-file ingest status (and per-audit status)
     and the mapping report beside the batch, then returns its tagged findings.
     """
-    out = out_dir or f"{work_dir(spark)}/ledger"
+    out = out_dir or fresh_dir(spark, "ledger")
     audit, reports = upload_audit(AuditTables(spark, folder))
     reports["ingest_audit_status"] = mp.ingest_audit_status(reports["ingest_status"])
     for name, df in reports.items():
         df.write.mode("overwrite").parquet(f"{out}/uploads/{name}/batch_id={batch_id}")
     return audit.run(out, batch_id)
 
-
-def audit_uploads_findings(spark: SparkSession, folder: str) -> DataFrame:
-    """The tagged findings of the upload batch, computed without storing anything."""
-    audit, _ = upload_audit(AuditTables(spark, folder))
-    return audit.tagged

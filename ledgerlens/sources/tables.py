@@ -72,19 +72,6 @@ class AuditTables:
         return self.table("mapping_proposals")
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """The table with at least one partition per core, for CPU-heavy row work.
-
-    A table stored as one or a few large row groups is read by as many tasks;
-    before per-row parsing it is spread round-robin. Large tables are read in
-    many splits and pass through untouched (the check only plans the scan).
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def register_runs(runs: DataFrame) -> DataFrame:
     """Runs whose data is in the register tables."""
     return runs.filter(runs.source == "registers")

@@ -14,28 +14,22 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.session import work_dir
-
-
-def _is_dir(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(p) and fs.getFileStatus(p).isDirectory()
+from ledgerlens.session import folder_exists, work_dir
 
 
 def stream_table(spark: SparkSession, folder: str, name: str, max_files: int | None = None) -> DataFrame:
     """Table ``name`` of ``folder`` as a stream of Parquet files.
 
     A table stored as a directory streams the files landing in it; otherwise
-    the files named ``<name>*.parquet`` in the folder are the stream.
+    the files ``<name>.parquet`` and ``<name>-<anything>.parquet`` in the folder
+    are the stream.
     """
     folder = folder.rstrip("/")
     as_dir = f"{folder}/{name}.parquet"
-    if _is_dir(spark, as_dir):
+    if folder_exists(spark, as_dir):
         source, glob = as_dir, "*.parquet"
     else:
-        source, glob = folder, f"{name}*.parquet"
+        source, glob = folder, f"{name}{{,-*}}.parquet"
     schema = spark.read.option("pathGlobFilter", glob).parquet(source).schema
     reader = spark.readStream.schema(schema).option("pathGlobFilter", glob)
     if max_files:
@@ -56,7 +50,7 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
 
 def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """All micro-batch partitions written at ``path`` (empty before the first)."""
-    if not _is_dir(spark, path):
+    if not folder_exists(spark, path):
         return spark.createDataFrame([], schema + ", batch_id bigint")
     return spark.read.parquet(path)
 

@@ -23,7 +23,7 @@ from ledgerlens.operators.history import tag_repeats
 from ledgerlens.operators.registers import with_presence, with_typed_columns
 from ledgerlens.plans.batch import write_all
 from ledgerlens.plans.store import store_audit_results
-from ledgerlens.sources.tables import AuditTables, spread
+from ledgerlens.sources.tables import AuditTables
 from ledgerlens.streaming.common import (latest_per_key, read_batches, run_available, state_dir, stream_table,
                                          write_batch)
 
@@ -36,7 +36,7 @@ TAGGED_SCHEMA = ("audit_id bigint, source_row_id bigint, issue_type string, vend
                  "past_occurrences bigint, is_repeat boolean")
 STATUS_SCHEMA = ("audit_id bigint, file_id bigint, doc_type string, n_rows bigint, n_columns int, ok boolean, "
                  "error string, bad_amount_cells bigint")
-COUNTS_SCHEMA = "user_id bigint, company_name string, fingerprint string, audit_id bigint, n bigint, last_ts timestamp"
+COUNTS_SCHEMA = "audit_id bigint, fingerprint string, n bigint"
 STATUS_COLUMNS = ["audit_id", "file_id", "doc_type", "n_rows", "n_columns", "ok", "error", "bad_amount_cells"]
 
 
@@ -55,7 +55,7 @@ def audit_runs_stream(spark: SparkSession, folder: str, runs_folder: str | None
     """
     t = AuditTables(spark, folder)
     base = state_dir(spark, "audit-runs", runs_folder or folder)
-    spread_regs = Registers(*[spread(df) for df in (t.purchase, t.gstr2b, t.tds, t.gstr3b)])
+    registers = Registers(t.purchase, t.gstr2b, t.tds, t.gstr3b)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
@@ -65,7 +65,7 @@ def audit_runs_stream(spark: SparkSession, folder: str, runs_folder: str | None
         write_batch(new_runs, f"{base}/runs", batch_id)
         # Findings of a run depend only on its registers: typed once, computed once.
         typed = {doc: with_presence(with_typed_columns(df, doc))
-                 for doc, df in spread_regs.restrict(new_runs).as_dict().items()}
+                 for doc, df in registers.restrict(new_runs).as_dict().items()}
         found = all_findings(Registers(**write_all(s, f"{base}/typed/batch_id={batch_id}", typed)))
         write_batch(found, f"{base}/findings", batch_id)
         seen_runs = latest_per_key(s.read.parquet(f"{base}/runs"), ["audit_id"])
@@ -73,7 +73,7 @@ def audit_runs_stream(spark: SparkSession, folder: str, runs_folder: str | None
         affected = seen_runs.join(groups, ["user_id", "company_name"], "left_semi")
         # Only the affected audits' findings are re-tagged; filter before taking latest versions.
         stored = s.read.parquet(f"{base}/findings").join(affected.select("audit_id"), "audit_id", "left_semi")
-        findings = latest_per_key(stored, ["audit_id", "issue_type", "source_row_id"])
+        findings = latest_per_key(stored, ["audit_id"])
         tagged = tag_repeats(findings, affected, t.audits, t.audit_findings)
         write_batch(tagged, f"{base}/tagged", batch_id)
         # History gets each run once, in the batch that first saw it.
@@ -91,18 +91,17 @@ def fingerprint_counts_stream(spark: SparkSession, folder: str, findings_folder:
                               max_files: int | None = None) -> DataFrame:
     """Per (user, company, fingerprint) counts over appended findings.
 
-    The stream keeps one state row per (user, company, fingerprint, audit);
-    each micro-batch writes its updated rows, and the result rolls the latest
-    rows up to the fingerprint.
+    The stream keeps one state row per (audit, fingerprint) and each micro-batch
+    writes its updated rows. Audits are joined when the counts are read, so
+    findings may arrive before the row of their audit.
     """
     t = AuditTables(spark, folder)
-    base = state_dir(spark, "fingerprint-counts", findings_folder or folder)
+    base = state_dir(spark, "audit-fingerprint-counts", findings_folder or folder)
     audits = t.audits.select(F.col("id").alias("audit_id"), "user_id", "company_name",
-                             F.col("timestamp").alias("audit_ts"))
+                             F.col("timestamp").alias("last_ts"))
     findings = stream_table(spark, findings_folder or folder, "audit_findings", max_files)
-    per_audit = (findings.filter(F.col("fingerprint").isNotNull()).join(audits, "audit_id")
-                 .groupBy("user_id", "company_name", "fingerprint", "audit_id")
-                 .agg(F.count(F.lit(1)).alias("n"), F.max("audit_ts").alias("last_ts")))
+    per_audit = (findings.filter(F.col("fingerprint").isNotNull()).groupBy("audit_id", "fingerprint")
+                 .agg(F.count(F.lit(1)).alias("n")))
 
     def process(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, f"{base}/updates", batch_id)
@@ -110,8 +109,8 @@ def fingerprint_counts_stream(spark: SparkSession, folder: str, findings_folder:
     q = (per_audit.writeStream.outputMode("update").foreachBatch(process)
          .option("checkpointLocation", f"{base}/checkpoint").trigger(availableNow=True).start())
     run_available(q)
-    cur = latest_per_key(read_batches(spark, f"{base}/updates", COUNTS_SCHEMA),
-                         ["user_id", "company_name", "fingerprint", "audit_id"])
+    cur = latest_per_key(read_batches(spark, f"{base}/updates", COUNTS_SCHEMA), ["audit_id", "fingerprint"])
+    cur = cur.join(audits, "audit_id")
     return cur.groupBy("user_id", "company_name", "fingerprint").agg(
         F.sum("n").cast("bigint").alias("occurrences"), F.count(F.lit(1)).alias("audits_seen"),
         F.max("last_ts").alias("last_seen"))
