@@ -11,6 +11,7 @@ stand in the document.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -25,7 +26,8 @@ from ledgerlens.llm.batches import filter_rows, map_rows
 
 PASSAGE = 128  # words; passages overlap by half
 PIECE = PASSAGE // 2  # longest part of an item that is indexed as one
-BLOCK = 16  # index entries under one upper bound
+BLOCK = 4  # index entries under one upper bound
+TOGETHER = 256  # passages whose bounds are summed at once
 WORDS = bytes(c + 32 if 65 <= c <= 90 else c if chr(c).isalnum() or c >= 128 else 32 for c in range(256))
 
 
@@ -64,6 +66,24 @@ class Index:
     items: list[tuple[int, list[bytes], list[bytes]]]
     item_of: list[int]
 
+    def __post_init__(self):
+        """The same bounds laid end to end, so that many passages can be summed at once."""
+        self.counts = np.array([len(b) for b in self.bounds] + [0])
+        self.starts = np.cumsum(self.counts) - self.counts
+        self.blocks = np.array([at for b in self.bounds for at in b], np.int64)
+        self.highest = np.array([x for b in self.bounds for x in b.values()], float)
+
+    def reachable(self, passages: np.ndarray, threshold: float) -> np.ndarray:
+        """Which rows of ``passages`` (word numbers, -1 for others) could reach ``threshold`` in some block."""
+        row = np.arange(len(passages))[:, None]
+        pairs = np.unique((row * len(self.counts) + passages)[passages >= 0])
+        row, word = np.divmod(pairs, len(self.counts))
+        n = self.counts[word]
+        at = np.repeat(self.starts[word] - (np.cumsum(n) - n), n) + np.arange(n.sum())
+        width = -(-len(self.item_of) // BLOCK)
+        sums = np.bincount(np.repeat(row, n) * width + self.blocks[at], self.highest[at], len(passages) * width)
+        return (sums.reshape(len(passages), width) >= threshold).any(axis=1)
+
 
 def build_index(items: list[tuple[int, str]], k1: float = 1.2, b: float = 0.75) -> Index:
     """Index ``items`` (id, text); longer ones enter in several pieces of up to ``PIECE`` words."""
@@ -103,9 +123,7 @@ def wand(index: Index, query: list[int], threshold: float) -> list[int]:
 
     def advance(head, entry):
         entries = lists[head[2]][0]
-        at = head[1]
-        while at < len(entries) and entries[at] < entry:
-            at += 1
+        at = bisect_left(entries, entry, head[1])
         head[:2] = (entries[at] if at < len(entries) else 1 << 62), at
     while True:
         heads.sort()
@@ -150,11 +168,12 @@ def leaks(index: Index, text: str | None, threshold: float, overlap: float, size
     starts = np.arange(0, max(1, len(words) - PIECE), PASSAGE - PIECE)
     open_ = starts[reach[np.minimum(starts + PASSAGE, len(words))] - reach[starts] >= threshold - 1e-9]
     near: set[int] = set()
-    for at in open_.tolist():
-        query = np.unique(ids[at:at + PASSAGE])
-        query = query[query >= 0]
-        if index.most[query].sum() >= threshold - 1e-9:
-            near.update(index.item_of[e] for e in wand(index, query.tolist(), threshold))
+    ids = np.append(ids, np.full(PASSAGE, -1))
+    for at in range(0, len(open_), TOGETHER):
+        passages = ids[open_[at:at + TOGETHER, None] + np.arange(PASSAGE)]
+        for passage in passages[index.reachable(passages, threshold - 1e-9)]:
+            query = np.unique(passage[passage >= 0]).tolist()
+            near.update(index.item_of[e] for e in wand(index, query, threshold - 1e-9))
     if not near:
         return []
     seen: dict[int, set] = {}
