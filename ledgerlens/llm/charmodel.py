@@ -47,16 +47,18 @@ def count_grams(docs: DataFrame, *groups: Column) -> list[np.ndarray]:
     names = ["n", *(f"n{i}" for i in range(len(groups)))]
     schema = pa.schema([("gram", pa.int32()), *((n, pa.int64()) for n in names)])
 
+    between = b"\n" * 3  # no run reaches from one text into the next one's letters
+
     def run(batches):
         total = np.zeros((len(names), GRAMS), np.int64)
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 texts, *inside = (c.to_pylist() for c in batch.slice(at, 256).columns)
                 texts = [t.encode("utf-8", "surrogatepass") for t in texts]
-                total[0] += np.bincount(grams(b"\n".join(texts)), minlength=GRAMS)
+                total[0] += np.bincount(grams(between.join(texts)), minlength=GRAMS)
                 for i, on in enumerate(inside, 1):
-                    total[i] += np.bincount(grams(b"\n".join(t for t, yes in zip(texts, on) if yes)), minlength=GRAMS)
-        seen = np.flatnonzero(total[0])
+                    total[i] += np.bincount(grams(between.join(t for t, yes in zip(texts, on) if yes)), minlength=GRAMS)
+        seen = np.flatnonzero(total.any(axis=0))
         yield pa.RecordBatch.from_arrays([pa.array(seen.astype(np.int32)), *map(pa.array, total[:, seen])],
                                          schema=schema)
 

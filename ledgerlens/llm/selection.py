@@ -44,4 +44,4 @@ def likeness_to_good_documents(spark: SparkSession, folder: str) -> DataFrame:
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
     good = (spark.read.parquet(f"{folder}/labels.parquet").groupBy("doc_id")
             .agg((F.max("quality") == 1).alias("good")))
-    return cross_entropy_difference(docs, docs.join(good, "doc_id", "left"), F.col("good"))
+    return cross_entropy_difference(docs, docs.join(good.hint("merge"), "doc_id", "left"), F.col("good"))
