@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.config import DEFAULT_RULES, AuditRules
 from ledgerlens.functions import MONEY, norm_key
-from ledgerlens.operators.registers import amount, gated
+from ledgerlens.operators.registers import amount, date, gated
 
 FINDING_COLUMNS = [
     ("audit_id", "bigint"), ("source_row_id", "bigint"), ("issue_type", "string"),
@@ -124,3 +124,24 @@ def tds_unknown_sections(tds: DataFrame, rules: AuditRules = DEFAULT_RULES) -> D
         F.concat(F.lit("TDS deducted under an unrecognized or non-standard section '"),
                  F.coalesce(F.col("section"), F.lit("")), F.lit("'.")).alias("details"),
     )
+
+
+def invoices_booked_again(runs: DataFrame, purchase: DataFrame) -> DataFrame:
+    """Invoices that one company booked in two or more audits.
+
+    Lines are summed per audit first, so the list of audits is built from one
+    row per audit and not from the lines.
+    """
+    keys = ["user_id", "company_name", "invoice_number", "vendor_gstin"]
+    lines = purchase.select(
+        "audit_id", norm_key(F.col("invoice_number")).alias("invoice_number"),
+        norm_key(F.col("vendor_gstin")).alias("vendor_gstin"), date(purchase, "invoice_date").alias("day"),
+        amount(purchase, "total_invoice_value").alias("amount")).filter("invoice_number != '' AND vendor_gstin != ''")
+    per_audit = lines.groupBy("audit_id", "invoice_number", "vendor_gstin").agg(
+        F.count(F.lit(1)).alias("n"), F.sum(F.coalesce("amount", F.lit(0))).alias("amount"),
+        F.min("day").alias("first_day"), F.max("day").alias("last_day"))
+    of_company = per_audit.join(runs.select("audit_id", "user_id", "company_name", "requested_at"), "audit_id")
+    return of_company.groupBy(*keys).agg(
+        F.array_sort(F.collect_list(F.struct("requested_at", "audit_id")))["audit_id"].alias("audit_ids"),
+        F.sum("n").alias("lines"), F.sum("amount").cast("decimal(30,4)").alias("total_amount"),
+        F.min("first_day").alias("first_date"), F.max("last_day").alias("last_date")).filter(F.size("audit_ids") > 1)

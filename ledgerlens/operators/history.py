@@ -50,26 +50,26 @@ def tag_repeats(findings: DataFrame, runs: DataFrame, audits: DataFrame, audit_f
     audit_id) of the same user and company in this batch. Copies inside one
     audit never count. Stored rows of the batch's own audits are ignored, so a
     rerun never counts its own earlier output.
+
+    Stored and new counts lie in one table in order of time, and a running sum
+    over each fingerprint gives every run what came before it. At the same
+    instant runs come first, as only earlier stored rows count.
     """
     r = runs.select("audit_id", "user_id", "company_name", "requested_at")
     f = findings.join(r, "audit_id").withColumn("fingerprint", finding_fingerprint(F.col("company_name")))
     keys = ["user_id", "company_name", "fingerprint"]
-
-    hist = (stored_with_audit(audits, audit_findings)
-            .join(r.select("audit_id"), "audit_id", "left_anti")
-            .filter(F.col("fingerprint").isNotNull() & F.col("audit_ts").isNotNull())
-            .groupBy(*keys, "audit_ts").agg(F.count(F.lit(1)).alias("n")))
-    per_audit = f.groupBy("audit_id", "requested_at", *keys).agg(F.count(F.lit(1)).alias("n_here"))
-    from_history = (per_audit.join(hist, keys)
-                    .filter(F.col("audit_ts") < F.col("requested_at"))
-                    .groupBy("audit_id", "fingerprint").agg(F.sum("n").alias("n_hist")))
-    w = (Window.partitionBy(*keys).orderBy("requested_at", "audit_id")
-         .rowsBetween(Window.unboundedPreceding, -1))
-    from_batch = per_audit.withColumn("n_prior", F.coalesce(F.sum("n_here").over(w), F.lit(0))).select(
-        "audit_id", "fingerprint", "n_prior")
-    past = from_batch.join(from_history, ["audit_id", "fingerprint"], "left").select(
-        "audit_id", "fingerprint",
-        (F.col("n_prior") + F.coalesce(F.col("n_hist"), F.lit(0))).cast("bigint").alias("past_occurrences"))
+    of_companies = audits.filter(F.col("timestamp").isNotNull()).join(
+        r.select("user_id", "company_name").distinct(), ["user_id", "company_name"], "left_semi")
+    stored = (stored_with_audit(of_companies, audit_findings.filter(F.col("fingerprint").isNotNull()))
+              .join(r.select("audit_id"), "audit_id", "left_anti")
+              .groupBy(*keys, F.col("audit_ts").alias("at")).agg(F.count(F.lit(1)).alias("n"))
+              .withColumns({"is_stored": F.lit(True), "audit_id": F.lit(None).cast("bigint")}))
+    new = (f.groupBy(*keys, F.col("requested_at").alias("at"), "audit_id").agg(F.count(F.lit(1)).alias("n"))
+           .withColumn("is_stored", F.lit(False)))
+    before = (Window.partitionBy(*keys).orderBy("at", "is_stored", "audit_id")
+              .rowsBetween(Window.unboundedPreceding, -1))
+    past = (new.unionByName(stored).withColumn("past_occurrences", F.coalesce(F.sum("n").over(before), F.lit(0)))
+            .filter("NOT is_stored").select("audit_id", "fingerprint", "past_occurrences"))
     out = f.join(past, ["audit_id", "fingerprint"], "left")
     return out.select(*[c for c in findings.columns], "fingerprint", "past_occurrences",
                       (F.col("past_occurrences") > 0).alias("is_repeat"))
@@ -129,7 +129,8 @@ def fingerprint_backfill(audit_findings: DataFrame, audits: DataFrame) -> DataFr
 
     Rows whose details do not parse, are not an object or carry a NaN vendor
     keep their stored value. Each step is its own projection so the parsed
-    object and the new fingerprint are computed once per row.
+    object and the new fingerprint are computed once per row. All stored
+    columns are carried along, ``fingerprint`` with its new value.
     """
     a = audits.select(F.col("id").alias("audit_id"), "company_name")
     df = audit_findings.join(a, "audit_id", "left").withColumn("_text", decoded_text(F.col("details")))
@@ -145,12 +146,10 @@ def fingerprint_backfill(audit_findings: DataFrame, audits: DataFrame) -> DataFr
     df = df.withColumn("_new", F.when(F.col("_usable"), fingerprint(
         F.col("company_name"), F.col("issue_type"), F.col("_vendor"), F.col("_invoice"), F.col("_amount")))
         .otherwise(F.col("fingerprint")))
+    old, new = F.col("fingerprint"), F.col("_new")
     return df.select(
-        "id", "audit_id", "issue_type", F.col("fingerprint").alias("fingerprint_old"),
-        F.col("_new").alias("fingerprint"),
-        F.when(F.col("fingerprint").isNull(), F.col("_new").isNotNull()).otherwise(
-            F.coalesce(F.col("_new") != F.col("fingerprint"), F.lit(True))).alias("changed"),
-        "is_repeat", (~F.col("_usable")).alias("failed"))
+        *[new.alias(c) if c == "fingerprint" else F.col(c) for c in audit_findings.columns],
+        old.alias("fingerprint_old"), (~old.eqNullSafe(new)).alias("changed"), (~F.col("_usable")).alias("failed"))
 
 
 def findings_export(audit_findings: DataFrame, audits: DataFrame) -> DataFrame:
@@ -256,6 +255,30 @@ def recurring_findings(audits: DataFrame, audit_findings: DataFrame) -> DataFram
         F.coalesce("in_latest", F.lit(False)).alias("in_latest"))
 
 
+def findings_since_last_audit(audits: DataFrame, audit_findings: DataFrame) -> DataFrame:
+    """What changed between each audit and the company's previous one.
+
+    Findings are counted once per audit and fingerprint. Each count stands for
+    its own audit and, as the previous state, for the audit that follows.
+    """
+    company = ["user_id", "company_name"]
+    numbered = position_in_group(audits.filter(F.col("timestamp").isNotNull()).select("id", "timestamp", *company),
+                                 company, [F.col("timestamp"), F.col("id")])
+    previous = numbered.select(*company, (F.col("position") + 1).alias("position"), F.col("id").alias("previous_audit_id"))
+    compared = numbered.join(previous, [*company, "position"]).select(
+        F.col("id").alias("audit_id"), *company, "previous_audit_id")
+    counts = audit_findings.filter(F.col("fingerprint").isNotNull()).groupBy("audit_id", "fingerprint").agg(
+        F.count(F.lit(1)).alias("n"))
+    here = counts.join(compared, "audit_id").withColumns({"findings": F.col("n"), "previous_findings": F.lit(0)})
+    there = (counts.withColumnRenamed("audit_id", "previous_audit_id").join(compared, "previous_audit_id")
+             .withColumns({"findings": F.lit(0), "previous_findings": F.col("n")}))
+    out = here.unionByName(there).groupBy("audit_id", "fingerprint", *company, "previous_audit_id").agg(
+        F.sum("findings").alias("findings"), F.sum("previous_findings").alias("previous_findings"))
+    change = (F.when(F.col("previous_findings") == 0, "new").when(F.col("findings") == 0, "gone").otherwise("open"))
+    return out.select("audit_id", "fingerprint", *company, "previous_audit_id", change.alias("change"), "findings",
+                      "previous_findings")
+
+
 def monthly_repeat_rate(audits: DataFrame, audit_findings: DataFrame) -> DataFrame:
     """Stored findings per month of their audit and the share flagged as repeats."""
     s = stored_with_audit(audits, audit_findings).filter(F.col("audit_ts").isNotNull())

@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.config import MONEY_FIELDS, REGISTER_FIELDS, REQUIRED_TYPES
-from ledgerlens.functions import (dedupe_names, money, money_ok, parse_date, plain_amount,
+from ledgerlens.config import MONEY_FIELDS, REGISTER_FIELDS, REGISTER_TABLES, REQUIRED_TYPES
+from ledgerlens.functions import (MONEY, dedupe_names, money, money_ok, parse_date, plain_amount,
                                   strip_ws, token_amount)
 
 
@@ -433,20 +433,18 @@ def mapping_report(files: DataFrame, rows: DataFrame, accepted: DataFrame, missi
         F.coalesce("confidences", empty).alias("confidences"))
 
 
+def upload_registers(files: DataFrame, rows: DataFrame, accepted: DataFrame) -> dict[str, DataFrame]:
+    """The four canonical registers of uploaded files, one row per data line.
 
-def upload_registers(files: DataFrame, rows: DataFrame, accepted: DataFrame, audits: DataFrame,
-                     registers: dict) -> dict:
-    """Wide text registers built from uploaded files, one per register type.
-
-    ``registers`` maps doc_type to its text columns. Each accepted file of a
-    kept audit contributes its data lines as rows (row_id of the line). A field
-    with no accepted mapping is null (absent); direct text is used as is and
-    money fields carry the computed amount as text. The per-file mapping is a
-    small map joined to the lines, so no line is shuffled.
+    A file belongs to its type's register when at least one field of that type
+    has an accepted mapping. Money columns hold amounts, the others the cell's
+    text unchanged; a field without an accepted mapping is null on all lines of
+    the file. The per-file mapping is a small map joined to the lines, so no
+    line is shuffled.
     """
-    f = named_files(files).join(audits.select("audit_id"), "audit_id", "left_semi").select(
-        "file_id", "audit_id", "doc_type", "headers")
-    spec = accepted.join(f, "file_id").select(
+    catalogue = F.broadcast(field_catalogue(files.sparkSession)).select("doc_type", "field")
+    f = named_files(files).select("file_id", "audit_id", "doc_type", "headers")
+    spec = accepted.join(f, "file_id").join(catalogue, ["doc_type", "field"], "left_semi").select(
         "file_id", "audit_id", "doc_type", "field",
         F.struct(F.col("kind"), _position(F.col("headers"), F.col("source_column")).alias("src"),
                  F.transform(F.coalesce("columns_to_add", F.array().cast("array<string>")),
@@ -460,21 +458,36 @@ def upload_registers(files: DataFrame, rows: DataFrame, accepted: DataFrame, aud
         return F.coalesce(F.try_element_at("cells", i), F.lit(""))
 
     def total(idx: Column) -> Column:
-        return F.aggregate(F.transform(idx, lambda i: token_amount(cell(i))), F.lit(0).cast("decimal(20,4)"),
-                           lambda acc, x: (acc + x).cast("decimal(20,4)"))
+        return F.aggregate(F.transform(idx, lambda i: token_amount(cell(i))), F.lit(0).cast(MONEY),
+                           lambda acc, x: (acc + x).cast(MONEY))
+
+    def value(field: str) -> Column:
+        how = F.element_at("spec", F.lit(field))
+        direct = F.when(how["kind"] == "direct", cell(how["src"]))
+        if field not in MONEY_FIELDS:
+            return direct
+        formula = F.greatest(total(how["add"]) - total(how["sub"]), F.lit(0)).cast(MONEY)
+        return F.when(how["kind"] == "formula", formula).otherwise(money(direct))
 
-    out = {}
-    for doc_type, cols in registers.items():
-        lines = rows.join(per_file.filter(F.col("doc_type") == doc_type), "file_id")
-        exprs = []
-        for c in cols:
-            field = next(k for k in REGISTER_FIELDS[doc_type] if k.lower() == c)
-            how = F.element_at("spec", F.lit(field))
-            direct = cell(how["src"])
-            value = (F.when(how["kind"] == "direct", money(direct).cast("string") if field in MONEY_FIELDS else direct)
-                     .when(how["kind"] == "formula",
-                           F.greatest(total(how["add"]) - total(how["sub"]), F.lit(0)).cast("decimal(20,4)")
-                           .cast("string")))
-            exprs.append(value.alias(c))
-        out[doc_type] = lines.select("row_id", "audit_id", *exprs)
-    return out
+    return {doc_type: rows.join(per_file.filter(F.col("doc_type") == doc_type), "file_id").select(
+                "audit_id", "doc_type", "file_id", "row_id", "line_no",
+                *[value(field).alias(field.lower()) for field in REGISTER_FIELDS[doc_type]])
+            for doc_type in REGISTER_TABLES}
+
+
+def as_text(register: DataFrame, doc_type: str) -> DataFrame:
+    """An uploaded register in the form of the stored ones, all values as text."""
+    return register.select("row_id", "audit_id", *[F.col(c).cast("string") for c in REGISTER_TABLES[doc_type][1]])
+
+
+def as_proposals(mappings: DataFrame, formulas: DataFrame) -> DataFrame:
+    """Column and formula proposals in one table, for ``accepted_mappings``.
+
+    A field's own column has the smaller id, so fields keep their catalogue
+    order when several want the same column.
+    """
+    direct = mappings.filter(F.col("source_column").isNotNull()).select(
+        "file_id", "field", "source_column", "confidence", F.col("field_order").cast("bigint").alias("proposal_id"))
+    computed = formulas.select("file_id", "field", "columns_to_add", "columns_to_subtract", "can_calculate",
+                               "confidence", F.lit(1000).cast("bigint").alias("proposal_id"))
+    return direct.unionByName(computed, allowMissingColumns=True)

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from ledgerlens.config import DEFAULT_RULES, AuditRules
 from ledgerlens.functions import norm_key, weekend
 from ledgerlens.operators.registers import amount, date, gated, with_presence
+from ledgerlens.session import ensure_checkpoint_dir
 
 DEC2 = "decimal(20,2)"
 
@@ -40,6 +41,11 @@ def _share_pct(part, whole):
     return ((down + step).cast("decimal(20,0)") * F.lit(Decimal("0.01"))).cast(DEC2)
 
 
+def _whole_days(days, pairs):
+    """Average days per pair, fraction cut off."""
+    return F.call_function("div", days, pairs).cast("int")
+
+
 def _zero2():
     return F.lit(0).cast(DEC2)
 
@@ -137,32 +143,53 @@ def dated_payments(tds: DataFrame) -> DataFrame:
         F.col("payment_date").isNotNull())
 
 
+def _parts(wanted, rows):
+    """Number of groups to cut ``rows`` rows into: at least one, and none empty by design."""
+    return F.least(rows, F.greatest(F.lit(1), F.ceil(wanted))).cast("int")
+
+
+def _part_of(row_id: str, parts: str):
+    return F.pmod(F.xxhash64(row_id), F.col(parts)).cast("int")
+
+
+def _every_part(parts: str):
+    return F.explode(F.sequence(F.lit(0), F.col(parts) - 1))
+
+
 def payment_invoice_pairs(purchase: DataFrame, tds: DataFrame, pairs_per_task: int = 1_000_000,
                           partitions: int | None = None) -> DataFrame:
     """Every payment paired with every dated invoice of the same raw vendor name.
 
     This is the pair table itself, for review and export; its size is the sum
     over vendors of payments x invoices, and one vendor of one audit may hold
-    most of it. The join is salted per key: a key expected to yield more than
-    ``pairs_per_task`` pairs has its invoices spread over
-    ceil(pairs / pairs_per_task) buckets and its payments copied to each, so
-    no task produces more than about ``pairs_per_task`` rows. Keys come from a
-    count per (audit, vendor); only hot keys are copied. The metrics below
-    never build this table.
+    most of it. Such a vendor's pairs form a grid that is cut on both sides:
+    its invoices fall into some groups and its payments into others, so that a
+    cell holds about ``pairs_per_task`` pairs. Every row is copied along its
+    side of the grid only, which keeps the copies near the square root of the
+    number of cells. There are as many partitions as the pairs of all vendors
+    need. The metrics below never build this table.
     """
-    spark = purchase.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ensure_checkpoint_dir(purchase.sparkSession)
     inv = dated_invoices(purchase)
     pay = dated_payments(tds).filter(F.col("vendor_name").isNotNull())
     keys = ["audit_id", "vendor_name"]
-    sizes = (inv.groupBy(*keys).agg(F.count(F.lit(1)).alias("i"))
-             .join(pay.groupBy(*keys).agg(F.count(F.lit(1)).alias("p")), keys)
-             .select(*keys, F.least(F.col("i"), F.greatest(F.lit(1), F.ceil(
-                 F.col("i") * F.col("p") / F.lit(pairs_per_task)))).cast("int").alias("buckets")))
-    inv_s = inv.join(sizes, keys).withColumn("salt", F.pmod(F.col("purchase_row_id"), F.col("buckets")).cast("int"))
-    pay_s = pay.join(sizes, keys).withColumn("salt", F.explode(F.sequence(F.lit(0), F.col("buckets") - 1)))
-    on = [*keys, "salt"]
-    pairs = pay_s.drop("buckets").repartition(n, *on).join(inv_s.drop("buckets").repartition(n, *on), on)
+    counts = (inv.groupBy(*keys).agg(F.count(F.lit(1)).alias("i"))
+              .join(pay.groupBy(*keys).agg(F.count(F.lit(1)).alias("p")), keys)
+              .withColumn("pairs", F.col("i").cast("double") * F.col("p")))
+    cells = F.greatest(F.lit(1.0), F.col("pairs") / pairs_per_task)
+    grid = counts.select(
+        *keys, "pairs", _parts(F.sqrt(cells * F.col("i") / F.col("p")), F.col("i")).alias("inv_parts"),
+        _parts(F.sqrt(cells * F.col("p") / F.col("i")), F.col("p")).alias("pay_parts")).checkpoint()
+    if partitions is None:
+        total = grid.agg(F.sum("pairs")).first()[0] or 0
+        partitions = max(int(purchase.sparkSession.conf.get("spark.sql.shuffle.partitions")),
+                         int(total // pairs_per_task) + 1)
+    inv_s = (inv.join(grid, keys).withColumn("inv_part", _part_of("purchase_row_id", "inv_parts"))
+             .withColumn("pay_part", _every_part("pay_parts")).drop("pairs", "inv_parts", "pay_parts"))
+    pay_s = (pay.join(grid, keys).withColumn("pay_part", _part_of("tds_row_id", "pay_parts"))
+             .withColumn("inv_part", _every_part("inv_parts")).drop("pairs", "inv_parts", "pay_parts"))
+    on = [*keys, "inv_part", "pay_part"]
+    pairs = pay_s.repartition(partitions, *on).join(inv_s.repartition(partitions, *on), on)
     return pairs.select(
         "audit_id", "tds_row_id", "purchase_row_id", "vendor_name", "payment_date", "invoice_date",
         F.datediff("payment_date", "invoice_date").cast("int").alias("lag_days"),
@@ -248,7 +275,7 @@ def payment_patterns(runs: DataFrame, purchase: DataFrame, tds: DataFrame,
     return out.select(
         "audit_id", z("pairs").alias("pairs"), z("valid_pairs").alias("valid_pairs"),
         z("total_lag_days").alias("total_lag_days"),
-        F.when(z("valid_pairs") > 0, (z("total_lag_days") / z("valid_pairs")).cast("int")).alias("avg_payment_days"),
+        F.when(z("valid_pairs") > 0, _whole_days(z("total_lag_days"), z("valid_pairs"))).alias("avg_payment_days"),
         z("late_payments").alias("late_payments"), z("weekend_payments").alias("weekend_payments"),
         F.when(z("pairs") > 0, z("bulk")).otherwise(0).cast("bigint").alias("bulk_payment_days"),
     )
@@ -276,7 +303,7 @@ def vendor_payment_profile(purchase: DataFrame, tds: DataFrame, rules: AuditRule
         F.when(F.coalesce("has_amount_paid", F.lit(False)) & (z("payments") > 0),
                _r2(F.coalesce("paid_raw", F.lit(0)))).alias("paid"),
         z("pairs").alias("pairs"), z("valid_pairs").alias("valid_pairs"),
-        F.when(z("valid_pairs") > 0, (z("total_lag_days") / z("valid_pairs")).cast("int")).alias("avg_payment_days"),
+        F.when(z("valid_pairs") > 0, _whole_days(z("total_lag_days"), z("valid_pairs"))).alias("avg_payment_days"),
         z("late_payments").alias("late_payments"),
     )
 
@@ -320,11 +347,10 @@ def payment_lag_quantiles(runs: DataFrame, purchase: DataFrame, tds: DataFrame)
 def platform_vendor_reach(purchase: DataFrame) -> DataFrame:
     """Across all audits, per normalised GSTIN: audits, invoices, spend, name spellings."""
     rows = purchase.select("audit_id", "vendor_name", norm_key(F.col("vendor_gstin")).alias("gstin"),
-                           amount(purchase, "total_invoice_value").alias("amount")).filter(
-        F.col("gstin").isNotNull() & (F.col("gstin") != ""))
-    return rows.groupBy("gstin").agg(
-        F.countDistinct("audit_id").alias("audits"),
-        F.count(F.lit(1)).alias("invoices"),
-        _r2(F.sum(F.coalesce("amount", F.lit(0)))).alias("spend"),
-        F.countDistinct("vendor_name").alias("name_spellings"),
-    )
+                           amount(purchase, "total_invoice_value").alias("amount")).filter("gstin != ''")
+    # Lines are summed first, so the distinct counts below see one row per audit and spelling.
+    names = rows.groupBy("gstin", "audit_id", "vendor_name").agg(
+        F.count(F.lit(1)).alias("n"), F.sum(F.coalesce("amount", F.lit(0))).alias("amount"))
+    return names.groupBy("gstin").agg(
+        F.countDistinct("audit_id").alias("audits"), F.sum("n").alias("invoices"), _r2(F.sum("amount")).alias("spend"),
+        F.countDistinct("vendor_name").alias("name_spellings"))

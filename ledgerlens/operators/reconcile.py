@@ -8,7 +8,7 @@ on the probing side is split by adaptive skew handling.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.functions import norm_key
@@ -93,6 +93,36 @@ def unclaimed_itc(purchase: DataFrame, gstr2b: DataFrame) -> DataFrame:
     return itc_mismatches(purchase, gstr2b)[1]
 
 
+def gst_reconciliation(purchase: DataFrame, gstr2b: DataFrame) -> DataFrame:
+    """Per audit and invoice key: lines and money in each register, and their difference.
+
+    The registers are laid under each other and summed in one aggregate, so an
+    invoice repeated on both sides is never paired with itself.
+    """
+    def lines(df: DataFrame, booked: bool) -> DataFrame:
+        return df.select(
+            "audit_id", F.coalesce(norm_key(F.col("invoice_number")), F.lit("")).alias("invoice_number"),
+            F.coalesce(norm_key(F.col("vendor_gstin")), F.lit("")).alias("vendor_gstin"), F.lit(booked).alias("booked"),
+            F.coalesce(amount(df, "total_invoice_value"), F.lit(0)).alias("amount"))
+
+    both = lines(purchase, True).unionByName(lines(gstr2b, False)).join(
+        _eligible_audits(purchase, gstr2b), "audit_id", "left_semi")
+
+    def total(side: Column) -> Column:
+        return F.sum(F.when(side, F.col("amount")).otherwise(0)).cast("decimal(30,4)")
+
+    booked = F.col("booked")
+    sums = both.groupBy("audit_id", "invoice_number", "vendor_gstin").agg(
+        F.count_if(booked).alias("purchase_lines"), F.count_if(~booked).alias("gstr2b_lines"),
+        total(booked).alias("purchase_amount"), total(~booked).alias("gstr2b_amount"))
+    status = (F.when(F.col("gstr2b_lines") == 0, "purchase_only").when(F.col("purchase_lines") == 0, "gstr2b_only")
+              .otherwise("matched"))
+    return sums.select(
+        "audit_id", "invoice_number", "vendor_gstin", status.alias("status"), "purchase_lines", "gstr2b_lines",
+        "purchase_amount", "gstr2b_amount",
+        (F.col("purchase_amount") - F.col("gstr2b_amount")).cast("decimal(30,4)").alias("difference"))
+
+
 def excess_itc_claimed(gstr2b: DataFrame, gstr3b: DataFrame) -> DataFrame:
     """Audits whose GSTR-3B claimed credit exceeds the GSTR-2B invoice value total."""
     avail = (gstr2b.groupBy("audit_id")

@@ -53,11 +53,13 @@ def with_typed_columns(df: DataFrame, doc_type: str) -> DataFrame:
     """Add typed twins of the money and date columns, keeping the raw text.
 
     A batch types each register once this way and persists it; every
-    operator then reads the twins instead of parsing text again.
+    operator then reads the twins instead of parsing text again. Twins that
+    are there already stay as they are.
     """
     cols = {c + TYPED_SUFFIX_AMOUNT: money(F.col(c)) for c in MONEY_COLUMNS[doc_type]}
     cols.update({c + TYPED_SUFFIX_DATE: parse_date(F.col(c)) for c in DATE_COLUMNS[doc_type]})
-    return df.withColumns(cols)
+    missing = {name: value for name, value in cols.items() if name not in df.columns}
+    return df.withColumns(missing) if missing else df
 
 
 def _text_columns(df: DataFrame) -> list[str]:

@@ -12,7 +12,6 @@ and never duplicates it.
 from __future__ import annotations
 
 import logging
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field, replace
 from functools import cached_property
 
@@ -24,11 +23,12 @@ from ledgerlens.operators import metrics as met
 from ledgerlens.operators import risk as rsk
 from ledgerlens.operators.audit import Registers, all_findings
 from ledgerlens.operators.history import tag_repeats
-from ledgerlens.operators.registers import with_presence, with_typed_columns
-from ledgerlens.operators.report import audit_report_dataset as _report, audit_scorecard as _scorecard
+from ledgerlens.operators.report import (artifact_name, audit_report_dataset as _report,
+                                         audit_scorecard as _scorecard)
 from ledgerlens.session import fresh_dir
 from ledgerlens.sources.tables import AuditTables, register_runs
-from ledgerlens.plans.store import store_audit_results as _store, with_stored
+from ledgerlens.plans.store import (publish_reports, read_reports, stage_registers, store_audit_results as _store,
+                                    with_stored, write_all, write_concurrently)
 
 log = logging.getLogger(__name__)
 
@@ -87,19 +87,22 @@ class RegisterAudit:
             met.monthly_spend_trend(self.reg.purchase), met.top_vendors(self.reg.purchase, self.rules),
             self.summaries, self.tagged)
 
-    def staged(self, stage: str) -> "RegisterAudit":
-        """The same batch with its shared tables written once under ``stage``
-        and read back: typed registers (with presence flags), runs, findings,
-        tags and the per-audit metric tables. Independent writes are submitted
-        together so small stages of different tables overlap."""
+    def with_findings(self, stage: str) -> "RegisterAudit":
+        """The same batch with its runs, typed registers and findings written
+        once under ``stage`` and read back."""
         spark = self.runs.sparkSession
-        typed = {doc: with_presence(with_typed_columns(df, doc)) for doc, df in self.reg.as_dict().items()}
-        typed["runs"] = self.runs
-        read = write_all(spark, stage, typed)
-        out = RegisterAudit(read.pop("runs"), Registers(**read), self.audits, self.audit_findings, self.rules)
+        runs = write_all(spark, stage, {"runs": self.runs})["runs"]
+        out = replace(self, runs=runs, registers=stage_registers(spark, self.registers.restrict(runs), stage))
         # The registers are already restricted to the runs.
         out.__dict__["reg"] = out.registers
         out.__dict__["findings"] = write_all(spark, stage, {"findings": out.findings})["findings"]
+        return out
+
+    def staged(self, stage: str) -> "RegisterAudit":
+        """``with_findings``, and the tags and per-audit metric tables written
+        too. Independent writes are submitted together so small stages of
+        different tables overlap."""
+        spark, out = self.runs.sparkSession, self.with_findings(stage)
         metrics = {"tagged": out.tagged, "exposure": out.exposure, "quality": out.quality,
                    "patterns": out.patterns, "risk": out.risk, "summaries": out.summaries}
         out.__dict__.update(write_all(spark, stage, metrics))
@@ -112,39 +115,23 @@ class RegisterAudit:
                        audit_findings=with_stored(spark, self.audit_findings, history_dir, "audit_findings", batch_id))
 
     def run(self, out_dir: str, batch_id: str) -> DataFrame:
-        """Stage, store history, write scorecard, summaries and report; return tagged findings.
+        """Stage, write scorecard, summaries and reports, store history; return tagged findings.
 
         Findings are tagged against the given history and what earlier batches
         have stored under the same ``out_dir``.
         """
         s = self.with_history(f"{out_dir}/history", batch_id).staged(f"{out_dir}/stage/batch_id={batch_id}")
         log.info("batch %s staged", batch_id)
-        _store(s.tagged, s.runs, f"{out_dir}/history", batch_id, f"{out_dir}/reports/batch_id={batch_id}")
-        log.info("batch %s stored", batch_id)
         write_concurrently([(s.scorecard, f"{out_dir}/scorecard/batch_id={batch_id}", "parquet"),
-                            (s.summaries, f"{out_dir}/category_summaries/batch_id={batch_id}", "parquet"),
-                            (s.report, f"{out_dir}/reports/batch_id={batch_id}", "json")])
+                            (s.summaries, f"{out_dir}/category_summaries/batch_id={batch_id}", "parquet")])
+        documents = publish_reports(s.report, f"{out_dir}/reports/batch_id={batch_id}")
         log.info("batch %s measured", batch_id)
+        _store(s.tagged, s.runs.join(documents.select("audit_id", "report_url"), "audit_id", "left"),
+               f"{out_dir}/history", batch_id)
+        log.info("batch %s stored", batch_id)
         return s.tagged
 
 
-def write_concurrently(jobs: list) -> None:
-    """Run independent writes ``(df, path, format)`` as concurrent Spark jobs."""
-    def write(job):
-        df, path, fmt = job
-        df.write.mode("overwrite").format(fmt).save(path)
-
-    with ThreadPoolExecutor(max_workers=max(1, len(jobs))) as pool:
-        list(pool.map(write, jobs))
-
-
-def write_all(spark: SparkSession, stage: str, tables: dict) -> dict:
-    """Write each table to ``stage/<name>`` concurrently and read them back."""
-    write_concurrently([(df, f"{stage}/{name}", "parquet") for name, df in tables.items()])
-    log.info("staged %s", ", ".join(tables))
-    return {name: spark.read.parquet(f"{stage}/{name}") for name in tables}
-
-
 def register_audit(spark: SparkSession, folder: str, rules: AuditRules = DEFAULT_RULES) -> RegisterAudit:
     t = AuditTables(spark, folder)
     return RegisterAudit(register_runs(t.audit_runs), Registers(t.purchase, t.gstr2b, t.tds, t.gstr3b),
@@ -154,14 +141,10 @@ def register_audit(spark: SparkSession, folder: str, rules: AuditRules = DEFAULT
 def tag_repeat_findings(spark: SparkSession, folder: str) -> DataFrame:
     """Every finding of the register runs, fingerprinted and counted against history.
 
-    The findings are written once to a fresh stage folder: tagging reads them
-    twice (counts and rows), and a written table is cheaper than computing
-    every rule again.
+    Registers and findings are written once: tagging reads the findings twice,
+    as counts and as rows.
     """
-    a = register_audit(spark, folder)
-    path = f"{fresh_dir(spark, 'findings')}/findings"
-    a.findings.write.mode("overwrite").parquet(path)
-    return tag_repeats(spark.read.parquet(path), a.runs, a.audits, a.audit_findings)
+    return register_audit(spark, folder).with_findings(fresh_dir(spark, "findings")).tagged
 
 
 def audit_scorecard(spark: SparkSession, folder: str) -> DataFrame:
@@ -190,6 +173,26 @@ def store_audit_results(spark: SparkSession, folder: str, out_dir: str | None =
                         batch_id: str = "registers") -> DataFrame:
     """Tag the register batch and append it to history; return the appended findings."""
     out = out_dir or fresh_dir(spark, "ledger")
-    a = register_audit(spark, folder).with_history(f"{out}/history", batch_id)
+    a = register_audit(spark, folder).with_history(f"{out}/history", batch_id).with_findings(
+        f"{out}/stage/batch_id={batch_id}")
     stored = _store(a.tagged, a.runs, f"{out}/history", batch_id)
     return stored.select("audit_id", "issue_type", "details", "fingerprint", "is_repeat")
+
+
+def publish_audit_reports(spark: SparkSession, folder: str, out_dir: str | None = None,
+                          batch_id: str = "registers") -> DataFrame:
+    """Write one report document per register run and record where it lies.
+
+    The figures returned are read from the documents, the locations from the
+    stored audits. An audit whose document is missing stays stored, without one.
+    """
+    out = out_dir or fresh_dir(spark, "ledger")
+    audit = register_audit(spark, folder)
+    audit.run(out, batch_id)
+    stored = spark.read.parquet(f"{out}/history/audits/batch_id={batch_id}").select(
+        F.col("id").alias("audit_id"), "user_id", "company_name", "report_url")
+    documents = read_reports(spark, f"{out}/reports/batch_id={batch_id}", audit.report.schema)
+    return stored.join(documents.drop("report_url", "user_id", "company_name"), "audit_id", "left").select(
+        "audit_id", "user_id", "company_name",
+        artifact_name(F.col("user_id"), F.col("audit_id"), F.col("company_name")).alias("artifact"), "report_url",
+        "finding_count", F.col("risk.total_exposure").alias("total_exposure"))

@@ -654,3 +654,70 @@ SELECT c.name_key, n.cluster_id, coalesce(s.n_names, 1)::BIGINT AS n_names, coal
        c.n_rows::BIGINT AS n_rows
 FROM counts c LEFT JOIN named n USING (name_key) LEFT JOIN sizes s ON s.cluster_id = n.cluster_id
 """
+
+_RECON_SIDE = """
+  SELECT t.audit_id, coalesce({number}, '') AS invoice_number, coalesce({gstin}, '') AS vendor_gstin, count(*) AS n,
+         sum(coalesce({value}, 0))::DECIMAL(30,4) AS amount
+  FROM {table} t JOIN ok USING (audit_id) GROUP BY ALL"""
+_RECON = {"number": _key("invoice_number"), "gstin": _key("vendor_gstin"), "value": _money("total_invoice_value")}
+
+GST_RECONCILIATION = f"""
+WITH ok AS (
+  SELECT p.audit_id FROM {_pres('purchase_register', ['invoice_number', 'vendor_gstin', 'total_invoice_value', 'vendor_name'])} p
+  JOIN {_pres('gstr2b_register', ['invoice_number', 'vendor_gstin', 'total_invoice_value'])} g USING (audit_id)
+  WHERE p.has_invoice_number AND p.has_vendor_gstin AND p.has_total_invoice_value AND p.has_vendor_name
+    AND g.has_invoice_number AND g.has_vendor_gstin AND g.has_total_invoice_value),
+p AS ({_RECON_SIDE.format(table='purchase_register', **_RECON)}),
+g AS ({_RECON_SIDE.format(table='gstr2b_register', **_RECON)})
+SELECT audit_id, invoice_number, vendor_gstin,
+       CASE WHEN g.n IS NULL THEN 'purchase_only' WHEN p.n IS NULL THEN 'gstr2b_only' ELSE 'matched' END AS status,
+       coalesce(p.n, 0) AS purchase_lines, coalesce(g.n, 0) AS gstr2b_lines, coalesce(p.amount, 0) AS purchase_amount,
+       coalesce(g.amount, 0) AS gstr2b_amount, coalesce(p.amount, 0) - coalesce(g.amount, 0) AS difference
+FROM p FULL JOIN g USING (audit_id, invoice_number, vendor_gstin)
+"""
+
+INVOICES_BOOKED_AGAIN = f"""
+WITH l AS (
+  SELECT r.user_id, r.company_name, {_key('invoice_number')} AS invoice_number, {_key('vendor_gstin')} AS vendor_gstin,
+         audit_id, r.requested_at, {_money('total_invoice_value')} AS amount, {_date('invoice_date')} AS day
+  FROM purchase_register JOIN audit_runs r USING (audit_id) WHERE r.source = 'registers')
+SELECT user_id, company_name, invoice_number, vendor_gstin,
+       list_transform(list_sort(list(DISTINCT {{'at': requested_at, 'id': audit_id}})), lambda a: a.id) AS audit_ids,
+       count(*) AS lines, sum(coalesce(amount, 0))::DECIMAL(30,4) AS total_amount, min(day) AS first_date, max(day) AS last_date
+FROM l WHERE invoice_number <> '' AND vendor_gstin <> ''
+GROUP BY ALL HAVING count(DISTINCT audit_id) > 1
+"""
+
+FINDINGS_SINCE_LAST_AUDIT = """
+WITH a AS (SELECT id, user_id, company_name,
+                  lag(id) OVER (PARTITION BY user_id, company_name ORDER BY timestamp, id) AS previous_id
+           FROM audits WHERE timestamp IS NOT NULL),
+f AS (SELECT audit_id, fingerprint, count(*) AS n FROM audit_findings WHERE fingerprint IS NOT NULL GROUP BY ALL),
+k AS (SELECT a.*, f.fingerprint FROM a JOIN f ON f.audit_id IN (a.id, a.previous_id) WHERE previous_id IS NOT NULL
+      GROUP BY ALL)
+SELECT k.id AS audit_id, k.fingerprint, user_id, company_name, previous_id AS previous_audit_id,
+       CASE WHEN p.n IS NULL THEN 'new' WHEN h.n IS NULL THEN 'gone' ELSE 'open' END AS change,
+       coalesce(h.n, 0) AS findings, coalesce(p.n, 0) AS previous_findings
+FROM k LEFT JOIN f h ON h.audit_id = k.id AND h.fingerprint = k.fingerprint
+LEFT JOIN f p ON p.audit_id = k.previous_id AND p.fingerprint = k.fingerprint
+"""
+
+_TEXT_FIELDS = ["Invoice_Date", "Invoice_Number", "Vendor_Name", "Vendor_GSTIN", "Has_PO", "Payment_Date", "TDS_Section",
+                "Return_Period"]
+
+
+def _field(name: str) -> str:
+    value = "text" if name in _TEXT_FIELDS else "amount"
+    return f"max({value}) FILTER (field = '{name}') AS {name.lower()}"
+
+
+_REGISTER_COLUMNS = ["Invoice_Date", "Invoice_Number", "Vendor_Name", "Vendor_GSTIN", "Taxable_Value",
+                     "Total_Invoice_Value", "Has_PO", "Payment_Date", "Amount_Paid", "TDS_Section", "TDS_Deducted",
+                     "Return_Period", "ITC_Available", "ITC_Claimed", "Tax_Paid_Cash"]
+
+UPLOAD_REGISTERS = f"""
+SELECT audit_id, doc_type, file_id, row_id, line_no, {', '.join(_field(c) for c in _REGISTER_COLUMNS)}
+FROM ({UPLOADS_TO_REGISTERS}) JOIN {MISSING_FIELDS_CATALOGUE} USING (doc_type, field)
+WHERE doc_type IN ('purchase', 'tds', 'gstr2b', 'gstr3b')
+GROUP BY ALL
+"""

@@ -17,6 +17,8 @@ from ledgerlens.operators import risk
 from ledgerlens.operators.audit import Registers, all_findings as _all_findings, purchase_findings, tds_findings
 from ledgerlens.operators.findings import union_findings
 from ledgerlens.operators.reconcile import itc_mismatches
+from ledgerlens.plans.store import stage_registers
+from ledgerlens.session import fresh_dir
 from ledgerlens.sources.tables import AuditTables, register_runs
 
 
@@ -87,8 +89,21 @@ def excess_itc_claimed(spark: SparkSession, folder: str) -> DataFrame:
     return rec.excess_itc_claimed(t.gstr2b, t.gstr3b)
 
 
+def gst_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Every invoice key of purchases and GSTR-2B: matched, or in one register only."""
+    t = AuditTables(spark, folder)
+    return rec.gst_reconciliation(t.purchase, t.gstr2b)
+
+
+def invoices_booked_again(spark: SparkSession, folder: str) -> DataFrame:
+    """Invoices that a company booked in more than one of its register audits."""
+    t = AuditTables(spark, folder)
+    return fnd.invoices_booked_again(register_runs(t.audit_runs), t.purchase)
+
+
 def all_findings(spark: SparkSession, folder: str) -> DataFrame:
-    return _all_findings(load_registers(AuditTables(spark, folder)))
+    """Every finding of every register audit, from registers read and typed once."""
+    return _all_findings(stage_registers(spark, load_registers(AuditTables(spark, folder)), fresh_dir(spark, "registers")))
 
 
 def _runs_and_registers(spark: SparkSession, folder: str):
@@ -146,7 +161,7 @@ def platform_vendor_reach(spark: SparkSession, folder: str) -> DataFrame:
 
 def _findings_of_runs(spark: SparkSession, folder: str):
     t, runs, reg = _runs_and_registers(spark, folder)
-    return runs, _all_findings(reg.restrict(runs), DEFAULT_RULES)
+    return runs, _all_findings(stage_registers(spark, reg.restrict(runs), fresh_dir(spark, "registers")), DEFAULT_RULES)
 
 
 def vendor_risk_totals(spark: SparkSession, folder: str) -> DataFrame:
@@ -175,8 +190,6 @@ def category_summaries(spark: SparkSession, folder: str) -> DataFrame:
     return risk.category_summaries(runs, f)
 
 
-
-
 def vendor_identity_clusters(spark: SparkSession, folder: str) -> DataFrame:
     from ledgerlens.operators.identity import vendor_identity_clusters as clusters
     t = AuditTables(spark, folder)

@@ -1,4 +1,4 @@
-"""Appending a batch's audits and findings to history, idempotently.
+"""Storing what a batch makes: history, reports and staged tables, idempotently.
 
 History has one folder per batch, ``batch_id=<id>``. A batch replaces its own
 folders, findings first and audit rows last, so a retry leaves nothing of a
@@ -9,34 +9,39 @@ finding's identity (audit, type, source row), the same on every rerun.
 
 from __future__ import annotations
 
+import logging
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from ledgerlens.operators.audit import Registers
 from ledgerlens.operators.history import details_json
 from ledgerlens.session import folder_exists
 
+log = logging.getLogger(__name__)
+
 
 def finding_id():
     """Deterministic id of a finding from its identity within the batch."""
     return F.abs(F.xxhash64("audit_id", "issue_type", F.coalesce(F.col("source_row_id"), F.lit(-1))))
 
 
-def store_audit_results(tagged: DataFrame, runs: DataFrame, history_dir: str, batch_id: str,
-                        report_dir: str | None = None) -> DataFrame:
+def store_audit_results(tagged: DataFrame, runs: DataFrame, history_dir: str, batch_id: str) -> DataFrame:
     """Write the batch's findings then its audit rows under ``history_dir``.
 
-    ``report_dir`` is where the batch's reports are written, stored as the
-    audits' ``report_url``. Returns the stored finding rows of the batch, read
-    back from storage.
+    Runs may carry the location of their report as ``report_url``. Returns the
+    stored finding rows of the batch, read back from storage.
     """
-    r = runs.select("audit_id", "user_id", "company_name", "requested_at")
-    findings = tagged.join(r.select("audit_id", "requested_at"), "audit_id").select(
+    findings = tagged.join(runs.select("audit_id", "requested_at"), "audit_id").select(
         finding_id().alias("id"), "audit_id", "issue_type", details_json(tagged).alias("details"),
         "fingerprint", "is_repeat", F.col("requested_at").alias("timestamp"))
     folder = f"{history_dir}/audit_findings/batch_id={batch_id}"
     findings.write.mode("overwrite").parquet(folder)
-    audits = r.select(F.col("audit_id").alias("id"), "user_id", "company_name",
-                      F.col("requested_at").alias("timestamp"), F.lit(report_dir).cast("string").alias("report_url"))
+    location = F.col("report_url") if "report_url" in runs.columns else F.lit(None).cast("string")
+    audits = runs.select(F.col("audit_id").alias("id"), "user_id", "company_name",
+                         F.col("requested_at").alias("timestamp"), location.alias("report_url"))
     audits.write.mode("overwrite").parquet(f"{history_dir}/audits/batch_id={batch_id}")
     return tagged.sparkSession.read.schema(findings.schema).parquet(folder)
 
@@ -49,3 +54,40 @@ def with_stored(spark: SparkSession, table: DataFrame, history_dir: str, name: s
     types = dict(table.dtypes) | {"batch_id": "string"}
     stored = spark.read.schema(", ".join(f"`{c}` {t}" for c, t in types.items())).parquet(path)
     return table.unionByName(stored.filter(F.col("batch_id") != batch_id).drop("batch_id"))
+
+
+def write_concurrently(jobs: list) -> None:
+    """Run independent writes ``(df, path, format)`` as concurrent Spark jobs."""
+    def write(job):
+        df, path, fmt = job
+        df.write.mode("overwrite").format(fmt).save(path)
+
+    with ThreadPoolExecutor(max_workers=max(1, len(jobs))) as pool:
+        list(pool.map(write, jobs))
+
+
+def write_all(spark: SparkSession, stage: str, tables: dict) -> dict:
+    """Write each table to ``stage/<name>`` concurrently and read them back."""
+    write_concurrently([(df, f"{stage}/{name}", "parquet") for name, df in tables.items()])
+    log.info("staged %s", ", ".join(tables))
+    return {name: spark.read.parquet(f"{stage}/{name}") for name in tables}
+
+
+def publish_reports(report: DataFrame, folder: str) -> DataFrame:
+    """Write each audit's report as a JSON document of its own, in a folder named after the audit.
+
+    Replaces what ``folder`` held. Returns the documents as written, with their location.
+    """
+    report.withColumn("of_audit", F.col("audit_id")).write.mode("overwrite").partitionBy("of_audit").json(folder)
+    return read_reports(report.sparkSession, folder, report.schema)
+
+
+def read_reports(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
+    """The report documents under ``folder`` with their location as ``report_url``."""
+    return spark.read.schema(schema).option("recursiveFileLookup", True).json(folder).select(
+        "*", F.col("_metadata.file_path").alias("report_url"))
+
+
+def stage_registers(spark: SparkSession, registers: Registers, stage: str) -> Registers:
+    """The registers typed and flagged, written once under ``stage``, so that rules never parse text again."""
+    return Registers(**write_all(spark, stage, registers.prepared().as_dict()))

@@ -3,34 +3,35 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from ledgerlens.config import REGISTER_TABLES
 from ledgerlens.operators import mapping as mp
 from ledgerlens.operators.audit import Registers
 from ledgerlens.plans.batch import RegisterAudit
+from ledgerlens.plans.store import write_all
 from ledgerlens.session import fresh_dir
-from ledgerlens.sources.tables import AuditTables
+from ledgerlens.sources.tables import AuditTables, upload_runs
 
 
-def upload_audit(t: AuditTables, profile: str = "strict") -> tuple[RegisterAudit, dict]:
+def upload_audit(t: AuditTables, proposals: DataFrame, profile: str = "strict") -> tuple[RegisterAudit, dict]:
     """The audit of every valid upload run, and the reports made on the way."""
     files, rows = t.upload_files, t.upload_rows
     manifest = mp.manifest_validation(t.audit_runs, files)
-    valid = manifest.filter("valid").select("audit_id")
-    runs = t.audit_runs.filter(F.col("source") == "uploads").join(valid, "audit_id", "left_semi")
-    acc = mp.accepted_mappings(t.mapping_proposals, files, profile)
-    regs = mp.upload_registers(files, rows, acc, runs,
-                               {d: cols for d, (_, cols) in REGISTER_TABLES.items()})
-    audit = RegisterAudit(runs, Registers(**regs), t.audits, t.audit_findings)
-    reports = {
-        "manifest": manifest,
-        "ingest_status": mp.ingest_status(files, rows, acc),
-        "mapping_report": mp.mapping_report(files, rows, acc, mp.missing_fields(files, acc)),
-    }
+    runs = upload_runs(t.audit_runs).join(manifest.filter("valid"), "audit_id", "left_semi")
+    acc = mp.accepted_mappings(proposals, files, profile)
+    registers = {doc_type: mp.as_text(df, doc_type) for doc_type, df in mp.upload_registers(files, rows, acc).items()}
+    audit = RegisterAudit(runs, Registers(**registers), t.audits, t.audit_findings)
+    status = mp.ingest_status(files, rows, acc)
+    reports = {"manifest": manifest, "ingest_status": status, "ingest_audit_status": mp.ingest_audit_status(status),
+               "mapping_report": mp.mapping_report(files, rows, acc, mp.missing_fields(files, acc))}
     return audit, reports
 
 
+def _run(spark: SparkSession, t: AuditTables, proposals: DataFrame, out: str, batch_id: str, profile: str) -> DataFrame:
+    audit, reports = upload_audit(t, proposals, profile)
+    write_all(spark, f"{out}/uploads/batch_id={batch_id}", reports)
+    return audit.run(out, batch_id)
+
+
 def audit_uploads_batch(spark: SparkSession, folder: str, out_dir: str | None = None,
                         batch_id: str = "uploads") -> DataFrame:
     """Audit every valid upload run and store the results like the register batch.
@@ -38,10 +39,20 @@ def audit_uploads_batch(spark: SparkSession, folder: str, out_dir: str | None =
     Writes the manifest check, per-file ingest status (and per-audit status)
     and the mapping report beside the batch, then returns its tagged findings.
     """
-    out = out_dir or fresh_dir(spark, "ledger")
-    audit, reports = upload_audit(AuditTables(spark, folder))
-    reports["ingest_audit_status"] = mp.ingest_audit_status(reports["ingest_status"])
-    for name, df in reports.items():
-        df.write.mode("overwrite").parquet(f"{out}/uploads/{name}/batch_id={batch_id}")
-    return audit.run(out, batch_id)
+    t = AuditTables(spark, folder)
+    return _run(spark, t, t.mapping_proposals, out_dir or fresh_dir(spark, "ledger"), batch_id, "strict")
 
+
+def audit_uploads_unaided(spark: SparkSession, folder: str, out_dir: str | None = None,
+                          batch_id: str = "uploads") -> DataFrame:
+    """Audit upload runs whose files come without mapping proposals.
+
+    Columns are recognised by their headers and by what their values look like,
+    missing totals are computed from base, tax and discount columns, and the
+    proposals made so are stored beside the batch.
+    """
+    t, out = AuditTables(spark, folder), out_dir or fresh_dir(spark, "ledger")
+    mappings = mp.propose_column_mappings(t.upload_files, mp.column_profiles(mp.upload_cells(t.upload_files, t.upload_rows)))
+    proposals = mp.as_proposals(mappings, mp.propose_amount_formulas(t.upload_files, mappings))
+    stored = write_all(spark, f"{out}/uploads/batch_id={batch_id}", {"proposals": proposals})["proposals"]
+    return _run(spark, t, stored, out, batch_id, "lenient")

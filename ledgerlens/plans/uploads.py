@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerlens.config import REGISTER_FIELDS, REGISTER_TABLES
 from ledgerlens.operators import mapping as mp
+from ledgerlens.plans.store import write_all
+from ledgerlens.session import fresh_dir
 from ledgerlens.sources.tables import AuditTables
 
 
@@ -60,9 +65,23 @@ def missing_fields(spark: SparkSession, folder: str) -> DataFrame:
     return mp.missing_fields(t.upload_files, accepted(t))
 
 
-def uploads_to_registers(spark: SparkSession, folder: str) -> DataFrame:
+def uploads_to_registers(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Every accepted field of every uploaded line, stored as one long table."""
+    t = _t(spark, folder)
+    out = out_dir or fresh_dir(spark, "register-values")
+    return write_all(spark, out, {"register_values": mp.uploads_to_registers(
+        t.upload_files, t.upload_rows, accepted(t))})["register_values"]
+
+
+def upload_registers(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """The canonical registers of all uploaded files, each stored as a table; returns them together."""
     t = _t(spark, folder)
-    return mp.uploads_to_registers(t.upload_files, t.upload_rows, accepted(t))
+    registers = mp.upload_registers(t.upload_files, t.upload_rows, accepted(t))
+    stored = write_all(spark, out_dir or fresh_dir(spark, "upload-registers"),
+                       {f"{REGISTER_TABLES[doc_type][0]}.parquet": df for doc_type, df in registers.items()})
+    together = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), stored.values())
+    fields = dict.fromkeys(f.lower() for doc_type, fields in REGISTER_FIELDS.items() if doc_type in registers for f in fields)
+    return together.select("audit_id", "doc_type", "file_id", "row_id", "line_no", *fields)
 
 
 def amount_parse_variants(spark: SparkSession, folder: str) -> DataFrame:

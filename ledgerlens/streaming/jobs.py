@@ -21,8 +21,7 @@ from ledgerlens.operators import mapping as mp
 from ledgerlens.operators.audit import Registers, all_findings
 from ledgerlens.operators.history import tag_repeats
 from ledgerlens.operators.registers import with_presence, with_typed_columns
-from ledgerlens.plans.batch import write_all
-from ledgerlens.plans.store import store_audit_results
+from ledgerlens.plans.store import store_audit_results, write_all
 from ledgerlens.sources.tables import AuditTables
 from ledgerlens.streaming.common import (latest_per_key, read_batches, run_available, state_dir, stream_table,
                                          write_batch)

@@ -57,8 +57,7 @@ def test_formula_totals_and_money(spark):
     assert float(out[(2, "Total_Invoice_Value")].amount) == 0
     assert float(out[(3, "Total_Invoice_Value")].amount) == 500
     assert out[(3, "Taxable_Value")].text == "(500)" and float(out[(3, "Taxable_Value")].amount) == -500
-    regs = mp.upload_registers(files, rows, acc, files.select("audit_id"),
-                               {"purchase": ["invoice_date", "taxable_value", "total_invoice_value"]})
+    regs = mp.upload_registers(files, rows, acc)
     p = {r.row_id: r for r in regs["purchase"].collect()}
     assert p[1].invoice_date is None and float(p[1].total_invoice_value) == 1150
 
