@@ -1,21 +1,18 @@
 """Reading uploaded register files (comma-separated text and workbooks).
 
-Files are listed with the ``binaryFile`` source and decoded on executors with
-``mapInPandas``, one file per input row, so a batch of thousands of uploads
-decodes in parallel and only cells travel on. Every cell stays text exactly as
-written; nothing is inferred, trimmed or treated as missing. Workbooks are read
-from their XML parts with the standard library: the first sheet, shared and
-inline strings, sparse cells, and date-styled numbers as ISO dates.
-
-The result has the shape of the stored upload tables: one row per file
-(``path``, ``n_bytes``, ``headers``, ``error``) and one row per data line
-(``path``, ``line_no``, ``cells``). Zero-byte files are not listed by the
-binary file source; the upload manifest (``n_bytes``) reports them.
+Text files go through Spark's own reader, records with line breaks included.
+Workbooks are decoded on executors, one file per input row, from their XML
+parts with the standard library: the first sheet, shared and inline strings,
+sparse cells, and date-styled numbers as ISO dates. Every cell stays text
+exactly as written; nothing is inferred, trimmed or treated as missing.
+
+Each file is decoded once, into a table of records from which the files and
+their lines are read. Zero-byte files are not listed; the upload manifest
+(``n_bytes``) reports them.
 """
 
 from __future__ import annotations
 
-import csv
 import datetime as dt
 import io
 import re
@@ -26,7 +23,9 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-DECODED_SCHEMA = "path string, n_bytes long, line_no long, cells array<string>, error string"
+from ledgerlens.session import fresh_dir
+
+RECORDS = "path string, n_bytes long, position long, cells array<string>, error string"
 
 _NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
        "r": "http://schemas.openxmlformats.org/officeDocument/2006/relationships",
@@ -35,11 +34,6 @@ _NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
 _DATE_FORMAT_IDS = set(range(14, 23)) | {45, 46, 47}
 
 
-def _csv_lines(data: bytes) -> list[list[str]]:
-    text = data.decode("utf-8-sig", errors="replace")
-    return [row for row in csv.reader(io.StringIO(text, newline=""))]
-
-
 def _col_index(ref: str) -> int:
     letters = re.match(r"[A-Z]+", ref).group(0)
     n = 0
@@ -119,38 +113,72 @@ def _workbook_lines(data: bytes) -> list[list[str]]:
     return lines
 
 
-def decode_file(path: str, data: bytes) -> list[list[str]]:
-    """All lines of one file, header first; '.csv' in any case is text, else a workbook."""
-    if not data:
-        return []
-    if path.lower().endswith(".csv"):
-        return _csv_lines(data)
-    return _workbook_lines(data)
-
-
-def _decode_batches(batches):
+def _decode_workbooks(batches):
     for pdf in batches:
-        out = []
         for path, content in zip(pdf["path"], pdf["content"]):
-            data = bytes(content) if content is not None else b""
             try:
-                lines = decode_file(path, data)
-                out.append((path, len(data), 0, lines[0] if lines else [], None))
-                out.extend((path, len(data), k, line, None) for k, line in enumerate(lines[1:], 1))
+                lines, error = _workbook_lines(bytes(content)) or [[]], None
             except Exception as e:  # one bad file never stops the others
-                out.append((path, len(data), 0, [], f"{type(e).__name__}: {e}"))
-        yield pd.DataFrame(out, columns=["path", "n_bytes", "line_no", "cells", "error"])
+                lines, error = [[]], f"{type(e).__name__}: {e}"
+            yield pd.DataFrame({"path": path, "n_bytes": len(content), "position": range(len(lines)), "cells": lines,
+                                "error": error})
 
 
-def read_register_files(spark: SparkSession, paths) -> tuple[DataFrame, DataFrame]:
-    """(files, lines) of uploaded CSV and workbook files.
+def _workbook_records(spark: SparkSession, folder: str) -> DataFrame:
+    raw = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder).filter(~_is_text())
+    return raw.select(F.col("_metadata.file_path").alias("path"), "content").mapInPandas(_decode_workbooks, RECORDS)
 
-    ``files``: path, n_bytes, headers, error (null when the file decoded).
-    ``lines``: path, line_no (1-based data line), cells.
+
+def _is_text():
+    return F.lower("_metadata.file_name").endswith(".csv")
+
+
+def _text_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Records of the text files, each with as many cells as its file has headers.
+
+    The reader needs a fixed number of columns. A first pass counts the columns
+    of every header, the second reads as many as the widest one has. Records of
+    a file are numbered in order, as a file with line breaks in cells is never
+    split.
+    """
+    def read(columns: list[str]) -> DataFrame:
+        schema = ", ".join(f"{c} string" for c in columns)
+        return (spark.read.schema(schema).options(multiLine=True, escape='"', recursiveFileLookup=True,
+                                                  columnNameOfCorruptRecord="record")
+                .csv(folder).filter(_is_text())
+                .select(*columns, F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_size").alias("n_bytes"),
+                        F.monotonically_increasing_id().alias("position")))
+
+    # A record with more cells than columns is also given as written, one with a single cell is not.
+    unquoted = F.regexp_replace("record", r'(^|,)"(?:[^"]|"")*+"', "$1")
+    single = F.col("record").isNull() & (F.col("cell").isNull() | (F.col("cell") != ""))
+    n = F.when(single, 1).otherwise(F.size(F.split(F.coalesce(unquoted, F.lit("")), ",", -1)))
+    widths = read(["cell", "record"]).select("path", "position", n.alias("n")).groupBy("path").agg(
+        F.min_by("n", "position").alias("n_headers"))
+    widest = widths.agg(F.max("n_headers")).first()[0] or 1
+    columns = [f"c{i}" for i in range(widest)]
+    cells = F.array(*[F.coalesce(c, F.lit("")) for c in columns])
+    return read(columns).join(widths, "path").select(
+        "path", "n_bytes", "position", F.slice(cells, 1, F.col("n_headers")).alias("cells"),
+        F.lit(None).cast("string").alias("error"))
+
+
+def read_register_files(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """(files, lines) of the text files and workbooks under ``folder``.
+
+    A name ending in '.csv', in any case, is text, all others are workbooks.
+
+    ``files``: path, n_bytes, headers, n_lines, error (null when the file decoded).
+    ``lines``: path, line_no (1-based data line), cells (one text per header,
+    '' where the line has none).
     """
-    raw = spark.read.format("binaryFile").load(paths).select("path", "content")
-    decoded = raw.mapInPandas(_decode_batches, DECODED_SCHEMA)
-    files = decoded.filter(F.col("line_no") == 0).select(
-        "path", "n_bytes", F.col("cells").alias("headers"), "error")
-    lines = decoded.filter(F.col("line_no") > 0).select("path", "line_no", "cells")
-    return files, lines
+    stage = fresh_dir(spark, "upload-records")
+    _text_records(spark, folder).unionByName(_workbook_records(spark, folder)).write.parquet(stage)
+    records = spark.read.parquet(stage)
+    files = records.groupBy("path").agg(
+        F.max("n_bytes").alias("n_bytes"), F.min_by("cells", "position").alias("headers"),
+        (F.count(F.lit(1)) - 1).alias("n_lines"), F.max("error").alias("error"), F.min("position").alias("start"))
+    lines = records.join(files.select("path", "headers", "start"), "path").filter("position > start").select(
+        "path", (F.col("position") - F.col("start")).alias("line_no"),
+        F.transform("headers", lambda h, i: F.coalesce(F.try_element_at("cells", i + 1), F.lit(""))).alias("cells"))
+    return files.drop("start"), lines

@@ -49,7 +49,7 @@ def test_csv_and_workbook_give_the_same_cells(spark, tmp_path):
     for r in lines.collect():
         got.setdefault(r.path.rsplit("/", 1)[1], []).append((r.line_no, r.cells))
     csv_lines = sorted(got["purchase.CSV"])
-    assert csv_lines == [(1, ["01.05.2024", "INV-1", "Acme, Pvt", "001"]), (2, ["02.05.2024", "INV-2", "Bolt"]),
+    assert csv_lines == [(1, ["01.05.2024", "INV-1", "Acme, Pvt", "001"]), (2, ["02.05.2024", "INV-2", "Bolt", ""]),
                          (3, ["", "", "Total", "1180"])]
     assert sorted(got["purchase.xlsx"]) == csv_lines
 
@@ -65,3 +65,16 @@ def test_decoded_files_feed_the_cell_table(spark, tmp_path):
     cells = upload_cells(up_files, up_rows)
     short = {r.column_name: r.value for r in cells.filter("line_no = 2").collect()}
     assert short == {"Date": "02.05.2024", "Bill No": "INV-2", "Party": "Bolt", "Amount": ""}
+
+
+def test_text_keeps_every_character(spark, tmp_path):
+    # Made-up cells: quotes, line breaks, outer spaces, a long and a blank line, and files of different widths.
+    (tmp_path / "a.csv").write_bytes(b'No,"Name, full",\n 001 ,"x ""q"" \\ y",NA\n,,\n"a\r\nb",1.50,,extra\n')
+    (tmp_path / "sub").mkdir()
+    (tmp_path / "sub" / "b.csv").write_bytes(b'Only\r\n""\r\nz\r\n')
+    files, lines = read_register_files(spark, str(tmp_path))
+    heads = {r.path[-5:]: (r.headers, r.n_lines) for r in files.collect()}
+    assert heads == {"a.csv": (["No", "Name, full", ""], 3), "b.csv": (["Only"], 2)}
+    got = sorted((r.path[-5:], r.line_no, r.cells) for r in lines.collect())
+    assert got == [("a.csv", 1, [" 001 ", 'x "q" \\ y', "NA"]), ("a.csv", 2, ["", "", ""]),
+                   ("a.csv", 3, ["a\r\nb", "1.50", ""]), ("b.csv", 1, [""]), ("b.csv", 2, ["z"])]

@@ -11,8 +11,10 @@ from ledgerlens.functions import json_number_text
 from ledgerlens.functions.details import get_text, parse_object
 from ledgerlens.operators.mapping import propose_amount_formulas, propose_column_mappings
 from ledgerlens.operators.metrics import top_vendors
-from ledgerlens.plans import batch, history
+from ledgerlens.operators.history import tag_repeats
+from ledgerlens.plans import batch, cycle, history
 from ledgerlens.plans.store import store_audit_results
+from ledgerlens.sources.tables import AuditTables
 from ledgerlens.streaming import jobs
 from pyspark.sql import functions as F
 
@@ -96,3 +98,26 @@ def test_headers_are_read_by_their_words(spark):
     assert base == {0: "Amount", 1: "Taxable Amount"}
     sums = {r.file_id: (r.columns_to_add, r.columns_to_subtract) for r in propose_amount_formulas(files, found).collect()}
     assert sums == {0: (["Amount", "CGST Amount", "SGST Amount"], []), 1: (["Taxable Amount", "IGST @ 18%"], ["Round Off"])}
+
+
+def test_months_count_like_one_batch_and_run_again(spark, small, tmp_path):
+    out = str(tmp_path)
+    first = oracle.rows_of([tuple(r) for r in cycle.monthly_audit_cycle(spark, small, out).collect()])
+    runs, findings = (spark.read.parquet(f"{out}/stage/{name}") for name in ("runs", "findings"))
+    t = AuditTables(spark, small)
+    at_once = tag_repeats(findings, runs, t.audits, t.audit_findings).join(
+        runs.select("audit_id", "batch_month", "source"), "audit_id")
+    assert runs.select("batch_month").distinct().count() > 1 and {r[1] for r in first} == {"registers", "uploads"}
+    columns = ["batch_month", "source", *[c for c in at_once.columns if c not in ("batch_month", "source")]]
+    assert oracle.rows_of([tuple(r) for r in at_once.select(columns).collect()]) == first
+    assert spark.read.parquet(f"{out}/history/audits").count() == runs.count()
+    again = cycle.monthly_audit_cycle(spark, small, out)
+    assert oracle.rows_of([tuple(r) for r in again.collect()]) == first
+
+
+def test_every_run_has_a_readable_report(spark, small, tmp_path):
+    published = batch.publish_audit_reports(spark, small, str(tmp_path)).collect()
+    assert len(published) == batch.register_audit(spark, small).runs.count()
+    for r in published:
+        document = spark.read.json(r.report_url).first()
+        assert (document.audit_id, document.finding_count) == (r.audit_id, r.finding_count)
