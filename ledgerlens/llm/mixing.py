@@ -6,6 +6,8 @@ ratio, taken modulo one, fall evenly into the sources' cumulative shares, so
 any stretch of the schedule has each source close to its share. A source's
 documents are shuffled by hashed id and laid end to end; its slots take the
 blocks of that stream in order, starting again at the first when they run out.
+The stream is cut where the source's target is met, so the words taken do not
+depend on how large a block is.
 """
 
 from __future__ import annotations
@@ -77,9 +79,11 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share: float =
 
     A null text has size 0, and documents of size 0 are never taken. A null
     source is a source of its own. Repeated rows count as separate documents.
-    The last document a source gives may be cut at a block's end. The schedule
-    has at most ``max_slots`` slots whatever the size of the data. A source is
-    laid out in ``buckets`` pieces, so a large one is spread over many tasks.
+    Every source gives its target, rounded up to whole words; the last document
+    it gives may be cut there. The schedule has at most ``max_slots`` slots
+    whatever the size of the data, and a source too small to be dealt one shares
+    another's. A source is laid out in ``buckets`` pieces, so a large one is
+    spread over many tasks.
     """
     spark = docs.sparkSession
     ensure_checkpoint_dir(spark)
@@ -91,15 +95,25 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share: float =
     block = max(1, -int(-share * words // max_slots))
     sources = source_targets(pieces.groupBy("source").agg(F.sum("words").alias("source_size")),
                              weights, share, most).checkpoint()
-    places = schedule(spark, sources, -int(-share * words // block)).checkpoint()
+    slots = -int(-share * words // block)
+    places = schedule(spark, sources, slots).checkpoint()
 
-    blocks = F.greatest(F.ceil(F.col("source_size") / block), F.lit(1))
+    # Whole passes over a source and the words of the last, partial one; ``uses`` counts their blocks.
+    quota = F.ceil("target").cast("long")
     sources = (sources.join(places.groupBy("number").agg(F.count(F.lit(1)).alias("n")), "number", "left")
-               .withColumn("blocks", blocks)
-               .withColumn("n", F.least(F.coalesce("n", F.lit(0)), most * F.col("blocks"))))
-    starts = (places.join(sources.select("number", "blocks"), "number")
-              .filter(F.col("rank") < most * F.col("blocks"))
-              .groupBy("number", (F.col("rank") % F.col("blocks")).alias("block"))
+               .withColumns({"passes": F.floor(quota / F.greatest("source_size", F.lit(1))),
+                             "blocks": F.ceil(F.col("source_size") / block)})
+               .withColumn("rest", quota - F.col("passes") * F.col("source_size"))
+               .withColumn("uses", F.col("passes") * F.col("blocks") + F.ceil(F.col("rest") / block)))
+    shared = sources.filter("n IS NULL AND uses > 0").select(
+        "number", F.floor((F.col("number") + 0.5) * GOLDEN % 1 * slots).alias("slot"), F.lit(0).alias("rank"))
+    # A source's slots and the uses of its blocks differ by a few in number; both are spread over each other evenly.
+    n = F.coalesce("n", F.lit(1))
+    first, after = (F.ceil((F.col("rank") + i) * F.col("uses") / n) for i in (0, 1))
+    starts = (places.unionByName(shared).join(sources.select("number", "n", "blocks", "uses"), "number")
+              .withColumns({"first": first, "after": after}).filter("after > first")
+              .select("number", "slot", "blocks", F.explode(F.sequence("first", F.col("after") - 1)).alias("use"))
+              .groupBy("number", (F.col("use") % F.col("blocks")).alias("block"))
               .agg(F.sort_array(F.collect_list("slot")).alias("slots")))
 
     # The first row of every piece brings what came before it and its source's figures.
@@ -108,7 +122,7 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share: float =
     heads = heads.join(sources, heads.source.eqNullSafe(sources.source)).select(
         F.lit(None).cast(rows.schema["doc"].dataType).alias("doc"), heads.source, F.col("before").alias("size"),
         F.lit(None).cast("long").alias("shuffle"), "bucket",
-        F.struct("number", "source_size", "target", "blocks", "n").alias("about"))
+        F.struct("number", "source_size", "target", "passes", "rest").alias("about"))
     stream = Window.partitionBy("source", "bucket").orderBy(
         F.col("about").isNull(), "shuffle", "doc.doc_id", "size")
     laid = (rows.withColumn("about", F.lit(None).cast(heads.schema["about"].dataType)).unionByName(heads)
@@ -117,15 +131,16 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share: float =
                               stream.rowsBetween(Window.unboundedPreceding, 0))})
             .filter(F.col("about").isNull()).withColumn("start", F.col("end") - F.col("size")))
 
-    last = F.least(F.col("end"), F.col("of.n") % F.col("of.blocks") * block)
-    taken = F.floor(F.col("of.n") / F.col("of.blocks")) * F.col("size") + F.greatest(last - F.col("start"), F.lit(0))
+    partial = F.greatest(F.least("end", "of.rest") - F.col("start"), F.lit(0))
+    taken = F.col("of.passes") * F.col("size") + partial
+    copies = F.col("of.passes") + (partial > 0).cast("int")
     laid = laid.select("doc", "size", F.col("of.source_size").alias("source_size"), F.col("of.target").alias("target"),
-                       taken.cast("long").alias("taken"), F.col("of.number").alias("number"),
-                       F.floor(F.col("start") / block).alias("block"))
+                       taken.cast("long").alias("taken"), copies.cast("int").alias("copies"),
+                       F.col("of.number").alias("number"), F.floor(F.col("start") / block).alias("block"))
     added = ["size", "source_size", "target", "taken", "slots"]
     kept = [F.col("doc")[c].alias(c) for c in docs.columns if c not in added]
     out = laid.join(starts, ["number", "block"], "left")
-    return out.select(*kept, *added[:4], F.when(F.col("taken") > 0, F.col("slots")).alias("slots"))
+    return out.select(*kept, *added[:4], F.when(F.col("taken") > 0, F.slice("slots", F.lit(1), F.col("copies"))).alias("slots"))
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:

@@ -41,15 +41,24 @@ def test_mix_meets_targets(spark, slots):
     target = plain_targets(size, (3, 1, 2), 1.5, 2)
     for r in got:
         assert r.source_size == size[r.source] and r.target == pytest.approx(target[r.source])
-        assert 0 <= r.taken <= 2 * r.size and (r.slots is not None) == (r.taken > 0)
+        assert 0 <= r.taken <= 2 * r.size and len(r.slots or []) == -(-r.taken // max(1, r.size))
         taken[r.source] += r.taken
-    words = sum(size.values())
     for s in size:
-        assert abs(taken[s] - target[s]) <= 8 * max(1, 1.5 * words / slots), s
+        assert abs(taken[s] - target[s]) <= 1, s
     assert {r.doc_id: r.taken for r in mix(docs.repartition(5), max_slots=slots).collect() if r.doc_id != 7} == {
         r.doc_id: r.taken for r in got if r.doc_id != 7}
 
 
+def test_small_sources_keep_their_share_when_blocks_are_large(spark):
+    rows = [(i, "one two three four", "large") for i in range(3000)]
+    rows += [(9000 + i, "five six", f"small {i % 3}") for i in range(9)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    got = mix(docs, weights=(1,), max_slots=20).collect()  # about 900 words a block
+    for source in ("small 0", "small 1", "small 2"):
+        part = [r for r in got if r.source == source]
+        assert sum(r.taken for r in part) == 12 and all(len(r.slots) == 2 and 0 <= min(r.slots) <= max(r.slots) < 20 for r in part)
+
+
 def test_any_stretch_of_the_schedule_is_balanced(spark):
     rows = [(i, "one two three four", "ab"[i % 2]) for i in range(2000)]
     got = mix(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
