@@ -1,42 +1,110 @@
 """Cross-entropy difference: how much a text reads like a target domain.
 
-Two character models with the same classes and the same smoothing are counted,
-one over the target documents and one over all documents. A document's score is
-the mean, over its characters, of the loss under the background model less the
-loss under the target model. Higher scores are closer to the target.
+A text is judged by its spelling and by its words. For spelling, two character
+models are counted, one over the target documents and one over all. For words,
+every word and pair of neighbouring words of all documents is counted in one
+table, with how often the target documents use it; the table grows with the
+corpus. A document's score is its mean loss under the background models less
+that under the target models. Higher scores are closer to the target.
 """
 
 from __future__ import annotations
 
+import re
+from collections import Counter
+
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.batches import map_rows
 from ledgerlens.llm.charmodel import count_grams, grams, log_probabilities
+from ledgerlens.session import ensure_checkpoint_dir
+
+# Scripts written without spaces between words (Thai to Khmer, kana, Chinese): each character is a word.
+UNSPACED = r"\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"
+WORDS = re.compile(rf"[{UNSPACED}]|[^\W{UNSPACED}]+")
+# Words and pairs in more than one of so many documents are few; they are looked up without a shuffle.
+COMMON = 100
+
+
+def phrases(text: str) -> Counter[str]:
+    """How often a text has each of its words and pairs of neighbouring words."""
+    words = WORDS.findall(text.lower())
+    return Counter(words) + Counter(map(" ".join, zip(words, words[1:])))
+
+
+def phrase_rows(docs: DataFrame) -> DataFrame:
+    """(doc_id, mark, aimed, phrase, own) for every different phrase of every row of ``docs``; phrases are hashed."""
+    def start():
+        def work(ids, marks, aims, texts):
+            found = [phrases((t or "").encode("utf-8", "replace").decode()) for t in texts]
+            sizes = [len(f) for f in found]
+            return (*([x for x, n in zip(c, sizes) for _ in range(n)] for c in (ids, marks, aims)),
+                    [p for f in found for p in f], [n for f in found for n in f.values()])
+        return work
+    rows = map_rows(docs.select("doc_id", "mark", "aimed", "text"), start,
+                    "doc_id long, mark long, aimed boolean, phrase string, own long")
+    return rows.withColumn("phrase", F.xxhash64("phrase"))
+
+
+def phrase_losses(docs: DataFrame) -> DataFrame:
+    """(doc_id, mark, own, near, far): numbers of phrases and their losses, in parts to be summed by document.
+
+    A document's own phrases are left out of the counts that judge it, or rare
+    ones would tell only whether it is a target document itself. The target
+    model gives phrases new to it the share of first uses among its phrases,
+    and spreads that like the background.
+    """
+    rows = phrase_rows(docs)
+    aimed = F.when(F.col("aimed"), F.col("own")).otherwise(0)
+    counts = rows.groupBy("phrase").agg(F.sum("own").alias("n"), F.sum(aimed).alias("n_aimed"),
+                                        F.count(F.lit(1)).alias("n_docs")).checkpoint()
+    total, total_aimed, kinds, kinds_aimed = (x or 0 for x in counts.agg(
+        F.sum("n"), F.sum("n_aimed"), F.count(F.lit(1)), F.count_if(F.col("n_aimed") > 0)).first())
+    common = F.col("n_docs") > max(1, docs.count() // COMMON)
+
+    far = (F.col("n") - F.col("own") + 1) / F.lit(float(total + kinds + 1))
+    near = (F.col("n_aimed") - aimed + (kinds_aimed + 1) * far) / F.lit(float(total_aimed + kinds_aimed + 1))
+    scored = ["doc_id", "mark", "own", (-F.col("own") * F.log(near)).alias("near"), (-F.col("own") * F.log(far)).alias("far")]
+    often = F.broadcast(counts.filter(common).drop("n_docs"))
+    rare = rows.join(often, "phrase", "left_anti").join(counts.filter(~common).drop("n_docs").hint("merge"), "phrase")
+    return rows.join(often, "phrase").select(*scored).unionByName(rare.select(*scored))
 
 
-def cross_entropy_difference(docs: DataFrame, counted: DataFrame, target: Column) -> DataFrame:
+def cross_entropy_difference(docs: DataFrame, target: Column) -> DataFrame:
     """(doc_id, n_tokens, target_loss, background_loss, difference) of every row of ``docs``.
 
-    The models are counted over ``counted``: the target one over its rows where
-    ``target`` is true, the other over all. Losses are in nats per byte. The end
-    of a text counts as a byte, so empty and null texts have one.
+    The target models are counted over the rows where ``target`` is true, the
+    others over all. A loss is the mean over the text's bytes plus the mean over
+    its words and pairs, in nats. The end of a text counts as a byte, so empty
+    and null texts have one.
     """
-    background, aimed = map(log_probabilities, count_grams(counted, target))
+    ensure_checkpoint_dir(docs.sparkSession)
+    docs = docs.select("doc_id", "text", F.coalesce(target, F.lit(False)).alias("aimed"), F.xxhash64("text").alias("mark"))
+    background, aimed = map(log_probabilities, count_grams(docs, F.col("aimed")))
     models = docs.sparkSession.sparkContext.broadcast(np.stack([aimed, background]))
 
     def start():
         aimed, background = models.value
 
-        def work(ids, texts):
+        def work(ids, marks, texts):
             runs = [grams((t or "").encode("utf-8", "surrogatepass")) for t in texts]
             near = [-float(aimed[r].mean(dtype=np.float64)) for r in runs]
             far = [-float(background[r].mean(dtype=np.float64)) for r in runs]
-            return ids, [len(r) for r in runs], near, far, [b - a for a, b in zip(near, far)]
+            return ids, marks, [len(r) for r in runs], near, far
         return work
-    return map_rows(docs.select("doc_id", "text"), start,
-                    "doc_id long, n_tokens long, target_loss double, background_loss double, difference double")
+    spelling = map_rows(docs.select("doc_id", "mark", "text"), start,
+                        "doc_id long, mark long, n_tokens long, by_byte_near double, by_byte_far double")
+    # Rows with the same id and text are scored as one and repeated at the end.
+    both = spelling.unionByName(phrase_losses(docs), allowMissingColumns=True).groupBy("doc_id", "mark").agg(
+        F.count("n_tokens").alias("copies"), F.max("n_tokens").alias("n_tokens"),
+        *(F.max(f"by_byte_{m}").alias(f"by_byte_{m}") for m in ("near", "far")),
+        *(F.coalesce(F.sum(m) / F.sum("own"), F.lit(0.0)).alias(m) for m in ("near", "far")))
+    return (both.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
+            .select("doc_id", "n_tokens", (F.col("by_byte_near") + F.col("near")).alias("target_loss"),
+                    (F.col("by_byte_far") + F.col("far")).alias("background_loss"))
+            .withColumn("difference", F.col("background_loss") - F.col("target_loss")))
 
 
 def likeness_to_good_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -44,4 +112,4 @@ def likeness_to_good_documents(spark: SparkSession, folder: str) -> DataFrame:
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
     good = (spark.read.parquet(f"{folder}/labels.parquet").groupBy("doc_id")
             .agg((F.max("quality") == 1).alias("good")))
-    return cross_entropy_difference(docs, docs.join(good.hint("merge"), "doc_id", "left"), F.col("good"))
+    return cross_entropy_difference(docs.join(good.hint("merge"), "doc_id", "left"), F.col("good"))

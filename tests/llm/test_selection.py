@@ -21,9 +21,23 @@ def test_counts_and_scores(spark):
         last = counts.reshape(-1, 32).sum(axis=0)
         assert {c: last[c] for c in plain} == dict(plain)
     assert np.allclose(np.exp(log_probabilities(everything)).reshape(-1, 32).sum(axis=1), 1, atol=1e-4)
-    got = cross_entropy_difference(docs, docs, F.col("aimed")).collect()
+    got = cross_entropy_difference(docs, F.col("aimed")).collect()
     assert len(got) == len(rows) + len(odd)
-    near = [r.difference for r, (_, t, on) in zip(got, rows) if on and len(t) > 20]
-    far = [r.difference for r, (_, t, on) in zip(got, rows) if not on and len(t) > 20]
+    score = {r.doc_id: r.difference for r in got}
+    near = [score[i] for i, t, on in rows if on and len(t) > 20]
+    far = [score[i] for i, t, on in rows if not on and len(t) > 20]
     assert min(near) > max(far)
-    assert cross_entropy_difference(docs.limit(0), docs.limit(0), F.col("aimed")).count() == 0
+    assert cross_entropy_difference(docs.limit(0), F.col("aimed")).count() == 0
+
+
+def test_words_count_in_every_script(spark):
+    # Words of equal length from one alphabet: only which words they are tells the topics apart.
+    topics = {"ru": ("море лодк волн рыба", "банк счёт долг цена"), "zh": ("海 船 浪 鱼", "银 账 债 价"), "no": ("1492 1789", "2023 2024")}
+    rng, rows = random.Random(5), []
+    for sea, money in topics.values():
+        for i in range(60):
+            words = (sea if i % 2 else money).split()
+            rows.append((len(rows), " ".join(rng.choices(words, k=12)), bool(i % 2) and i < 40, bool(i % 2)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, aimed boolean, sea boolean")
+    got = {r.doc_id: r.difference for r in cross_entropy_difference(docs, F.col("aimed")).collect()}
+    assert min(got[i] for i, _, _, sea in rows if sea) > max(got[i] for i, _, _, sea in rows if not sea)
