@@ -37,7 +37,8 @@ TOKENS = table(lambda c, b: b if b >= 128 else ord(c) if c.isalpha() or c in LEE
 SKELETON = table(lambda c, b: b if b >= 128 else ord(LEET.get(c, c)[0].replace("l", "i"))
                  if c.isalpha() or c in LEET else 32)
 ENDING = re.compile(rb"[!|]+(?![^ ])")  # signs that end a token are punctuation
-SPACED = re.compile(rb"(?<![^ ])[^ ](?: [^ ]){2,}(?![^ ])")
+SPACED = re.compile(rb"(?<![^ ])[^ ](?: +[^ ]){2,}(?![^ ])")
+WIDE = re.compile(rb"  +")  # may part spaced words
 
 
 def skeleton(text: bytes) -> bytes:
@@ -97,25 +98,37 @@ class ToxicWords:
     known: list[bytes]  # whole words that carry weight, alone or by their beginning
     prior: float
     skeletons: set[bytes] = field(init=False)
+    beginnings: dict[int, set[bytes]] = field(init=False)  # skeletons of weighted beginnings by length
 
     def __post_init__(self):
         self.skeletons = {skeleton(w) for w in self.known}
+        self.beginnings = {}
+        for begin in (skeleton(f[1:]) for f in self.weights if f[:1] == b"^"):
+            self.beginnings.setdefault(len(begin), set()).add(begin)
         seen = self.model > np.log(1 / 32)
         self.bonus = float(-self.model[seen].mean()) if seen.any() else 0.0
 
+    def suspect(self, skeletons: list[bytes]) -> bool:
+        """Whether any skeleton is that of a known word or starts like a weighted beginning."""
+        return not self.skeletons.isdisjoint(skeletons) or any(
+            not some.isdisjoint([s[:n] for s in skeletons]) for n, some in self.beginnings.items())
+
     def hidden(self, text: bytes) -> set[bytes]:
         """Words restored from disguises.
 
-        Only tokens that share a skeleton with a known word can be restored to
-        one, so only these are decoded.
+        A token can only be restored to a word with its own skeleton, so only
+        those that may give a known word or a weighted beginning are decoded.
         """
         tokens, out = text.translate(TOKENS), []
         if b"!" in tokens or b"|" in tokens:
             tokens = ENDING.sub(b"", tokens)
-        if not self.skeletons.isdisjoint(skeleton(tokens).split()):
+        if self.suspect(skeleton(tokens).split()):
             out += [viterbi(lattice(t), self.model, self.bonus) for t in set(tokens.split())
-                    if (not t.isalpha() or re.search(rb"(.)\1", t)) and skeleton(t) in self.skeletons]
-        out += [viterbi(lattice(m[0], True), self.model, self.bonus) for m in SPACED.finditer(tokens)]
+                    if (not t.isalpha() or re.search(rb"(.)\1", t)) and self.suspect([skeleton(t)])]
+        for m in SPACED.finditer(tokens):
+            parts = WIDE.split(m[0])
+            readings = {m[0], *(p for p in parts if len(p) > 4)}
+            out += [viterbi(lattice(r, True), self.model, self.bonus) for r in readings]
         return features(b" ".join(out)) if out else set()
 
     def score(self, text: str) -> float:

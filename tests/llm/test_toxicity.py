@@ -5,7 +5,7 @@ import random
 import numpy as np
 import pytest
 
-from ledgerlens.llm.toxicity import lattice, score, skeleton, train
+from ledgerlens.llm.toxicity import ToxicWords, lattice, score, skeleton, train
 
 RUDE = ["idiot", "stupid", "worthless", "scoundrel"]
 CALM = "the river bends around a quiet town where people tell stories about old ships and distant harbours".split()
@@ -38,6 +38,22 @@ def test_disguises_are_restored_and_scored(spark, tables):
     assert all(0 <= r.score <= 1 for r in got)
 
 
+def test_letters_may_be_any_number_of_blanks_apart(spark, tables):
+    words = train(*tables)
+    # Deliberately disguised words, made up for this test.
+    for text in ("i. d. i. o. t.", "an  i   d  i o    t", "t h e  i d i o t", "s, t, u, p, i, d people"):
+        assert words.score(text) >= 0.7, text
+    assert words.score("a.  b.  c.  d.  e.") < 0.7
+
+
+def test_disguised_words_count_by_their_beginning(spark, tables):
+    words = ToxicWords(train(*tables).model, {b"^pathe": 5.0}, [], -2.0)
+    # Deliberately disguised words, made up for this test.
+    for text in ("pathetically", "p4thetically", "so paaathetic", "p@7hetic!"):
+        assert words.score(text) >= 0.7, text
+    assert words.score("p4th") < 0.7
+
+
 def test_disguises_share_a_skeleton():
     assert {skeleton(t) for t in (b"idiot", b"1d10t", b"iidiott", b"!di0t")} == {skeleton(b"idiot")}
     assert lattice(b"a11") == [(b"a",), (b"i", b"l"), (b"", b"i", b"l")]
