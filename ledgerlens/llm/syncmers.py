@@ -63,9 +63,10 @@ def from_text(fingerprint: str) -> np.ndarray:
 def likeness(a: np.ndarray, b: np.ndarray) -> float:
     """Share of anchors that two fingerprints have in common in the same order, 0 to 1.
 
-    The common start and end are set aside first. Between them, anchors that
-    occur once in either fingerprint are matched, and the longest run of matches
-    in the same order counts. Equal fingerprints have likeness 1.
+    The common start and end are set aside first. Between them, each anchor's
+    occurrences are matched in turn, counted from the start and from the end,
+    and the longest run of matches in the same order counts. Equal fingerprints
+    have likeness 1.
     """
     if len(a) == len(b) and (a == b).all():
         return 1.0
@@ -79,15 +80,26 @@ def likeness(a: np.ndarray, b: np.ndarray) -> float:
     differ = np.flatnonzero(a[::-1][:n] != b[::-1][:n])
     tail = int(differ[0]) if len(differ) else n
     a, b, same = a[:len(a) - tail], b[:len(b) - tail], same + tail
-    ua, ia, ca = np.unique(a, return_index=True, return_counts=True)
-    ub, ib, cb = np.unique(b, return_index=True, return_counts=True)
-    _, xa, xb = np.intersect1d(ua[ca == 1], ub[cb == 1], assume_unique=True, return_indices=True)
-    pairs = ib[cb == 1][xb][np.argsort(ia[ca == 1][xa])]
-    if len(pairs):
-        same += increasing(pairs)
+    matches = [np.intersect1d(x, y, assume_unique=True, return_indices=True)[1:]
+               for x, y in zip(occurrences(a), occurrences(b))]
+    at_a, at_b = np.concatenate(matches, axis=1)
+    # Later places first for one anchor of ``a``, so that it is matched once.
+    same += increasing(at_b[np.lexsort((-at_b, at_a))])
     return 2 * same / (2 * (head + tail) + len(a) + len(b))
 
 
+def occurrences(marks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Every anchor with its number among its equals, counted from the start and from the end."""
+    order = np.argsort(marks, kind="stable")
+    _, first, count = np.unique(marks[order], return_index=True, return_counts=True)
+    number = np.empty(len(marks), np.int64)
+    number[order] = np.arange(len(marks)) - np.repeat(first, count)
+    total = np.empty(len(marks), np.int64)
+    total[order] = np.repeat(count, count)
+    value = marks.astype(np.int64) << 32
+    return value | number, value | (total - 1 - number)
+
+
 def increasing(values: np.ndarray) -> int:
     """Length of the longest increasing subsequence."""
     ends: list[int] = []

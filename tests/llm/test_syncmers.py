@@ -40,6 +40,15 @@ def test_likeness_follows_shared_text():
     assert (from_text(to_text(anchors(a))) == anchors(a)).all() and len(from_text("")) == 0
 
 
+def test_repeated_lines_count_as_common_text():
+    rng = random.Random(6)
+    line, other = sentence(rng, 60) + "\n", sentence(rng, 60) + "\n"
+    near = lambda x, y: likeness(anchors(x), anchors(y))
+    assert near("first words " + line * 30 + "last words", "another start " + line * 30 + "another end") > 0.9
+    assert near("one " + (line + other) * 20 + "two", "three " + (line + other) * 10 + "four") == pytest.approx(2 / 3, abs=0.1)
+    assert near("one " + line * 30 + "two", "three " + other * 30 + "four") < 0.1
+
+
 def test_tables(spark):
     rows = [(1, "é" * 300, "x"), (1, "é" * 300, "x"), (None, None, None), (3, "", "a"), (4, "word " * 100000, "y")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, fingerprint string")
