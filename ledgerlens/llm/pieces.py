@@ -28,8 +28,12 @@ from ledgerlens.llm.batches import map_rows
 BLANK = "▁"  # how a vocabulary writes a space
 NORMAL, UNKNOWN, CONTROL, BYTE = 1, 2, 3, 6
 # Encoded words and compared pairs that a task remembers, and the longest word worth remembering.
-REMEMBERED = 1 << 18
+REMEMBERED = 1 << 19
 SHORT = 48
+# Where text can be cut so that its parts are encoded one by one: after words and signs, after words, nowhere.
+# A vocabulary takes the first way that cuts none of its pieces.
+LATIN = "A-Za-zÀ-ÖØ-öø-ɏ"
+CUTS = [re.compile(f" *[{LATIN}]+| *[^ {LATIN}]+| +"), re.compile(" *[^ ]+| +"), re.compile("(?s:.+)")]
 
 
 def each_byte(error: UnicodeDecodeError) -> tuple[str, int]:
@@ -66,9 +70,7 @@ class Pieces:
             if p.type == NORMAL:
                 self.automaton.add_word(self.texts[i], (i, len(self.texts[i])))
         self.automaton.make_automaton()
-        # Text can be cut before every blank that follows another character if no piece reaches across.
-        across = any(re.search("[^ ] ", piece) for piece in self.rank)
-        self.cut = re.compile("(?s:.+)" if across else " *[^ ]+| +")
+        self.cut = next(cut for cut in CUTS if all(map(cut.fullmatch, self.rank)))
         self.edges: dict[int, tuple[list, list]] = {}
         self.fitting: dict[tuple[int, int], bool] = {}
         self.known: dict[str, list[int]] = {}
