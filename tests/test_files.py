@@ -37,14 +37,19 @@ def test_csv_and_workbook_give_the_same_cells(spark, tmp_path):
     (tmp_path / "purchase.CSV").write_text(CSV)
     _xlsx(tmp_path / "purchase.xlsx")
     (tmp_path / "empty.csv").write_text("")
+    (tmp_path / "empty.xlsx").write_text("")
     (tmp_path / "broken.xlsx").write_bytes(b"not a zip")
+    (tmp_path / "junk.csv").write_bytes(b"a,b\n\x89\0\xff,2\n")
     files, lines = read_register_files(spark, str(tmp_path))
     f = {r.path.rsplit("/", 1)[1]: r for r in files.collect()}
     assert f["purchase.CSV"].headers == ["Date", "Bill No", "Party", "Amount"]
     assert f["purchase.xlsx"].headers == f["purchase.CSV"].headers
-    # Zero-byte files are not listed by the reader; the upload manifest reports them.
-    assert "empty.csv" not in f
-    assert f["broken.xlsx"].error is not None
+    assert f["purchase.CSV"].error is None and f["purchase.CSV"].n_lines == 3
+    # Every other file is reported without lines.
+    assert {n: r.error for n, r in f.items() if r.error} == {
+        "empty.csv": "file is empty", "empty.xlsx": "file is empty", "broken.xlsx": "BadZipFile: File is not a zip file",
+        "junk.csv": "not text in UTF-8"}
+    assert all((r.headers, r.n_lines) == ([], 0) for r in f.values() if r.error)
     got = {}
     for r in lines.collect():
         got.setdefault(r.path.rsplit("/", 1)[1], []).append((r.line_no, r.cells))
@@ -52,6 +57,7 @@ def test_csv_and_workbook_give_the_same_cells(spark, tmp_path):
     assert csv_lines == [(1, ["01.05.2024", "INV-1", "Acme, Pvt", "001"]), (2, ["02.05.2024", "INV-2", "Bolt", ""]),
                          (3, ["", "", "Total", "1180"])]
     assert sorted(got["purchase.xlsx"]) == csv_lines
+    assert set(got) == {"purchase.CSV", "purchase.xlsx"}
 
 
 def test_decoded_files_feed_the_cell_table(spark, tmp_path):
