@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from ledgerlens.config import MONEY_FIELDS, REGISTER_FIELDS, REGISTER_TABLES, REQUIRED_TYPES
 from ledgerlens.functions import (MONEY, dedupe_names, money, money_ok, parse_date, plain_amount,
                                   strip_ws, token_amount)
+from ledgerlens.operators.headers import MATCHES, assign_columns, compared, like_names
 
 
 def named_files(files: DataFrame) -> DataFrame:
@@ -143,7 +144,7 @@ HEADER_SYNONYMS = {
         "Vendor_GSTIN": ["gstin", "supplier gstin", "vendor gstin", "gst no", "gst number", "gstin of supplier"],
         "Taxable_Value": ["taxable", "taxable value", "basic amount", "basic amt", "taxable amount"],
         "Total_Invoice_Value": ["total amount", "net amount", "final amount", "invoice value", "invoice total",
-                                "total", "grand total"],
+                                "total", "grand total", "bill amount"],
         "Has_PO": ["po", "po linked", "has po", "po number", "purchase order"],
     },
     "tds": {
@@ -182,7 +183,8 @@ HEADER_SYNONYMS = {
     },
 }
 # Tax and discount headers; they never map to a field directly.
-TAX_HEADERS = ["cgst", "sgst", "igst", "utgst", "cess", "central tax", "state ut tax", "integrated tax", "output gst"]
+TAX_HEADERS = ["cgst", "sgst", "igst", "utgst", "cess", "central tax", "state ut tax", "integrated tax", "output gst",
+               "gst", "gst amount", "total gst"]
 DISCOUNT_HEADERS = ["discount", "round off", "less discount"]
 BASE_HEADERS = ["amount", "basic amount", "basic amt", "taxable", "taxable value"]
 # Words that mark such headers whatever stands beside them ('CGST Amount', 'IGST @ 18%', 'Taxable Amount').
@@ -230,9 +232,10 @@ def propose_column_mappings(files: DataFrame, profiles: DataFrame | None = None)
     Header synonyms decide first (exact 'high'); an amount-like header beside
     tax columns or a total is the taxable value, alone it is the invoice total;
     tax and discount columns never map directly; without a header match, a
-    column whose values are shaped like the field (GSTIN, PAN, section, flag)
-    is proposed with 'medium'. Each field takes at most one column and each
-    column at most one field. Fields with no candidate get a null column.
+    header spelled almost like a synonym, or a column whose values are shaped
+    like the field (GSTIN, PAN, section, flag), is proposed with 'medium'. Each
+    field takes at most one column and each column at most one field: as many
+    as possible, by the best evidence. Fields left over get a null column.
     """
     spark = files.sparkSession
     cols = _file_columns(files)
@@ -260,7 +263,13 @@ def propose_column_mappings(files: DataFrame, profiles: DataFrame | None = None)
                F.concat(F.lit("Header '"), F.col("column_name"), F.lit("' beside tax or total columns is the base")))
         .otherwise(F.concat(F.lit("Header '"), F.col("column_name"), F.lit("' alone is the invoice total")))
         .alias("reason")).filter(F.col("field").isNotNull())
-    parts = [by_header, taxable_or_total]
+    named = cols.filter(~tax_header(F.col("norm")) & ~discount_header(F.col("norm"))).withColumn(
+        "header", compared(F.col("column_name")))
+    synonyms = synonym_table(spark).select("doc_type", "field", compared(F.col("synonym")).alias("name"))
+    misspelt = named.join(like_names(named.select("doc_type", "header"), synonyms), ["doc_type", "header"]).select(
+        "file_id", "doc_type", "field", "column_index", "column_name", F.lit(1).alias("strength"),
+        F.concat(F.lit("Header '"), F.col("column_name"), F.lit("' is spelled almost like the field's name")).alias("reason"))
+    parts = [by_header, taxable_or_total, misspelt]
     if profiles is not None:
         prof = profiles.join(cols.select("file_id", "column_index", "doc_type", "norm"),
                              ["file_id", "column_index"])
@@ -275,12 +284,13 @@ def propose_column_mappings(files: DataFrame, profiles: DataFrame | None = None)
         cand = cand.unionByName(p)
     cat = F.broadcast(field_catalogue(spark))
     cand = cand.join(cat.select("doc_type", "field"), ["doc_type", "field"], "left_semi")
-    w_field = Window.partitionBy("file_id", "field").orderBy(F.col("strength").desc(), "column_index")
-    best = cand.withColumn("r", F.row_number().over(w_field)).filter("r = 1").drop("r")
-    w_col = Window.partitionBy("file_id", "column_index").orderBy(F.col("strength").desc(), "field")
-    best = best.withColumn("r", F.row_number().over(w_col)).filter("r = 1").drop("r")
+    # Several reasons for one column and field: the strongest counts.
+    cand = cand.groupBy("file_id", "field", "column_index").agg(F.max(F.struct("strength", "column_name", "reason")).alias("why"))
+    picked = assign_columns(cand.withColumn("distance", 3 - F.col("why.strength"))).select("file_id", F.explode("matches").alias("m"))
+    best = cand.join(picked.select("file_id", "m.field", "m.column_index"), ["file_id", "field", "column_index"]).select(
+        "file_id", "field", "why.*")
     files_fields = named_files(files).filter(F.size("headers") > 0).select("file_id", "doc_type").join(cat, "doc_type")
-    out = files_fields.join(best.drop("doc_type"), ["file_id", "field"], "left")
+    out = files_fields.join(best, ["file_id", "field"], "left")
     conf = F.when(F.col("strength") == 3, "high").when(F.col("strength") == 2, "high").when(
         F.col("strength") == 1, "medium").otherwise("low")
     return out.select(
@@ -361,6 +371,30 @@ def missing_fields(files: DataFrame, accepted: DataFrame) -> DataFrame:
                                         "left_anti").select("file_id", "doc_type", "field")
 
 
+def known_names(accepted: DataFrame, files: DataFrame) -> DataFrame:
+    """(doc_type, field, name): each field's own name and the columns accepted for it in any file of the type."""
+    used = accepted.filter("source_column is not null").join(files.select("file_id", "doc_type"), "file_id").select(
+        "doc_type", "field", F.col("source_column").alias("name"))
+    fields = field_catalogue(files.sparkSession).select("doc_type", "field")
+    return used.join(fields, ["doc_type", "field"], "left_semi").unionByName(fields.withColumn("name", F.col("field")))
+
+
+def match_headers(files: DataFrame, names: DataFrame) -> DataFrame:
+    """(file_id, doc_type, matched_fields, total_distance, matches) of every named file with headers.
+
+    As many columns and fields as possible match, with the fewest edits in all.
+    """
+    f = named_files(files).filter(F.size("headers") > 0)
+    columns = f.select("file_id", "doc_type", F.posexplode("headers").alias("column_index", "header")).withColumn(
+        "header", compared(F.col("header")))
+    like = like_names(columns.select("doc_type", "header"), names.select("doc_type", "field", compared(F.col("name")).alias("name")))
+    found = assign_columns(columns.join(like, ["doc_type", "header"]))
+    matches = F.coalesce("matches", F.array().cast(MATCHES))
+    return f.select("file_id", "doc_type").join(found, "file_id", "left").select(
+        "file_id", "doc_type", F.size(matches).alias("matched_fields"),
+        F.aggregate(matches, F.lit(0), lambda total, m: total + m["distance"]).alias("total_distance"), matches.alias("matches"))
+
+
 def _position(headers: Column, name: Column) -> Column:
     return F.array_position(headers, name).cast("int")
 
