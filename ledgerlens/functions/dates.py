@@ -36,6 +36,14 @@ def parse_date(c: Column) -> Column:
     return F.coalesce(*attempts)
 
 
+def slash_dates(c: Column) -> tuple[Column, Column]:
+    """A text like 3/4/2024 read with the day first and with the month first; null where that gives no real date."""
+    t = strip_ws(c)
+    like = t.rlike(r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$")
+    day_first, month_first = (F.when(like, F.call_function("try_to_date", t, F.lit(p))) for p in ("d/M/yyyy", "M/d/yyyy"))
+    return day_first, month_first
+
+
 def weekend(d: Column) -> Column:
     """Saturday or Sunday."""
     return F.weekday(d) >= 5

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.config import REGISTER_TABLES
-from ledgerlens.functions import money, norm_key, parse_date
+from ledgerlens.functions import money, norm_key, parse_date, slash_dates
 
 MONEY_COLUMNS = {
     "purchase": ["taxable_value", "total_invoice_value"],
@@ -192,3 +192,18 @@ def typed_gstr3b(gstr3b: DataFrame) -> DataFrame:
         money(F.col("itc_claimed")).alias("itc_claimed"),
         money(F.col("tax_paid_cash")).alias("tax_paid_cash"),
     )
+
+
+def column_dates(df: DataFrame, text: str, column: list[str]) -> DataFrame:
+    """``df`` with ``date`` and ``day_first``: its date texts read in the order that their whole column shows.
+
+    03/04/2024 is the third of April in a column that also holds 31/12/2024.
+    ``column`` names what tells the columns apart. The day is first where more
+    texts are dates only that way than are dates only with the month first. A
+    text that is no date in its column's order is read in the other.
+    """
+    day, month = slash_dates(F.col(text))
+    order = df.groupBy(*column).agg((F.count_if(day.isNotNull() & month.isNull())
+                                     > F.count_if(month.isNotNull() & day.isNull())).alias("day_first"))
+    either = F.when(F.col("day_first"), F.coalesce(day, month)).otherwise(F.coalesce(month, day))
+    return df.join(order, column).withColumn("date", F.coalesce(either, parse_date(F.col(text))))

@@ -721,3 +721,26 @@ FROM ({UPLOADS_TO_REGISTERS}) JOIN {MISSING_FIELDS_CATALOGUE} USING (doc_type, f
 WHERE doc_type IN ('purchase', 'tds', 'gstr2b', 'gstr3b')
 GROUP BY ALL
 """
+
+_TRIMMED_DATE = "regexp_replace(date_text, '^\\s+|\\s+$', '', 'g')"
+DATES_BY_COLUMN_ORDER = f"""
+WITH texts AS (
+    SELECT 'registers' AS source, 'purchase' AS doc_type, row_id, audit_id, invoice_date AS date_text, audit_id AS col FROM purchase_register
+    UNION ALL SELECT 'registers', 'gstr2b', row_id, audit_id, invoice_date, audit_id FROM gstr2b_register
+    UNION ALL SELECT 'registers', 'tds', row_id, audit_id, payment_date, audit_id FROM tds_register
+    UNION ALL SELECT 'uploads', doc_type, row_id, audit_id, CASE doc_type WHEN 'tds' THEN payment_date ELSE invoice_date END, file_id
+    FROM ({UPLOAD_REGISTERS}) WHERE doc_type <> 'gstr3b'
+), readings AS (
+    SELECT *, regexp_full_match({_TRIMMED_DATE}, '[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}}') AS slashes,
+           CASE WHEN slashes THEN try_strptime({_TRIMMED_DATE}, '%d/%m/%Y')::DATE END AS d,
+           CASE WHEN slashes THEN try_strptime({_TRIMMED_DATE}, '%m/%d/%Y')::DATE END AS m
+    FROM texts WHERE date_text IS NOT NULL
+), ordered AS (
+    SELECT *, count(*) FILTER (d IS NOT NULL AND m IS NULL) OVER (PARTITION BY source, doc_type, col)
+            > count(*) FILTER (m IS NOT NULL AND d IS NULL) OVER (PARTITION BY source, doc_type, col) AS day_first
+    FROM readings
+)
+SELECT source, doc_type, row_id, audit_id, date_text,
+       CASE WHEN NOT slashes THEN {_date('date_text')} WHEN day_first THEN coalesce(d, m) ELSE coalesce(m, d) END AS date, day_first
+FROM ordered
+"""

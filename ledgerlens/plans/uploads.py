@@ -5,9 +5,11 @@ from __future__ import annotations
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerlens.config import REGISTER_FIELDS, REGISTER_TABLES
 from ledgerlens.operators import mapping as mp
+from ledgerlens.operators.registers import DATE_COLUMNS, column_dates
 from ledgerlens.plans.store import write_all
 from ledgerlens.session import fresh_dir
 from ledgerlens.sources.tables import AuditTables
@@ -84,6 +86,22 @@ def upload_registers(spark: SparkSession, folder: str, out_dir: str | None = Non
     return together.select("audit_id", "doc_type", "file_id", "row_id", "line_no", *fields)
 
 
+def dates_by_column_order(spark: SparkSession, folder: str) -> DataFrame:
+    """Every date text of the stored and the uploaded registers, read in its column's order of day and month."""
+    t = _t(spark, folder)
+    uploaded = mp.upload_registers(t.upload_files, t.upload_rows, accepted(t))
+    parts = []
+    for doc_type, columns in DATE_COLUMNS.items():
+        for c in columns:
+            for source, df, column in (("registers", t.register(doc_type), "audit_id"), ("uploads", uploaded[doc_type], "file_id")):
+                parts.append(df.filter(F.col(c).isNotNull()).select(
+                    F.lit(source).alias("source"), F.lit(doc_type).alias("doc_type"), "row_id", "audit_id",
+                    F.col(c).alias("date_text"), F.col(column).alias("column")))
+    texts = reduce(DataFrame.unionByName, parts)
+    return column_dates(texts, "date_text", ["source", "doc_type", "column"]).select(
+        "source", "doc_type", "row_id", "audit_id", "date_text", "date", "day_first")
+
+
 def amount_parse_variants(spark: SparkSession, folder: str) -> DataFrame:
     return mp.amount_parse_variants(_t(spark, folder).purchase)
 
