@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from dataclasses import dataclass, field
 from functools import cache
 from math import exp, log1p
@@ -21,12 +22,18 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerlens.llm.batches import map_rows
 from ledgerlens.llm.labelled_pages import PAGES
 
-TAG = re.compile(r"<!--(?s:.*?)(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^<>\"']|\"[^\"]*\"|'[^']*')*+)>|<[!?/][^>]*>")
+# An attribute's value may hold anything in quotes; without them it ends at the next space, whatever quotes it has.
+ATTRIBUTE = r"""[^\s/<>][^\s/<>=]*(?:\s*=\s*(?:"[^"]*"|'[^']*'|[^\s"'<>][^\s<>]*)?)?"""
+TAG = re.compile(rf"<!--(?s:.*?)(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[\s/]|{ATTRIBUTE})*+)>|<[!?/][^>]*>")
 NAMES = re.compile(r"""\b(class|id|role|style|hidden|data-off)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""", re.I)
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-# Elements whose text is never read, and those that only style a part of a line.
-SILENT = set("script style head noscript template svg math iframe object select textarea button canvas audio video".split())
+# Elements whose text is never read. What the first kind holds is no markup, and it lasts until it is closed.
+RAW = set("script style textarea title".split())
+SILENT = set("head noscript template svg iframe object select button canvas audio video annotation annotation-xml".split())
+# Elements that only style a part of a line, or are parts of a formula in it.
 STYLE = set("b i u s em strong small big font mark sub sup tt code kbd samp var cite abbr q del ins bdi bdo time data center".split())
+STYLE |= set("math semantics mrow mi mo mn ms mtext mspace mstyle mfrac msqrt mroot msup msub msubsup mover munder munderover "
+             "mfenced menclose mpadded mphantom merror mtable mtr mtd mmultiscripts mprescripts none".split())
 INLINE = {"a", "span", "label"}
 # Elements that say nothing by themselves, so that any number of them may be nested.
 NEUTRAL = {"div", "section", "span"}
@@ -54,10 +61,28 @@ class Page:
     texts: list[tuple[int, str, bool]] = field(default_factory=list)
 
 
+def ends_of(source: str, tag: str) -> dict[int, int]:
+    """Where the content of each ``tag`` element begins and the element ends, for those that are closed."""
+    opened, ends = [], {}
+    for m in re.finditer(rf"<!--(?s:.*?)(?:-->|\Z)|<(/?){re.escape(tag)}(?=[\s/>])[^>]*>", source, re.I):
+        if m[1] == "":
+            opened.append(m.end())
+        elif m[1] and opened:
+            ends[opened.pop()] = m.end()
+    return ends
+
+
 def parse(source: str) -> Page:
     """Elements and texts of a page, whether or not its tags are closed."""
-    page, stack, at, fresh = Page(), [0], 0, True
+    page, at, fresh = Page(), 0, True
     nodes = page.nodes
+    # Open elements, the depth of the paragraph that each one lies in, and how many are open of each tag.
+    stack, paragraph, opened, closed = [0], [0], Counter(), {}
+
+    def close(depth: int) -> None:
+        opened.subtract(nodes[i].tag for i in stack[depth:])
+        del stack[depth:], paragraph[depth:]
+
     while True:
         m = TAG.search(source, at)
         text = source[at:m.start() if m else len(source)]
@@ -71,32 +96,38 @@ def parse(source: str) -> Page:
             page.texts.append((stack[-1], " ", False))
         if not tag or tag in STYLE or tag == "br":
             continue
+        if tag in RAW and not end:
+            closing = re.compile(rf"</{tag}\b[^>]*>", re.I).search(source, at)
+            at = closing.end() if closing else len(source)
+            continue
+        if tag in SILENT:
+            # One that is never closed hides nothing but itself.
+            if not end and not (tag == "svg" and m[3].endswith("/")):
+                if tag not in closed:
+                    closed[tag] = ends_of(source, tag)
+                at = closed[tag].get(at, at)
+            continue
         if tag == "body" and not end:
-            stack = [0]
+            close(1)
         fresh = fresh or tag not in INLINE
         if end:
-            for depth in range(len(stack) - 1, 0, -1):
-                if nodes[stack[depth]].tag == tag:
-                    del stack[depth:]
-                    break
-            continue
-        if tag in SILENT:
-            closing = re.compile(rf"</{re.escape(tag)}\b[^>]*>", re.I).search(source, at)
-            at = closing.end() if closing else len(source)
-            if tag == "head" and not closing:
-                at = m.end()
+            if opened[tag] > 0:
+                close(next(depth for depth in range(len(stack) - 1, 0, -1) if nodes[stack[depth]].tag == tag))
             continue
         if tag in VOID:
             continue
-        ends, within = CLOSES.get(tag, (set() if tag in INLINE else {"p"}, {"table", "body", "button"}))
-        for depth in range(len(stack) - 1, 0, -1):
-            name = nodes[stack[depth]].tag
-            if name in within:
-                break
-            if name in ends:
-                del stack[depth:]
-                if len(ends) < 3:
+        if tag in CLOSES:
+            ends, within = CLOSES[tag]
+            for depth in range(len(stack) - 1, 0, -1) if any(opened[t] > 0 for t in ends) else ():
+                name = nodes[stack[depth]].tag
+                if name in within:
                     break
+                if name in ends:
+                    close(depth)
+                    if len(ends) < 3:
+                        break
+        elif tag not in INLINE and paragraph[-1]:
+            close(paragraph[-1])
         names, off = set(), False
         for name, *values in NAMES.findall(m[3]):
             value = "".join(values).lower()
@@ -106,7 +137,9 @@ def parse(source: str) -> Page:
             elif name.lower() in ("class", "id", "role"):
                 names |= {value, *re.split(r"[\s_-]+", value)} - {""}
         nodes.append(Node(tag, stack[-1], names, off))
+        paragraph.append(len(stack) if tag == "p" else 0 if tag == "table" else paragraph[-1])
         stack.append(len(nodes) - 1)
+        opened[tag] += 1
 
 
 def features(page: Page) -> list[list[str]]:
@@ -241,7 +274,10 @@ def train(pages: tuple[str, ...] = tuple(PAGES), steps: int = 300, rate: float =
 
 
 def extract(pages: DataFrame, model: PageModel) -> DataFrame:
-    """(page_id, url, text, n_chars) of every row of ``pages``; a null page has an empty text."""
+    """(page_id, url, text, n_chars) of every row of ``pages``.
+
+    A null page has an empty text. Repeated rows stay, and other columns are ignored.
+    """
     shared = pages.sparkSession.sparkContext.broadcast(model)
 
     def work(ids, urls, sources):

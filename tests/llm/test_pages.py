@@ -1,5 +1,6 @@
 """Main text of pages: exact probabilities, labelled pages and unseen ones."""
 
+import time
 import random
 from itertools import product
 from math import exp
@@ -59,3 +60,24 @@ def test_unseen_pages(spark):
     assert [r.text for r in got[:len(UNSEEN)]] == list(UNSEEN.values())
     assert got[len(UNSEEN)].text == "" and got[len(UNSEEN) + 1].n_chars == 499999
     assert got[len(UNSEEN) + 2].text == "deep"
+
+
+def test_text_survives_odd_markup():
+    def text(inner):
+        return train().main_text(f"<body><article><p>Before it.</p>{inner}<p>After it.</p></article></body>").split("\n")
+
+    for odd in ("<svg/>", "<svg><svg><text>x</text></svg></svg>", "<button>", "<object>", "<canvas>", "<select>", "<button><button>x</button>",
+                '<img alt=5">', "<img alt='5\">", "<script>if (a < '<p>') b()</script>", "<!-- <button> -->", "<p></p>", "</p></svg></nothing>"):
+        assert text(odd) == ["Before it.", "After it."], odd
+    assert text("<p>So <math><mi>x</mi><mo>=</mo><mn>1</mn><annotation>x=1</annotation></math> holds<svg><text>y</text></svg>.</p>") == [
+        "Before it.", "So x=1 holds.", "After it."]
+    assert text("<button>Like this") == ["Before it.", "Like this", "After it."]
+
+
+def test_nested_and_unclosed_elements_take_linear_time():
+    n = 100_000
+    start = time.monotonic()
+    for source in ("<div>" * n, "<p><table>" + "<div>" * n, "<div>" * n + "</span>" * n, "<div>" * n + "<li></li>" * n,
+                   "<button>" * n, "<a " * n, "<p>" * n):
+        train().main_text(source + "end")
+    assert time.monotonic() - start < 120
