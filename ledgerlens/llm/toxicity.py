@@ -74,9 +74,10 @@ def viterbi(slots: list[tuple[bytes, ...]], model: np.ndarray, bonus: float) ->
     ``bonus``, the model's usual loss for a character, is given back for each
     one, so that longer readings are not at a disadvantage.
     """
-    best = {0: (0.0, b"")}
+    # Of each state the score, and the last piece after the path before it.
+    best: dict[int, tuple[float, tuple | None]] = {0: (0.0, None)}
     for slot in [*slots, (b" ",)]:
-        step: dict[int, tuple[float, bytes]] = {}
+        step: dict[int, tuple[float, tuple | None]] = {}
         for state, (score, said) in best.items():
             for piece in slot:
                 at, now = state, score
@@ -84,9 +85,13 @@ def viterbi(slots: list[tuple[bytes, ...]], model: np.ndarray, bonus: float) ->
                     gram = at << 5 | CLASSES[c]
                     now, at = now + float(model[gram]) + bonus, gram & 0x7FFF
                 if at not in step or now > step[at][0]:
-                    step[at] = now, said + piece
+                    step[at] = now, (said, piece) if piece else said
         best = step
-    return max(best.values())[1].strip()
+    path, pieces = max(best.values(), key=lambda b: b[0])[1], []
+    while path:
+        path, piece = path
+        pieces.append(piece)
+    return b"".join(reversed(pieces)).strip()
 
 
 @dataclass

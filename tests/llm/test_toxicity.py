@@ -1,11 +1,14 @@
 """Toxic words, plain and disguised, learned from small made-up tables."""
 
 import random
+import time
+from itertools import product
 
 import numpy as np
 import pytest
 
-from ledgerlens.llm.toxicity import ToxicWords, lattice, score, skeleton, train
+from ledgerlens.llm.toxicity import ToxicWords, lattice, score, skeleton, train, viterbi
+from ledgerlens.llm.charmodel import CLASSES
 
 RUDE = ["idiot", "stupid", "worthless", "scoundrel"]
 CALM = "the river bends around a quiet town where people tell stories about old ships and distant harbours".split()
@@ -63,3 +66,28 @@ def test_without_labels_nothing_is_toxic(spark, tables):
     docs, labels = tables
     for some in (docs, docs.limit(0)):
         assert score(docs, train(some, labels.limit(0))).filter("score >= 0.7").count() == 0
+
+
+def test_best_path_equals_trying_all_readings():
+    rng = np.random.default_rng(3)
+    model = rng.normal(-3, 1, 1 << 20).astype(np.float32)
+
+    def value(text):
+        at, total = 0, 0.0
+        for c in text:
+            gram = at << 5 | CLASSES[c]
+            total, at = total + float(model[gram]) + 2.5, gram & 0x7FFF
+        return total
+
+    for token, spaced in ((b"1d10t", False), (b"5tuuup!d", False), (b"s t 0 p", True), (b"", False)):
+        slots = lattice(token, spaced)
+        best = max((b"".join(p) + b" " for p in product(*slots)), key=value)
+        assert viterbi(slots, model, 2.5) == best.strip()
+
+
+def test_long_runs_take_linear_time(spark, tables):
+    words = train(*tables)
+    start = time.monotonic()
+    words.hidden(b"1 " * 100_000)
+    words.hidden(b"1" * 100_000)
+    assert time.monotonic() - start < 60
