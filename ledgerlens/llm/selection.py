@@ -1,115 +1,192 @@
 """Cross-entropy difference: how much a text reads like a target domain.
 
-A text is judged by its spelling and by its words. For spelling, two character
-models are counted, one over the target documents and one over all. For words,
-every word and pair of neighbouring words of all documents is counted in one
-table, with how often the target documents use it; the table grows with the
-corpus. A document's score is its mean loss under the background models less
-that under the target models. Higher scores are closer to the target.
+Two models give every word a probability after the word before it. The
+background model counts words and pairs of neighbouring words over all
+documents, the target model over the target documents; both share the
+vocabulary of all documents. A document's score is its mean loss under the
+background model less that under the target model, so higher scores are closer
+to the target.
+
+The counts grow with the corpus, so no task holds them all. Documents are dealt
+into batches. Each batch sends every different phrase once, however many of its
+documents have it, to the task that adds up that phrase, and gets back what the
+other batches counted.
 """
 
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import defaultdict
+from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+import xxhash
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.batches import map_rows
-from ledgerlens.llm.charmodel import count_grams, grams, log_probabilities
-from ledgerlens.session import ensure_checkpoint_dir
-
 # Scripts written without spaces between words (Thai to Khmer, kana, Chinese): each character is a word.
-UNSPACED = r"\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"
+UNSPACED = r"฀-໿က-႟ក-៿぀-ヿ㐀-鿿豈-﫿\U00020000-\U0003ffff"
 WORDS = re.compile(rf"[{UNSPACED}]|[^\W{UNSPACED}]+")
-# Words and pairs in more than one of so many documents are few; they are looked up without a shuffle.
-COMMON = 100
-
+FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
-def phrases(text: str) -> Counter[str]:
-    """How often a text has each of its words and pairs of neighbouring words."""
-    words = WORDS.findall(text.lower())
-    return Counter(words) + Counter(map(" ".join, zip(words, words[1:])))
 
+@dataclass
+class Phrases:
+    """The words of some documents and what they are counted by.
 
-def phrase_rows(docs: DataFrame) -> DataFrame:
-    """(doc_id, mark, aimed, phrase, own) for every different phrase of every row of ``docs``; phrases are hashed."""
-    def start():
-        def work(ids, marks, aims, texts):
-            found = [phrases((t or "").encode("utf-8", "replace").decode()) for t in texts]
-            sizes = [len(f) for f in found]
-            return (*([x for x, n in zip(c, sizes) for _ in range(n)] for c in (ids, marks, aims)),
-                    [p for f in found for p in f], [n for f in found for n in f.values()])
-        return work
-    rows = map_rows(docs.select("doc_id", "mark", "aimed", "text"), start,
-                    "doc_id long, mark long, aimed boolean, phrase string, own long")
-    return rows.withColumn("phrase", F.xxhash64("phrase"))
-
+    ``keys`` are hashes of the phrases: each word, the start of a text, any
+    word at all, and each pair of neighbours. The other arrays have a place in
+    ``keys`` for each word of the documents, and ``doc`` the word's document.
+    """
 
-def phrase_losses(docs: DataFrame) -> DataFrame:
-    """(doc_id, mark, own, near, far): numbers of phrases and their losses, in parts to be summed by document.
+    keys: np.ndarray
+    doc: np.ndarray
+    word: np.ndarray
+    before: np.ndarray
+    pair: np.ndarray
+    any_word: int
+
+    def count(self, weights: np.ndarray | None = None) -> np.ndarray:
+        """How often each phrase occurs, or the sum of its words' ``weights``."""
+        first = self.before == self.any_word - 1
+        out = sum(np.bincount(at, w, len(self.keys)) for at, w in (
+            (self.word, weights), (self.pair, weights),
+            (self.before[first], None if weights is None else weights[first])))
+        out[self.any_word] = len(self.doc) if weights is None else weights.sum()
+        return out.astype(np.int64)
+
+    def own(self, of: np.ndarray, at: np.ndarray) -> np.ndarray:
+        """How often the document of each word has the phrase ``at`` among ``of``; once if not at all, as its start."""
+        codes, count = np.unique(self.doc * len(self.keys) + of, return_counts=True)
+        wanted = self.doc * len(self.keys) + at
+        place = np.minimum(np.searchsorted(codes, wanted), len(codes) - 1)
+        return np.where(codes[place] == wanted, count[place], 1) if len(codes) else count
+
+
+def phrases(texts: list[str]) -> Phrases:
+    number: defaultdict[str, int] = defaultdict()
+    number.default_factory = number.__len__
+    rows = [np.fromiter(map(number.__getitem__, WORDS.findall(t.lower())), np.int64) for t in texts]
+    sizes = np.array([len(r) for r in rows], np.int64)
+    word = np.concatenate([np.zeros(0, np.int64), *rows])
+    start, before = len(number), np.roll(word, 1)
+    before[(np.cumsum(sizes) - sizes)[sizes > 0]] = start
+    marks = np.array([xxhash.xxh64_intdigest(w.encode("utf-8", "replace")) for w in number] + [1, 2], np.uint64)
+    pairs, pair = np.unique(before * (start + 1) + word, return_inverse=True)
+    first, second = marks[pairs // (start + 1)], marks[pairs % (start + 1)]
+    mixed = (first * FACTOR ^ second) * FACTOR
+    return Phrases(np.concatenate([marks, mixed ^ mixed >> np.uint64(31)]), np.repeat(np.arange(len(texts)), sizes),
+                   word, before, pair + start + 2, start + 1)
+
+
+def pack(numbers: np.ndarray) -> bytes:
+    """The low 48 bits of each number, bytes of equal weight side by side, which compresses small numbers well."""
+    return numbers.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :6].T.tobytes()
+
+
+def unpack(data: bytes) -> np.ndarray:
+    planes = np.frombuffer(data, np.uint8).reshape(6, -1)
+    out = np.zeros((planes.shape[1], 8), np.uint8)
+    out[:, :6] = planes.T
+    return out.view("<u8").ravel().astype(np.int64)
+
+
+def parts_of(keys: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray]:
+    """The order of ``keys`` by size, and where each of ``parts`` equal ranges of hashes ends in it."""
+    order = np.argsort(keys)
+    upto = np.array([((i + 1) << 64) // parts - 1 for i in range(parts)], np.uint64)
+    return order, np.searchsorted(keys[order], upto, "right")
+
+
+def read_batch(rows: pa.Table) -> tuple[pa.Table, Phrases, np.ndarray]:
+    """The documents of a batch, their phrases, and which documents belong to the target."""
+    marks = rows.column("target").to_numpy(zero_copy_only=False).astype(bool)
+    aimed, docs = set(rows.column("doc_id").filter(marks).to_pylist()), rows.filter(~marks)
+    return docs, phrases(docs.column("text").to_pylist()), np.array(
+        [i in aimed for i in docs.column("doc_id").to_pylist()], bool)
+
+
+def losses(found: Phrases, aimed: np.ndarray, n: np.ndarray, n_aimed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Losses of every word under the target and the background model, from the counts of all phrases.
 
     A document's own phrases are left out of the counts that judge it, or rare
-    ones would tell only whether it is a target document itself. The target
-    model gives phrases new to it the share of first uses among its phrases,
-    and spreads that like the background.
+    ones would tell only whether it is a target document itself. All words
+    that no other document has count as one unknown word.
     """
-    rows = phrase_rows(docs)
-    aimed = F.when(F.col("aimed"), F.col("own")).otherwise(0)
-    counts = rows.groupBy("phrase").agg(F.sum("own").alias("n"), F.sum(aimed).alias("n_aimed"),
-                                        F.count(F.lit(1)).alias("n_docs")).checkpoint()
-    total, total_aimed, kinds, kinds_aimed = (x or 0 for x in counts.agg(
-        F.sum("n"), F.sum("n_aimed"), F.count(F.lit(1)), F.count_if(F.col("n_aimed") > 0)).first())
-    common = F.col("n_docs") > max(1, docs.count() // COMMON)
-
-    far = (F.col("n") - F.col("own") + 1) / F.lit(float(total + kinds + 1))
-    near = (F.col("n_aimed") - aimed + (kinds_aimed + 1) * far) / F.lit(float(total_aimed + kinds_aimed + 1))
-    scored = ["doc_id", "mark", "own", (-F.col("own") * F.log(near)).alias("near"), (-F.col("own") * F.log(far)).alias("far")]
-    often = F.broadcast(counts.filter(common).drop("n_docs"))
-    rare = rows.join(often, "phrase", "left_anti").join(counts.filter(~common).drop("n_docs").hint("merge"), "phrase")
-    return rows.join(often, "phrase").select(*scored).unionByName(rare.select(*scored))
-
-
-def cross_entropy_difference(docs: DataFrame, target: Column) -> DataFrame:
+    inside = aimed[found.doc]
+    size = np.bincount(found.doc, minlength=len(aimed))[found.doc]
+
+    def left(at: np.ndarray, own: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return n[at] - own, n_aimed[at] - own * inside
+    (word, word_aimed), (pair, pair_aimed), (before, before_aimed) = (left(at, found.own(of, at)) for of, at in (
+        (found.word, found.word), (found.pair, found.pair), (found.word, found.before)))
+    total, total_aimed = n[found.any_word] - size, n_aimed[found.any_word] - size * inside
+    # Half of each guess is by the pair and half by the word alone, the same way in both models.
+    alone = np.maximum(word, 1) / (total + 1)
+    far = (pair / np.maximum(before, 1) + alone) / 2
+    alone = (word_aimed / np.maximum(total_aimed, 1) + alone) / 2
+    near = (pair_aimed / np.maximum(before_aimed, 1) + alone) / 2
+    return -np.log(near), -np.log(far)
+
+
+def cross_entropy_difference(docs: DataFrame, targets: DataFrame, batch_chars: int = 1 << 24) -> DataFrame:
     """(doc_id, n_tokens, target_loss, background_loss, difference) of every row of ``docs``.
 
-    The target models are counted over the rows where ``target`` is true, the
-    others over all. A loss is the mean over the text's bytes plus the mean over
-    its words and pairs, in nats. The end of a text counts as a byte, so empty
-    and null texts have one.
+    ``targets`` has the doc_ids of the target documents. ``n_tokens`` is the
+    number of words, a loss the mean over them in nats; both losses are 0 for
+    null texts and texts without words. Repeated rows count as documents of
+    their own, rows without a doc_id as documents outside the target, and other
+    columns are ignored. ``batch_chars`` sets how much text a task holds at
+    once and changes no result.
     """
-    ensure_checkpoint_dir(docs.sparkSession)
-    docs = docs.select("doc_id", "text", F.coalesce(target, F.lit(False)).alias("aimed"), F.xxhash64("text").alias("mark"))
-    background, aimed = map(log_probabilities, count_grams(docs, F.col("aimed")))
-    models = docs.sparkSession.sparkContext.broadcast(np.stack([aimed, background]))
-
-    def start():
-        aimed, background = models.value
-
-        def work(ids, marks, texts):
-            runs = [grams((t or "").encode("utf-8", "surrogatepass")) for t in texts]
-            near = [-float(aimed[r].mean(dtype=np.float64)) for r in runs]
-            far = [-float(background[r].mean(dtype=np.float64)) for r in runs]
-            return ids, marks, [len(r) for r in runs], near, far
-        return work
-    spelling = map_rows(docs.select("doc_id", "mark", "text"), start,
-                        "doc_id long, mark long, n_tokens long, by_byte_near double, by_byte_far double")
-    # Rows with the same id and text are scored as one and repeated at the end.
-    both = spelling.unionByName(phrase_losses(docs), allowMissingColumns=True).groupBy("doc_id", "mark").agg(
-        F.count("n_tokens").alias("copies"), F.max("n_tokens").alias("n_tokens"),
-        *(F.max(f"by_byte_{m}").alias(f"by_byte_{m}") for m in ("near", "far")),
-        *(F.coalesce(F.sum(m) / F.sum("own"), F.lit(0.0)).alias(m) for m in ("near", "far")))
-    return (both.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
-            .select("doc_id", "n_tokens", (F.col("by_byte_near") + F.col("near")).alias("target_loss"),
-                    (F.col("by_byte_far") + F.col("far")).alias("background_loss"))
-            .withColumn("difference", F.col("background_loss") - F.col("target_loss")))
+    kind = dict(docs.dtypes)["doc_id"]
+    chars = docs.agg(F.sum(F.length("text"))).first()[0] or 0
+    parts = -(-chars // batch_chars) or 1
+    rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), F.lit(False).alias("target")).unionByName(
+        targets.filter("doc_id is not null").select(F.col("doc_id").cast(kind), F.lit("").alias("text"), F.lit(True).alias("target")))
+    batches = rows.withColumn("batch", F.pmod(F.xxhash64("doc_id"), F.lit(parts)).cast("int")).groupBy("batch")
+
+    def send(rows: pa.Table) -> pa.Table:
+        _, found, aimed = read_batch(rows)
+        order, ends = parts_of(found.keys, parts)
+        counts = found.keys, found.count(), found.count(aimed[found.doc].astype(np.float64))
+        columns = [[pack(part) for part in np.split(c[order], ends[:-1])] for c in counts]
+        return pa.table({"part": pa.array(range(parts), pa.int32()),
+                         "batch": pa.array([rows.column("batch")[0].as_py()] * parts, pa.int32()),
+                         **{name: pa.array(c, pa.binary()) for name, c in zip(("keys", "n", "aimed"), columns)}})
+
+    def add_up(rows: pa.Table) -> pa.Table:
+        keys = [unpack(k) for k in rows.column("keys").to_pylist()]
+        _, at = np.unique(np.concatenate(keys), return_inverse=True)
+        ends = np.cumsum([len(k) for k in keys])[:-1]
+        out = {"part": rows.column("part"), "batch": rows.column("batch")}
+        for name in ("n", "aimed"):
+            counts = np.concatenate([unpack(c) for c in rows.column(name).to_pylist()])
+            others = np.bincount(at, counts).astype(np.int64)[at] - counts
+            out[name] = pa.array([pack(part) for part in np.split(others, ends)], pa.binary())
+        return pa.table(out)
+
+    def score(rows: pa.Table, others: pa.Table) -> pa.Table:
+        docs, found, aimed = read_batch(rows)
+        order, _ = parts_of(found.keys, parts)
+        others = others.sort_by("part")
+        totals = []
+        for name, own in (("n", found.count()), ("aimed", found.count(aimed[found.doc].astype(np.float64)))):
+            own[order] += np.concatenate([unpack(c) for c in others.column(name).to_pylist()])
+            totals.append(own)
+        size = np.bincount(found.doc, minlength=len(aimed))
+        near, far = (np.bincount(found.doc, x, len(aimed)) / np.maximum(size, 1) for x in losses(found, aimed, *totals))
+        return pa.table({"doc_id": docs.column("doc_id"), "n_tokens": size, "target_loss": near, "background_loss": far,
+                         "difference": far - near})
+
+    others = (batches.applyInArrow(send, "part int, batch int, keys binary, n binary, aimed binary")
+              .groupBy("part").applyInArrow(add_up, "part int, batch int, n binary, aimed binary"))
+    return batches.cogroup(others.groupBy("batch")).applyInArrow(
+        score, f"doc_id {kind}, n_tokens long, target_loss double, background_loss double, difference double")
 
 
 def likeness_to_good_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's difference toward the documents labelled as good."""
-    docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
-    good = (spark.read.parquet(f"{folder}/labels.parquet").groupBy("doc_id")
-            .agg((F.max("quality") == 1).alias("good")))
-    return cross_entropy_difference(docs.join(good.hint("merge"), "doc_id", "left"), F.col("good"))
+    good = spark.read.parquet(f"{folder}/labels.parquet").filter("quality = 1").select("doc_id")
+    return cross_entropy_difference(spark.read.parquet(f"{folder}/documents.parquet"), good)

@@ -2,12 +2,15 @@
 
 import random
 from collections import Counter
+from math import log
+from statistics import fmean
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.charmodel import CLASSES, count_grams, log_probabilities
-from ledgerlens.llm.selection import cross_entropy_difference
+from ledgerlens.llm.selection import WORDS, cross_entropy_difference
 
 
 def test_counts_and_scores(spark):
@@ -21,13 +24,13 @@ def test_counts_and_scores(spark):
         last = counts.reshape(-1, 32).sum(axis=0)
         assert {c: last[c] for c in plain} == dict(plain)
     assert np.allclose(np.exp(log_probabilities(everything)).reshape(-1, 32).sum(axis=1), 1, atol=1e-4)
-    got = cross_entropy_difference(docs, F.col("aimed")).collect()
+    got = cross_entropy_difference(docs, docs.filter("aimed")).collect()
     assert len(got) == len(rows) + len(odd)
     score = {r.doc_id: r.difference for r in got}
     near = [score[i] for i, t, on in rows if on and len(t) > 20]
     far = [score[i] for i, t, on in rows if not on and len(t) > 20]
     assert min(near) > max(far)
-    assert cross_entropy_difference(docs.limit(0), F.col("aimed")).count() == 0
+    assert cross_entropy_difference(docs.limit(0), docs.filter("aimed")).count() == 0
 
 
 def test_words_count_in_every_script(spark):
@@ -39,5 +42,42 @@ def test_words_count_in_every_script(spark):
             words = (sea if i % 2 else money).split()
             rows.append((len(rows), " ".join(rng.choices(words, k=12)), bool(i % 2) and i < 40, bool(i % 2)))
     docs = spark.createDataFrame(rows, "doc_id long, text string, aimed boolean, sea boolean")
-    got = {r.doc_id: r.difference for r in cross_entropy_difference(docs, F.col("aimed")).collect()}
+    got = {r.doc_id: r.difference for r in cross_entropy_difference(docs, docs.filter("aimed")).collect()}
     assert min(got[i] for i, _, _, sea in rows if sea) > max(got[i] for i, _, _, sea in rows if not sea)
+
+
+def plain_losses(rows, aimed):
+    """Mean losses of every document by counting all the others."""
+    words = [WORDS.findall((t or "").lower()) for _, t in rows]
+    out = []
+    for i, own in enumerate(words):
+        counts = []
+        for group in ([w for j, w in enumerate(words) if j != i], [w for j, w in enumerate(words) if j != i and aimed[j]]):
+            counts.append((Counter(x for w in group for x in [None, *w] if w), Counter(p for w in group for p in zip([None, *w], w)),
+                           sum(map(len, group))))
+        (n, pairs, total), (n_aimed, pairs_aimed, total_aimed) = counts
+        near, far = [], []
+        for pair in zip([None, *own], own):
+            before, word = pair
+            alone = max(n[word], 1) / (total + 1)
+            far.append(-log((pairs[pair] / max(n[before], 1) + alone) / 2))
+            alone = (n_aimed[word] / max(total_aimed, 1) + alone) / 2
+            near.append(-log((pairs_aimed[pair] / max(n_aimed[before], 1) + alone) / 2))
+        out.append((len(own), fmean(near or [0]), fmean(far or [0])))
+    return out
+
+
+@pytest.mark.parametrize("batch_chars", [1 << 24, 150])
+def test_losses_equal_a_plain_count(spark, batch_chars):
+    rng = random.Random(8)
+    rows = [(i, " ".join(rng.choices(["a", "a", "A", "bee", "cé", "海船", "1492", "--"], k=rng.randrange(12)))) for i in range(80)]
+    rows += [(None, None), (80, ""), (81, "once only"), (82, "a " * 500), (5, "a bee")]
+    targets = [(i,) for i in range(0, 80, 3)] + [(3,), (None,), (999,)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("batch", F.lit("x"))
+    got = cross_entropy_difference(docs, spark.createDataFrame(targets, "doc_id long"), batch_chars)
+    expected = plain_losses(rows, [i is not None and (i,) in targets for i, _ in rows])
+    key = lambda r: (r[0] is None, r[0] or 0, r[1], r[2])
+    got = sorted(((r.doc_id, r.n_tokens, r.target_loss, r.background_loss) for r in got.collect()), key=key)
+    expected = sorted(((i, *e) for (i, _), e in zip(rows, expected)), key=key)
+    assert [g[:2] for g in got] == [e[:2] for e in expected]
+    assert np.allclose([g[2:] for g in got], [e[2:] for e in expected])
