@@ -3,9 +3,9 @@
 Two models give every word a probability after the word before it. The
 background model counts words and pairs of neighbouring words over all
 documents, the target model over the target documents; both share the
-vocabulary of all documents. A document's score is its mean loss under the
-background model less that under the target model, so higher scores are closer
-to the target.
+vocabulary of all documents, and spell words that are new to it letter by letter.
+A document's score is its mean loss under the background model less that under
+the target model, so higher scores are closer to the target.
 
 The counts grow with the corpus, so no task holds them all. Documents are dealt
 into batches. Each batch sends every different phrase once, however many of its
@@ -25,9 +25,13 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlens.llm.charmodel import count_grams, grams, log_probabilities
+
 # Scripts written without spaces between words (Thai to Khmer, kana, Chinese): each character is a word.
 UNSPACED = r"฀-໿က-႟ក-៿぀-ヿ㐀-鿿豈-﫿\U00020000-\U0003ffff"
 WORDS = re.compile(rf"[{UNSPACED}]|[^\W{UNSPACED}]+")
+# The least chance of a spelling; longer new words than this are all alike.
+TINY = 1e-30
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -46,6 +50,7 @@ class Phrases:
     before: np.ndarray
     pair: np.ndarray
     any_word: int
+    vocabulary: list[str]
 
     def count(self, weights: np.ndarray | None = None) -> np.ndarray:
         """How often each phrase occurs, or the sum of its words' ``weights``."""
@@ -77,7 +82,7 @@ def phrases(texts: list[str]) -> Phrases:
     first, second = marks[pairs // (start + 1)], marks[pairs % (start + 1)]
     mixed = (first * FACTOR ^ second) * FACTOR
     return Phrases(np.concatenate([marks, mixed ^ mixed >> np.uint64(31)]), np.repeat(np.arange(len(texts)), sizes),
-                   word, before, pair + start + 2, start + 1)
+                   word, before, pair + start + 2, start + 1, list(number))
 
 
 def pack(numbers: np.ndarray) -> bytes:
@@ -92,11 +97,12 @@ def unpack(data: bytes) -> np.ndarray:
     return out.view("<u8").ravel().astype(np.int64)
 
 
-def parts_of(keys: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray]:
-    """The order of ``keys`` by size, and where each of ``parts`` equal ranges of hashes ends in it."""
+def parts_of(keys: np.ndarray, parts: int) -> tuple[np.ndarray, dict[int, slice]]:
+    """The order of ``keys`` by size, and the slice of it that each of ``parts`` ranges of hashes has, if any."""
     order = np.argsort(keys)
-    upto = np.array([((i + 1) << 64) // parts - 1 for i in range(parts)], np.uint64)
-    return order, np.searchsorted(keys[order], upto, "right")
+    part = (keys[order] >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)
+    found, first = np.unique(part, return_index=True)
+    return order, {int(p): slice(a, b) for p, a, b in zip(found, first, [*first[1:], len(keys)])}
 
 
 def read_batch(rows: pa.Table) -> tuple[pa.Table, Phrases, np.ndarray]:
@@ -107,12 +113,14 @@ def read_batch(rows: pa.Table) -> tuple[pa.Table, Phrases, np.ndarray]:
         [i in aimed for i in docs.column("doc_id").to_pylist()], bool)
 
 
-def losses(found: Phrases, aimed: np.ndarray, n: np.ndarray, n_aimed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def losses(found: Phrases, aimed: np.ndarray, n: np.ndarray, n_aimed: np.ndarray,
+           letters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Losses of every word under the target and the background model, from the counts of all phrases.
 
     A document's own phrases are left out of the counts that judge it, or rare
-    ones would tell only whether it is a target document itself. All words
-    that no other document has count as one unknown word.
+    ones would tell only whether it is a target document itself. Words that no
+    other document has share the chance of one use, each by its spelling:
+    ``letters`` are the character models of the target and the background.
     """
     inside = aimed[found.doc]
     size = np.bincount(found.doc, minlength=len(aimed))[found.doc]
@@ -122,15 +130,19 @@ def losses(found: Phrases, aimed: np.ndarray, n: np.ndarray, n_aimed: np.ndarray
     (word, word_aimed), (pair, pair_aimed), (before, before_aimed) = (left(at, found.own(of, at)) for of, at in (
         (found.word, found.word), (found.pair, found.pair), (found.word, found.before)))
     total, total_aimed = n[found.any_word] - size, n_aimed[found.any_word] - size * inside
+    new = np.unique(found.word[word == 0])
+    spelled = np.zeros((2, len(found.vocabulary)))
+    for at in new.tolist():
+        spelled[:, at] = np.exp(letters[:, grams(found.vocabulary[at].encode("utf-8", "replace"))].sum(axis=1))
     # Half of each guess is by the pair and half by the word alone, the same way in both models.
-    alone = np.maximum(word, 1) / (total + 1)
-    far = (pair / np.maximum(before, 1) + alone) / 2
-    alone = (word_aimed / np.maximum(total_aimed, 1) + alone) / 2
+    known_near, known_far = (np.where(word > 0, word, np.maximum(s[found.word], TINY)) / (total + 1) for s in spelled)
+    far = (pair / np.maximum(before, 1) + known_far) / 2
+    alone = (word_aimed / np.maximum(total_aimed, 1) + known_near) / 2
     near = (pair_aimed / np.maximum(before_aimed, 1) + alone) / 2
     return -np.log(near), -np.log(far)
 
 
-def cross_entropy_difference(docs: DataFrame, targets: DataFrame, batch_chars: int = 1 << 24) -> DataFrame:
+def cross_entropy_difference(docs: DataFrame, targets: DataFrame, batch_chars: int = 1 << 22) -> DataFrame:
     """(doc_id, n_tokens, target_loss, background_loss, difference) of every row of ``docs``.
 
     ``targets`` has the doc_ids of the target documents. ``n_tokens`` is the
@@ -145,15 +157,19 @@ def cross_entropy_difference(docs: DataFrame, targets: DataFrame, batch_chars: i
     parts = -(-chars // batch_chars) or 1
     rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), F.lit(False).alias("target")).unionByName(
         targets.filter("doc_id is not null").select(F.col("doc_id").cast(kind), F.lit("").alias("text"), F.lit(True).alias("target")))
+    marked = docs.select("doc_id", "text").join(targets.select(F.col("doc_id").cast(kind), F.lit(True).alias("aimed")).distinct(),
+                                                "doc_id", "left")
+    background, aimed = map(log_probabilities, count_grams(marked, F.col("aimed")))
+    models = docs.sparkSession.sparkContext.broadcast(np.stack([aimed, background]))
     batches = rows.withColumn("batch", F.pmod(F.xxhash64("doc_id"), F.lit(parts)).cast("int")).groupBy("batch")
 
     def send(rows: pa.Table) -> pa.Table:
         _, found, aimed = read_batch(rows)
-        order, ends = parts_of(found.keys, parts)
+        order, slices = parts_of(found.keys, parts)
         counts = found.keys, found.count(), found.count(aimed[found.doc].astype(np.float64))
-        columns = [[pack(part) for part in np.split(c[order], ends[:-1])] for c in counts]
-        return pa.table({"part": pa.array(range(parts), pa.int32()),
-                         "batch": pa.array([rows.column("batch")[0].as_py()] * parts, pa.int32()),
+        columns = [[pack(c[order[at]]) for at in slices.values()] for c in counts]
+        return pa.table({"part": pa.array(slices, pa.int32()),
+                         "batch": pa.array([rows.column("batch")[0].as_py()] * len(slices), pa.int32()),
                          **{name: pa.array(c, pa.binary()) for name, c in zip(("keys", "n", "aimed"), columns)}})
 
     def add_up(rows: pa.Table) -> pa.Table:
@@ -169,14 +185,14 @@ def cross_entropy_difference(docs: DataFrame, targets: DataFrame, batch_chars: i
 
     def score(rows: pa.Table, others: pa.Table) -> pa.Table:
         docs, found, aimed = read_batch(rows)
-        order, _ = parts_of(found.keys, parts)
-        others = others.sort_by("part")
-        totals = []
-        for name, own in (("n", found.count()), ("aimed", found.count(aimed[found.doc].astype(np.float64)))):
-            own[order] += np.concatenate([unpack(c) for c in others.column(name).to_pylist()])
-            totals.append(own)
+        order, slices = parts_of(found.keys, parts)
+        totals = found.count(), found.count(aimed[found.doc].astype(np.float64))
+        for row in others.to_pylist():
+            at = order[slices[row["part"]]]
+            for total, name in zip(totals, ("n", "aimed")):
+                total[at] += unpack(row[name])
         size = np.bincount(found.doc, minlength=len(aimed))
-        near, far = (np.bincount(found.doc, x, len(aimed)) / np.maximum(size, 1) for x in losses(found, aimed, *totals))
+        near, far = (np.bincount(found.doc, x, len(aimed)) / np.maximum(size, 1) for x in losses(found, aimed, *totals, models.value))
         return pa.table({"doc_id": docs.column("doc_id"), "n_tokens": size, "target_loss": near, "background_loss": far,
                          "difference": far - near})
 
