@@ -25,13 +25,13 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.charmodel import count_grams, grams, log_probabilities
+from ledgerlens.llm.charmodel import grams
 
 # Scripts written without spaces between words (Thai to Khmer, kana, Chinese): each character is a word.
 UNSPACED = r"฀-໿က-႟ក-៿぀-ヿ㐀-鿿豈-﫿\U00020000-\U0003ffff"
 WORDS = re.compile(rf"[{UNSPACED}]|[^\W{UNSPACED}]+")
-# The least chance of a spelling; longer new words than this are all alike.
-TINY = 1e-30
+# The least chance of a spelling, as a logarithm; longer new words are all alike.
+LEAST = -70.0
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -40,8 +40,11 @@ class Phrases:
     """The words of some documents and what they are counted by.
 
     ``keys`` are hashes of the phrases: each word, the start of a text, any
-    word at all, and each pair of neighbours. The other arrays have a place in
-    ``keys`` for each word of the documents, and ``doc`` the word's document.
+    word at all, each pair of neighbours, and what the words are spelled with.
+    ``word``, ``before`` and ``pair`` have a place in ``keys`` for each word of
+    the documents, and ``doc`` the word's document. For each letter of each
+    different word, ``speller`` has the word and ``letters`` the places of the
+    letter with the three before it, of these three, and of the letter alone.
     """
 
     keys: np.ndarray
@@ -50,17 +53,27 @@ class Phrases:
     before: np.ndarray
     pair: np.ndarray
     any_word: int
-    vocabulary: list[str]
+    speller: np.ndarray
+    letters: np.ndarray
 
     def count(self, weights: np.ndarray | None = None) -> np.ndarray:
         """How often each phrase occurs, or the sum of its words' ``weights``."""
         first = self.before == self.any_word - 1
         out = sum(np.bincount(at, w, len(self.keys)) for at, w in (
             (self.word, weights), (self.pair, weights),
-            (self.before[first], None if weights is None else weights[first])))
-        out[self.any_word] = len(self.doc) if weights is None else weights.sum()
+            (self.before[first], None if weights is None else weights[first]))).astype(np.float64)
+        uses = out[self.speller]
+        out += np.bincount(self.letters.ravel(), np.tile(uses, 3), len(self.keys))
+        out[self.any_word], out[-1] = len(self.doc) if weights is None else weights.sum(), uses.sum()
         return out.astype(np.int64)
 
+    def spelled(self, n: np.ndarray) -> np.ndarray:
+        """The chance of each different word by its letters, from the counts of all phrases."""
+        run, context, letter = n[self.letters]
+        alone = (letter + 1) / (n[-1] + 32)
+        chance = np.log((run + 4 * alone) / (context + 4))
+        return np.exp(np.maximum(np.bincount(self.speller, chance, self.any_word - 1), LEAST))
+
     def own(self, of: np.ndarray, at: np.ndarray) -> np.ndarray:
         """How often the document of each word has the phrase ``at`` among ``of``; once if not at all, as its start."""
         codes, count = np.unique(self.doc * len(self.keys) + of, return_counts=True)
@@ -81,8 +94,14 @@ def phrases(texts: list[str]) -> Phrases:
     pairs, pair = np.unique(before * (start + 1) + word, return_inverse=True)
     first, second = marks[pairs // (start + 1)], marks[pairs % (start + 1)]
     mixed = (first * FACTOR ^ second) * FACTOR
-    return Phrases(np.concatenate([marks, mixed ^ mixed >> np.uint64(31)]), np.repeat(np.arange(len(texts)), sizes),
-                   word, before, pair + start + 2, start + 1, list(number))
+    runs = [grams(w.encode("utf-8", "replace")).astype(np.int64) for w in number]
+    run = np.concatenate([np.zeros(0, np.int64), *runs])
+    codes, letters = np.unique(np.stack([run, run >> 5 | 1 << 32, run & 31 | 2 << 32]), return_inverse=True)
+    spelling = np.append(codes, 3 << 32).astype(np.uint64) * FACTOR
+    keys = np.concatenate([marks, mixed ^ mixed >> np.uint64(31), spelling ^ spelling >> np.uint64(29)])
+    return Phrases(keys, np.repeat(np.arange(len(texts)), sizes),
+                   word, before, pair + start + 2, start + 1,
+                   np.repeat(np.arange(start), [len(r) for r in runs]), letters.reshape(3, -1) + len(marks) + len(pairs))
 
 
 def pack(numbers: np.ndarray) -> bytes:
@@ -113,14 +132,12 @@ def read_batch(rows: pa.Table) -> tuple[pa.Table, Phrases, np.ndarray]:
         [i in aimed for i in docs.column("doc_id").to_pylist()], bool)
 
 
-def losses(found: Phrases, aimed: np.ndarray, n: np.ndarray, n_aimed: np.ndarray,
-           letters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def losses(found: Phrases, aimed: np.ndarray, n: np.ndarray, n_aimed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Losses of every word under the target and the background model, from the counts of all phrases.
 
     A document's own phrases are left out of the counts that judge it, or rare
     ones would tell only whether it is a target document itself. Words that no
-    other document has share the chance of one use, each by its spelling:
-    ``letters`` are the character models of the target and the background.
+    other document has share the chance of one use, each by its spelling.
     """
     inside = aimed[found.doc]
     size = np.bincount(found.doc, minlength=len(aimed))[found.doc]
@@ -130,12 +147,9 @@ def losses(found: Phrases, aimed: np.ndarray, n: np.ndarray, n_aimed: np.ndarray
     (word, word_aimed), (pair, pair_aimed), (before, before_aimed) = (left(at, found.own(of, at)) for of, at in (
         (found.word, found.word), (found.pair, found.pair), (found.word, found.before)))
     total, total_aimed = n[found.any_word] - size, n_aimed[found.any_word] - size * inside
-    new = np.unique(found.word[word == 0])
-    spelled = np.zeros((2, len(found.vocabulary)))
-    for at in new.tolist():
-        spelled[:, at] = np.exp(letters[:, grams(found.vocabulary[at].encode("utf-8", "replace"))].sum(axis=1))
     # Half of each guess is by the pair and half by the word alone, the same way in both models.
-    known_near, known_far = (np.where(word > 0, word, np.maximum(s[found.word], TINY)) / (total + 1) for s in spelled)
+    known_near, known_far = (
+        np.where(word > 0, word, found.spelled(c)[found.word]) / (total + 1) for c in (n_aimed, n))
     far = (pair / np.maximum(before, 1) + known_far) / 2
     alone = (word_aimed / np.maximum(total_aimed, 1) + known_near) / 2
     near = (pair_aimed / np.maximum(before_aimed, 1) + alone) / 2
@@ -157,10 +171,6 @@ def cross_entropy_difference(docs: DataFrame, targets: DataFrame, batch_chars: i
     parts = -(-chars // batch_chars) or 1
     rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), F.lit(False).alias("target")).unionByName(
         targets.filter("doc_id is not null").select(F.col("doc_id").cast(kind), F.lit("").alias("text"), F.lit(True).alias("target")))
-    marked = docs.select("doc_id", "text").join(targets.select(F.col("doc_id").cast(kind), F.lit(True).alias("aimed")).distinct(),
-                                                "doc_id", "left")
-    background, aimed = map(log_probabilities, count_grams(marked, F.col("aimed")))
-    models = docs.sparkSession.sparkContext.broadcast(np.stack([aimed, background]))
     batches = rows.withColumn("batch", F.pmod(F.xxhash64("doc_id"), F.lit(parts)).cast("int")).groupBy("batch")
 
     def send(rows: pa.Table) -> pa.Table:
@@ -192,7 +202,7 @@ def cross_entropy_difference(docs: DataFrame, targets: DataFrame, batch_chars: i
             for total, name in zip(totals, ("n", "aimed")):
                 total[at] += unpack(row[name])
         size = np.bincount(found.doc, minlength=len(aimed))
-        near, far = (np.bincount(found.doc, x, len(aimed)) / np.maximum(size, 1) for x in losses(found, aimed, *totals, models.value))
+        near, far = (np.bincount(found.doc, x, len(aimed)) / np.maximum(size, 1) for x in losses(found, aimed, *totals))
         return pa.table({"doc_id": docs.column("doc_id"), "n_tokens": size, "target_loss": near, "background_loss": far,
                          "difference": far - near})
 

@@ -2,7 +2,7 @@
 
 import random
 from collections import Counter
-from math import log
+from math import log, prod
 from statistics import fmean
 
 import numpy as np
@@ -46,10 +46,21 @@ def test_words_count_in_every_script(spark):
     assert min(got[i] for i, _, _, sea in rows if sea) > max(got[i] for i, _, _, sea in rows if not sea)
 
 
-def plain_losses(rows, aimed, letters):
+def plain_spelling(words):
+    """The chance of a word by its letters, each after the three before it."""
+    runs, contexts, letters = Counter(), Counter(), Counter()
+    for g in (g for w in words for g in grams(w.encode()).tolist()):
+        runs[g] += 1
+        contexts[g >> 5] += 1
+        letters[g & 31] += 1
+    return lambda word: prod((runs[g] + 4 * (letters[g & 31] + 1) / (letters.total() + 32)) / (contexts[g >> 5] + 4)
+                             for g in grams(word.encode()).tolist())
+
+
+def plain_losses(rows, aimed):
     """Mean losses of every document by counting all the others."""
     words = [WORDS.findall((t or "").lower()) for _, t in rows]
-    out = []
+    out, spell = [], [plain_spelling([w for own, on in zip(words, aimed) if on or every for w in own]) for every in (False, True)]
     for i, own in enumerate(words):
         counts = []
         for group in ([w for j, w in enumerate(words) if j != i], [w for j, w in enumerate(words) if j != i and aimed[j]]):
@@ -59,7 +70,7 @@ def plain_losses(rows, aimed, letters):
         near, far = [], []
         for pair in zip([None, *own], own):
             before, word = pair
-            by_target, by_all = (n[word] or max(np.exp(m[grams(word.encode())].sum()), 1e-30) for m in letters)
+            by_target, by_all = (n[word] or chance(word) for chance in spell)
             far.append(-log((pairs[pair] / max(n[before], 1) + by_all / (total + 1)) / 2))
             alone = (n_aimed[word] / max(total_aimed, 1) + by_target / (total + 1)) / 2
             near.append(-log((pairs_aimed[pair] / max(n_aimed[before], 1) + alone) / 2))
@@ -76,11 +87,9 @@ def test_losses_equal_a_plain_count(spark, batch_chars):
     docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("batch", F.lit("x"))
     got = cross_entropy_difference(docs, spark.createDataFrame(targets, "doc_id long"), batch_chars)
     aimed = [i is not None and (i,) in targets for i, _ in rows]
-    marked = spark.createDataFrame([(t, on) for (_, t), on in zip(rows, aimed)], "text string, aimed boolean")
-    expected = plain_losses(rows, aimed, [log_probabilities(c) for c in count_grams(marked, F.col("aimed"))][::-1])
+    expected = plain_losses(rows, aimed)
     key = lambda r: (r[0] is None, r[0] or 0, r[1], r[2])
     got = sorted(((r.doc_id, r.n_tokens, r.target_loss, r.background_loss) for r in got.collect()), key=key)
     expected = sorted(((i, *e) for (i, _), e in zip(rows, expected)), key=key)
     assert [g[:2] for g in got] == [e[:2] for e in expected]
-    # Character counts at the ends of texts differ a little with the partitions; only document 81 has new words to spell.
-    assert all(np.allclose(g[2:], e[2:], rtol=0.01 if g[0] == 81 else 1e-5) for g, e in zip(got, expected))
+    assert np.allclose([g[2:] for g in got], [e[2:] for e in expected])
