@@ -28,7 +28,7 @@ from ledgerlens.operators.report import (artifact_name, audit_report_dataset as
 from ledgerlens.session import fresh_dir
 from ledgerlens.sources.tables import AuditTables, register_runs
 from ledgerlens.plans.store import (publish_reports, read_reports, stage_registers, store_audit_results as _store,
-                                    with_stored, write_all, write_concurrently)
+                                    store_audits, with_stored, write_all, write_concurrently)
 
 log = logging.getLogger(__name__)
 
@@ -124,11 +124,16 @@ class RegisterAudit:
         log.info("batch %s staged", batch_id)
         write_concurrently([(s.scorecard, f"{out_dir}/scorecard/batch_id={batch_id}", "parquet"),
                             (s.summaries, f"{out_dir}/category_summaries/batch_id={batch_id}", "parquet")])
-        documents = publish_reports(s.report, f"{out_dir}/reports/batch_id={batch_id}")
         log.info("batch %s measured", batch_id)
-        _store(s.tagged, s.runs.join(documents.select("audit_id", "report_url"), "audit_id", "left"),
-               f"{out_dir}/history", batch_id)
+        _store(s.tagged, s.runs, f"{out_dir}/history", batch_id)
         log.info("batch %s stored", batch_id)
+        # The audits are stored whatever becomes of their documents.
+        try:
+            documents = publish_reports(s.report, f"{out_dir}/reports/batch_id={batch_id}")
+            store_audits(s.runs.join(documents.select("audit_id", "report_url"), "audit_id", "left"),
+                         f"{out_dir}/history", batch_id)
+        except Exception:
+            log.exception("batch %s has no reports", batch_id)
         return s.tagged
 
 

@@ -31,19 +31,23 @@ def finding_id():
 def store_audit_results(tagged: DataFrame, runs: DataFrame, history_dir: str, batch_id: str) -> DataFrame:
     """Write the batch's findings then its audit rows under ``history_dir``.
 
-    Runs may carry the location of their report as ``report_url``. Returns the
-    stored finding rows of the batch, read back from storage.
+    Returns the stored finding rows of the batch, read back from storage.
     """
     findings = tagged.join(runs.select("audit_id", "requested_at"), "audit_id").select(
         finding_id().alias("id"), "audit_id", "issue_type", details_json(tagged).alias("details"),
         "fingerprint", "is_repeat", F.col("requested_at").alias("timestamp"))
     folder = f"{history_dir}/audit_findings/batch_id={batch_id}"
     findings.write.mode("overwrite").parquet(folder)
+    store_audits(runs, history_dir, batch_id)
+    return tagged.sparkSession.read.schema(findings.schema).parquet(folder)
+
+
+def store_audits(runs: DataFrame, history_dir: str, batch_id: str) -> None:
+    """Write the batch's audit rows. Runs may carry the location of their report as ``report_url``."""
     location = F.col("report_url") if "report_url" in runs.columns else F.lit(None).cast("string")
     audits = runs.select(F.col("audit_id").alias("id"), "user_id", "company_name",
                          F.col("requested_at").alias("timestamp"), location.alias("report_url"))
     audits.write.mode("overwrite").parquet(f"{history_dir}/audits/batch_id={batch_id}")
-    return tagged.sparkSession.read.schema(findings.schema).parquet(folder)
 
 
 def with_stored(spark: SparkSession, table: DataFrame, history_dir: str, name: str, batch_id: str) -> DataFrame:
@@ -76,14 +80,43 @@ def write_all(spark: SparkSession, stage: str, tables: dict) -> dict:
 def publish_reports(report: DataFrame, folder: str) -> DataFrame:
     """Write each audit's report as a JSON document of its own, in a folder named after the audit.
 
-    Replaces what ``folder`` held. Returns the documents as written, with their location.
+    Replaces what ``folder`` held. When a document cannot be written, the
+    reports are written in two halves, and so on down to that document, which
+    is left out. Returns the documents as written, with their location.
     """
-    report.withColumn("of_audit", F.col("audit_id")).write.mode("overwrite").partitionBy("of_audit").json(folder)
-    return read_reports(report.sparkSession, folder, report.schema)
+    spark = report.sparkSession
+
+    def write(part: DataFrame, mode: str) -> None:
+        (part.withColumn("of_audit", F.col("audit_id")).write.mode(mode).option("partitionOverwriteMode", "static")
+         .partitionBy("of_audit").json(folder))
+
+    def halves(bits: int, value: int) -> None:
+        for bit in (0, 1):
+            half = F.pmod(F.xxhash64("audit_id"), F.lit(2 << bits)) == value + (bit << bits)
+            part = report.filter(half)
+            audits = [r.audit_id for r in part.select("audit_id").distinct().limit(2).collect()]
+            try:
+                if audits:
+                    write(part, "append")
+            except Exception as e:  # the other reports are written all the same
+                if len(audits) == 1:
+                    log.error("no report for audit %s: %s", audits[0], e)
+                else:
+                    halves(bits + 1, value + (bit << bits))
+
+    try:
+        write(report, "overwrite")
+    except Exception as e:
+        log.warning("some reports cannot be written: %s", e)
+        write(spark.createDataFrame([], report.schema), "overwrite")  # fails where nothing can be written at all
+        halves(0, 0)
+    return read_reports(spark, folder, report.schema)
 
 
 def read_reports(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
-    """The report documents under ``folder`` with their location as ``report_url``."""
+    """The report documents under ``folder``, if there are any, with their location as ``report_url``."""
+    if not folder_exists(spark, folder):
+        return spark.createDataFrame([], schema).withColumn("report_url", F.lit(None).cast("string"))
     return spark.read.schema(schema).option("recursiveFileLookup", True).json(folder).select(
         "*", F.col("_metadata.file_path").alias("report_url"))
 
