@@ -94,14 +94,27 @@ def phrases(texts: list[str]) -> Phrases:
     pairs, pair = np.unique(before * (start + 1) + word, return_inverse=True)
     first, second = marks[pairs // (start + 1)], marks[pairs % (start + 1)]
     mixed = (first * FACTOR ^ second) * FACTOR
-    runs = [grams(w.encode("utf-8", "replace")).astype(np.int64) for w in number]
-    run = np.concatenate([np.zeros(0, np.int64), *runs])
-    codes, letters = np.unique(np.stack([run, run >> 5 | 1 << 32, run & 31 | 2 << 32]), return_inverse=True)
-    spelling = np.append(codes, 3 << 32).astype(np.uint64) * FACTOR
+    speller, run = spellings(list(number))
+    codes = np.stack([run, (run >> 5) + (1 << 20), (run & 31) + (1 << 21)])
+    used = np.zeros((1 << 21) + 32, bool)
+    used[codes] = True
+    letters, codes = (np.cumsum(used) - 1)[codes], np.flatnonzero(used)
+    spelling = np.append(codes, 1 << 32).astype(np.uint64) * FACTOR
     keys = np.concatenate([marks, mixed ^ mixed >> np.uint64(31), spelling ^ spelling >> np.uint64(29)])
     return Phrases(keys, np.repeat(np.arange(len(texts)), sizes),
                    word, before, pair + start + 2, start + 1,
-                   np.repeat(np.arange(start), [len(r) for r in runs]), letters.reshape(3, -1) + len(marks) + len(pairs))
+                   speller, letters + len(marks) + len(pairs))
+
+
+def spellings(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """For each letter of each word, and its end: the word's number, and the run of the letter and the three before it."""
+    data = [w.encode("utf-8", "replace") for w in words]
+    size = np.array([len(w) for w in data], np.int64)
+    run = grams(b"\n\n\n".join(data)).astype(np.int64)
+    word = np.repeat(np.arange(len(words)), size + 3)[:len(run)]
+    # Of the three blanks between two words the first ends a word, and the others belong to none.
+    inside = np.arange(len(word)) - (np.cumsum(size + 3) - size - 3)[word] <= size[word]
+    return word[inside], run[:len(word)][inside]
 
 
 def pack(numbers: np.ndarray) -> bytes:
