@@ -16,12 +16,12 @@ other batches counted.
 from __future__ import annotations
 
 import re
-from collections import defaultdict
+import sys
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,6 +33,8 @@ WORDS = re.compile(rf"[{UNSPACED}]|[^\W{UNSPACED}]+")
 # The least chance of a spelling, as a logarithm; longer new words are all alike.
 LEAST = -70.0
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
+# Words hashed at once, which bounds the memory that it takes.
+LOT = 1 << 16
 
 
 @dataclass
@@ -82,19 +84,50 @@ class Phrases:
         return np.where(codes[place] == wanted, count[place], 1) if len(codes) else count
 
 
+@cache
+def kinds() -> np.ndarray:
+    """What each code point is: 1 a part of a word, 2 a word of its own, 0 neither."""
+    points, out = "".join(map(chr, range(sys.maxunicode + 1))), np.zeros(sys.maxunicode + 1, np.uint8)
+    for found in re.finditer(f"[{UNSPACED}]+", points):
+        out[slice(*found.span())] = 2
+    for found in WORDS.finditer(points.translate(dict.fromkeys(np.flatnonzero(out).tolist(), " "))):
+        out[slice(*found.span())] = 1
+    return out
+
+
+def split(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where each match of ``WORDS`` in ``text`` starts and ends, and its hash."""
+    points = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
+    kind = np.zeros(len(points) + 2, np.uint8)
+    kind[1:-1] = kinds()[points]
+    cut = (kind[1:] != kind[:-1]) | (kind[1:] == 2)
+    start, end = np.flatnonzero(cut & (kind[1:] > 0)), np.flatnonzero(cut & (kind[:-1] > 0))
+    marks = np.zeros(len(start), np.uint64)
+    for at in range(0, len(start), LOT):
+        first, last = start[at:at + LOT], end[at:at + LOT][-1]
+        # A word's hash is the sum of those of its code points, each taken with its place in the word.
+        place = np.arange(first[0], last) - np.repeat(first, np.diff(first, append=last))
+        mixed = (points[first[0]:last] + (place.astype(np.uint64) << np.uint64(21)) + np.uint64(1)) * FACTOR
+        mixed = (mixed ^ mixed >> np.uint64(32)) * FACTOR
+        mixed = (mixed ^ mixed >> np.uint64(29)) * FACTOR
+        mixed[kind[first[0] + 1:last + 1] == 0] = 0
+        marks[at:at + LOT] = np.add.reduceat(mixed, first - first[0])
+    return start, end, marks
+
+
 def phrases(texts: list[str]) -> Phrases:
-    number: defaultdict[str, int] = defaultdict()
-    number.default_factory = number.__len__
-    rows = [np.fromiter(map(number.__getitem__, WORDS.findall(t.lower())), np.int64) for t in texts]
-    sizes = np.array([len(r) for r in rows], np.int64)
-    word = np.concatenate([np.zeros(0, np.int64), *rows])
-    start, before = len(number), np.roll(word, 1)
+    texts = [t.lower() for t in texts]
+    text = "\n".join(texts)
+    starts, ends, marks = split(text)
+    marks, seen, word = np.unique(marks, return_index=True, return_inverse=True)
+    marks = np.append(marks, np.array([1, 2], np.uint64))
+    sizes = np.diff(np.searchsorted(starts, np.cumsum([0, *(len(t) + 1 for t in texts)])))
+    start, before = len(seen), np.roll(word, 1)
     before[(np.cumsum(sizes) - sizes)[sizes > 0]] = start
-    marks = np.array([xxhash.xxh64_intdigest(w.encode("utf-8", "replace")) for w in number] + [1, 2], np.uint64)
     pairs, pair = np.unique(before * (start + 1) + word, return_inverse=True)
     first, second = marks[pairs // (start + 1)], marks[pairs % (start + 1)]
     mixed = (first * FACTOR ^ second) * FACTOR
-    speller, run = spellings(list(number))
+    speller, run = spellings([text[a:b] for a, b in zip(starts[seen].tolist(), ends[seen].tolist())])
     codes = np.stack([run, (run >> 5) + (1 << 20), (run & 31) + (1 << 21)])
     used = np.zeros((1 << 21) + 32, bool)
     used[codes] = True
@@ -108,13 +141,12 @@ def phrases(texts: list[str]) -> Phrases:
 
 def spellings(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """For each letter of each word, and its end: the word's number, and the run of the letter and the three before it."""
-    data = [w.encode("utf-8", "replace") for w in words]
-    size = np.array([len(w) for w in data], np.int64)
-    run = grams(b"\n\n\n".join(data)).astype(np.int64)
-    word = np.repeat(np.arange(len(words)), size + 3)[:len(run)]
+    data = "\n\n\n".join(words).encode("utf-8", "replace") + b"\n" * bool(words)
+    blanks = np.frombuffer(data, np.uint8) == 10
+    word, place = np.divmod(np.cumsum(blanks) - blanks, 3)
     # Of the three blanks between two words the first ends a word, and the others belong to none.
-    inside = np.arange(len(word)) - (np.cumsum(size + 3) - size - 3)[word] <= size[word]
-    return word[inside], run[:len(word)][inside]
+    inside = place == 0
+    return word[inside], grams(data)[:len(data)][inside].astype(np.int64)
 
 
 def pack(numbers: np.ndarray) -> bytes:
