@@ -6,6 +6,8 @@ counts) so the tests that compare them with the Spark jobs check the jobs'
 rewrites independently.
 """
 
+from ledgerlens.config import REGISTER_TABLES
+
 # Accounting amount of a text cell: currency marks and separators dropped,
 # '(' as '-', ')' dropped, edge white space trimmed; a number or 0.
 _CLEAN = ("regexp_replace(replace(replace(replace(replace(replace(replace(replace({x}, ',', ''), '₹', ''), "
@@ -88,7 +90,7 @@ g AS (
 SELECT g.audit_id, g.first_row AS source_row_id, 'DUPLICATE_INVOICE' AS issue_type, g.vendor_name AS vendor,
        g.invoice_number, {_money('p.total_invoice_value')} AS amount, 'Found ' || g.n || ' instances.' AS details,
        g.n::BIGINT AS count, g.invoice_date AS invoice_date_text
-FROM g JOIN purchase_register p ON p.row_id = g.first_row
+FROM g JOIN purchase_register p ON p.row_id = g.first_row AND p.audit_id = g.audit_id
 """
 
 _RATES = "(VALUES ('194C', 0.02::DECIMAL(6,4)), ('194J', 0.10::DECIMAL(6,4)), ('194I', 0.10::DECIMAL(6,4))) r(section, rate)"
@@ -744,3 +746,42 @@ SELECT source, doc_type, row_id, audit_id, date_text,
        CASE WHEN NOT slashes THEN {_date('date_text')} WHEN day_first THEN coalesce(d, m) ELSE coalesce(m, d) END AS date, day_first
 FROM ordered
 """
+
+
+def _registers_of_runs(doc_type: str, table: str, columns: list[str]) -> str:
+    """A register with the lines of uploaded files beside the stored ones, under the stored one's name."""
+    return f"""{table} AS (
+    SELECT row_id, audit_id, {', '.join(columns)} FROM main.{table} WHERE audit_id IN {_REG_RUNS}
+    UNION ALL
+    SELECT row_id, audit_id, {', '.join(f'CAST({c} AS VARCHAR)' for c in columns)} FROM uploaded
+    WHERE doc_type = '{doc_type}' AND audit_id IN (SELECT audit_id FROM audit_runs WHERE source = 'uploads'))"""
+
+
+AUDIT_CHECK_COVERAGE = f"""
+WITH uploaded AS ({UPLOAD_REGISTERS}),
+{', '.join(_registers_of_runs(k, *v) for k, v in REGISTER_TABLES.items())},
+present AS (SELECT audit_id, doc_type || '.' || unnest(fields) AS field FROM ({REGISTER_FIELD_PRESENCE})),
+needed AS (SELECT * FROM (VALUES
+    ('DUPLICATE_INVOICE', ['purchase.vendor_name', 'purchase.invoice_number', 'purchase.invoice_date', 'purchase.total_invoice_value']),
+    ('INVOICE_WITHOUT_PO', ['purchase.has_po']),
+    ('TDS_INCORRECT_DEDUCTION', ['tds.vendor_name', 'tds.tds_section', 'tds.tds_deducted', 'tds.amount_paid']),
+    ('TDS_UNKNOWN_SECTION', ['tds.vendor_name', 'tds.tds_section', 'tds.tds_deducted']),
+    ('RISKY_ITC', ['purchase.invoice_number', 'purchase.vendor_gstin', 'purchase.total_invoice_value', 'purchase.vendor_name',
+                   'gstr2b.invoice_number', 'gstr2b.vendor_gstin', 'gstr2b.total_invoice_value']),
+    ('UNCLAIMED_ITC', ['purchase.invoice_number', 'purchase.vendor_gstin', 'purchase.total_invoice_value', 'purchase.vendor_name',
+                       'gstr2b.invoice_number', 'gstr2b.vendor_gstin', 'gstr2b.total_invoice_value']),
+    ('EXCESS_ITC_CLAIMED', ['gstr2b.total_invoice_value', 'gstr3b.itc_claimed'])) AS t(issue_type, fields)),
+checks AS (
+    SELECT r.audit_id, n.issue_type, f.present, list_sort(list_filter(n.fields, lambda x: NOT list_contains(coalesce(f.present, []), x))) AS missing
+    FROM audit_runs r CROSS JOIN needed n
+    LEFT JOIN (SELECT audit_id, list(field) AS present FROM present GROUP BY audit_id) f ON f.audit_id = r.audit_id),
+judged AS (
+    SELECT *, CASE WHEN audit_id IN (SELECT audit_id FROM ({MANIFEST_VALIDATION}) WHERE NOT valid) THEN 'rejected'
+                   WHEN len(missing) > 0 THEN 'skipped'
+                   WHEN issue_type = 'TDS_UNKNOWN_SECTION' AND list_contains(present, 'tds.amount_paid') THEN 'not_needed'
+                   ELSE 'ran' END AS status
+    FROM checks)
+SELECT j.audit_id, j.issue_type, j.status, j.missing, CASE WHEN j.status = 'ran' THEN coalesce(c.n, 0) ELSE 0 END AS finding_count
+FROM judged j LEFT JOIN (SELECT audit_id, issue_type, count(*) AS n FROM ({ALL_FINDINGS}) GROUP BY ALL) c
+    ON c.audit_id = j.audit_id AND c.issue_type = j.issue_type
+"""
