@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.config import REGISTER_FIELDS, REGISTER_TABLES
 from ledgerlens.operators import mapping as mp
+from ledgerlens.operators.amounts import amount_columns
 from ledgerlens.operators.registers import DATE_COLUMNS, column_dates
 from ledgerlens.plans.store import write_all
 from ledgerlens.session import fresh_dir
@@ -58,6 +59,12 @@ def propose_amount_formulas(spark: SparkSession, folder: str) -> DataFrame:
     return mp.propose_amount_formulas(t.upload_files, propose_column_mappings(spark, folder))
 
 
+def formulas_proved_by_values(spark: SparkSession, folder: str) -> DataFrame:
+    """Base, tax and total columns of every uploaded file, told by steady ratios between their amounts."""
+    t = _t(spark, folder)
+    return amount_columns(t.upload_files, t.upload_rows)
+
+
 def accepted_mappings(spark: SparkSession, folder: str, profile: str = "strict") -> DataFrame:
     return accepted(_t(spark, folder), profile).drop("conf")
 
