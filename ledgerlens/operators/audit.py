@@ -5,6 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ledgerlens.config import DEFAULT_RULES, AuditRules
 from ledgerlens.operators.findings import (duplicate_invoices, invoices_without_po, tds_incorrect_deductions,
@@ -23,8 +24,8 @@ class Registers:
     gstr3b: DataFrame
 
     def restrict(self, audits: DataFrame) -> "Registers":
-        """Only the rows of the given audits (a semi join on audit_id)."""
-        keep = audits.select("audit_id")
+        """Only the rows of the given audits (a semi join on audit_id that moves no line)."""
+        keep = F.broadcast(audits.select("audit_id"))
         return Registers(*[df.join(keep, "audit_id", "left_semi")
                            for df in (self.purchase, self.gstr2b, self.tds, self.gstr3b)])
 

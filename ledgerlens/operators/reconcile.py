@@ -41,9 +41,9 @@ def _eligible_audits(purchase: DataFrame, gstr2b: DataFrame) -> DataFrame:
     """Audits whose purchases carry number, GSTIN, total and vendor name and whose
     GSTR-2B carries number, GSTIN and total. GSTR-2B's vendor name counts as
     present once enrichment has run, which the purchase-side requirement
-    already guarantees. Two per-audit tables, joined."""
+    already guarantees. Two per-audit tables, joined, and broadcast to the lines."""
     need = ["invoice_number", "vendor_gstin", "total_invoice_value", "vendor_name"]
-    return eligible_audits(purchase, need).join(eligible_audits(gstr2b, need[:3]), "audit_id")
+    return F.broadcast(eligible_audits(purchase, need).join(eligible_audits(gstr2b, need[:3]), "audit_id"))
 
 
 def _keyed(df: DataFrame) -> DataFrame:

@@ -3,9 +3,8 @@
 A register column is *absent* for an audit when it is null in every row of
 that audit (the audit's file lacked the column). Rules are gated on presence,
 so it is computed once per register as one small row per audit and joined back
-on ``audit_id``. The per-audit table is tiny next to the register: adaptive
-execution broadcasts it when it measures small and otherwise falls back to a
-shuffle join whose skewed partitions it splits.
+on ``audit_id``. That table is broadcast: a few flags for each audit, while a
+shuffle join would move every register line.
 """
 
 from __future__ import annotations
@@ -92,7 +91,7 @@ def with_presence(df: DataFrame) -> DataFrame:
     if all(HAS + c in df.columns for c in cols):
         return df
     agg = df.groupBy("audit_id").agg(*[F.max(F.col(c).isNotNull()).alias(HAS + c) for c in cols])
-    return df.join(agg, "audit_id")
+    return df.join(F.broadcast(agg), "audit_id")
 
 
 def has_flags(df: DataFrame, columns) -> bool:
@@ -114,7 +113,7 @@ def gated(df: DataFrame, present=(), absent=()) -> DataFrame:
     if has_flags(df, [*present, *absent]):
         return df.filter(cond)
     ok = presence(df, [*present, *absent]).filter(cond).select("audit_id")
-    return df.join(ok, "audit_id", "left_semi")
+    return df.join(F.broadcast(ok), "audit_id", "left_semi")
 
 
 def eligible_audits(df: DataFrame, present=()) -> DataFrame:

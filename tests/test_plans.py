@@ -3,6 +3,7 @@
 import pytest
 
 from ledgerlens.plans import batch, history, registers, uploads
+from ledgerlens.sources.tables import AuditTables, register_runs
 
 JOBS = {
     "all_findings": registers.all_findings,
@@ -47,3 +48,15 @@ def test_top_vendors_limits_before_shuffle(spark, small):
     df = registers.top_vendors(spark, small)
     df.collect()
     assert "WindowGroupLimit" in _plan(df)
+
+
+def test_flags_of_audits_move_no_register_line(spark, small):
+    t = AuditTables(spark, small)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for audits too many to measure small
+    try:
+        prepared = registers.load_registers(t).restrict(register_runs(t.audit_runs)).prepared().as_dict()
+        for name, df in prepared.items():
+            assert "SortMergeJoin" not in _plan(df), name
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
