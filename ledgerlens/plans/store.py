@@ -33,7 +33,7 @@ def store_audit_results(tagged: DataFrame, runs: DataFrame, history_dir: str, ba
 
     Returns the stored finding rows of the batch, read back from storage.
     """
-    findings = tagged.join(runs.select("audit_id", "requested_at"), "audit_id").select(
+    findings = tagged.join(F.broadcast(runs.select("audit_id", "requested_at")), "audit_id").select(
         finding_id().alias("id"), "audit_id", "issue_type", details_json(tagged).alias("details"),
         "fingerprint", "is_repeat", F.col("requested_at").alias("timestamp"))
     folder = f"{history_dir}/audit_findings/batch_id={batch_id}"
