@@ -13,7 +13,7 @@ from ledgerlens.operators.audit import Registers
 from ledgerlens.operators.history import tag_repeats
 from ledgerlens.plans.batch import RegisterAudit, register_audit
 from ledgerlens.plans.store import store_audit_results, with_stored, write_all
-from ledgerlens.plans.upload_batch import upload_audit
+from ledgerlens.plans.upload_batch import stage_mappings, upload_audit
 from ledgerlens.session import fresh_dir
 from ledgerlens.sources.tables import AuditTables
 
@@ -31,7 +31,7 @@ def monthly_audit_cycle(spark: SparkSession, folder: str, out_dir: str | None =
     the same, as a run counts nothing that was requested after it.
     """
     t, out = AuditTables(spark, folder), out_dir or fresh_dir(spark, "ledger")
-    both = [register_audit(spark, folder), upload_audit(t, t.mapping_proposals)[0]]
+    both = [register_audit(spark, folder), upload_audit(t, stage_mappings(t, t.mapping_proposals, f"{out}/stage"))]
     month = utc_format(F.col("requested_at"), "yyyy-MM", spark.conf.get("spark.sql.session.timeZone"))
     runs = reduce(DataFrame.unionByName, [a.runs for a in both]).withColumn("batch_month", month)
     registers = {doc_type: reduce(DataFrame.unionByName, [

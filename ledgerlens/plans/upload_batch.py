@@ -12,24 +12,29 @@ from ledgerlens.session import fresh_dir
 from ledgerlens.sources.tables import AuditTables, upload_runs
 
 
-def upload_audit(t: AuditTables, proposals: DataFrame, profile: str = "strict") -> tuple[RegisterAudit, dict]:
-    """The audit of every valid upload run, and the reports made on the way."""
-    files, rows = t.upload_files, t.upload_rows
-    manifest = mp.manifest_validation(t.audit_runs, files)
+def stage_mappings(t: AuditTables, proposals: DataFrame, stage: str, profile: str = "strict") -> DataFrame:
+    """The accepted mappings, written once under ``stage``, so that the plans of all registers and reports start from them."""
+    return write_all(t.spark, stage, {"accepted_mappings": mp.accepted_mappings(proposals, t.upload_files, profile)})[
+        "accepted_mappings"]
+
+
+def upload_audit(t: AuditTables, accepted: DataFrame) -> RegisterAudit:
+    """The audit of every valid upload run."""
+    manifest = mp.manifest_validation(t.audit_runs, t.upload_files)
     runs = upload_runs(t.audit_runs).join(manifest.filter("valid"), "audit_id", "left_semi")
-    acc = mp.accepted_mappings(proposals, files, profile)
-    registers = {doc_type: mp.as_text(df, doc_type) for doc_type, df in mp.upload_registers(files, rows, acc).items()}
-    audit = RegisterAudit(runs, Registers(**registers), t.audits, t.audit_findings)
-    status = mp.ingest_status(files, rows, acc)
-    reports = {"manifest": manifest, "ingest_status": status, "ingest_audit_status": mp.ingest_audit_status(status),
-               "mapping_report": mp.mapping_report(files, rows, acc, mp.missing_fields(files, acc))}
-    return audit, reports
+    registers = {doc_type: mp.as_text(df, doc_type)
+                 for doc_type, df in mp.upload_registers(t.upload_files, t.upload_rows, accepted).items()}
+    return RegisterAudit(runs, Registers(**registers), t.audits, t.audit_findings)
 
 
 def _run(spark: SparkSession, t: AuditTables, proposals: DataFrame, out: str, batch_id: str, profile: str) -> DataFrame:
-    audit, reports = upload_audit(t, proposals, profile)
-    write_all(spark, f"{out}/uploads/batch_id={batch_id}", reports)
-    return audit.run(out, batch_id)
+    files, rows, stage = t.upload_files, t.upload_rows, f"{out}/uploads/batch_id={batch_id}"
+    acc = stage_mappings(t, proposals, stage, profile)
+    reports = write_all(spark, stage, {
+        "manifest": mp.manifest_validation(t.audit_runs, files), "ingest_status": mp.ingest_status(files, rows, acc),
+        "mapping_report": mp.mapping_report(files, rows, acc, mp.missing_fields(files, acc))})
+    write_all(spark, stage, {"ingest_audit_status": mp.ingest_audit_status(reports["ingest_status"])})
+    return upload_audit(t, acc).run(out, batch_id)
 
 
 def audit_uploads_batch(spark: SparkSession, folder: str, out_dir: str | None = None,
@@ -52,7 +57,12 @@ def audit_uploads_unaided(spark: SparkSession, folder: str, out_dir: str | None
     proposals made so are stored beside the batch.
     """
     t, out = AuditTables(spark, folder), out_dir or fresh_dir(spark, "ledger")
-    mappings = mp.propose_column_mappings(t.upload_files, mp.column_profiles(mp.upload_cells(t.upload_files, t.upload_rows)))
-    proposals = mp.as_proposals(mappings, mp.propose_amount_formulas(t.upload_files, mappings))
-    stored = write_all(spark, f"{out}/uploads/batch_id={batch_id}", {"proposals": proposals})["proposals"]
-    return _run(spark, t, stored, out, batch_id, "lenient")
+
+    def stored(name: str, table: DataFrame) -> DataFrame:
+        return write_all(spark, f"{out}/uploads/batch_id={batch_id}", {name: table})[name]
+
+    # Each step is read several times by the next one.
+    profiles = stored("column_profiles", mp.column_profiles(mp.upload_cells(t.upload_files, t.upload_rows)))
+    mappings = stored("column_mappings", mp.propose_column_mappings(t.upload_files, profiles))
+    proposals = stored("proposals", mp.as_proposals(mappings, mp.propose_amount_formulas(t.upload_files, mappings)))
+    return _run(spark, t, proposals, out, batch_id, "lenient")

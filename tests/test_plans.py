@@ -3,6 +3,7 @@
 import pytest
 
 from ledgerlens.plans import batch, history, registers, uploads
+from ledgerlens.plans.upload_batch import stage_mappings, upload_audit
 from ledgerlens.sources.tables import AuditTables, register_runs
 
 JOBS = {
@@ -60,3 +61,10 @@ def test_flags_of_audits_move_no_register_line(spark, small):
             assert "SortMergeJoin" not in _plan(df), name
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_uploaded_registers_start_from_stored_mappings(spark, small, tmp_path):
+    t = AuditTables(spark, small)
+    audit = upload_audit(t, stage_mappings(t, t.mapping_proposals, str(tmp_path)))
+    for name, df in audit.registers.as_dict().items():
+        assert "Window" not in _plan(df), name
