@@ -467,17 +467,18 @@ def mapping_report(files: DataFrame, rows: DataFrame, accepted: DataFrame, missi
         F.coalesce("confidences", empty).alias("confidences"))
 
 
-def upload_registers(files: DataFrame, rows: DataFrame, accepted: DataFrame) -> dict[str, DataFrame]:
-    """The four canonical registers of uploaded files, one row per data line.
+def register_lines(files: DataFrame, rows: DataFrame, accepted: DataFrame) -> DataFrame:
+    """The data lines of all uploaded registers, with the fields of every register type as columns.
 
     A file belongs to its type's register when at least one field of that type
     has an accepted mapping. Money columns hold amounts, the others the cell's
     text unchanged; a field without an accepted mapping is null on all lines of
-    the file. The per-file mapping is a small map joined to the lines, so no
-    line is shuffled.
+    the file. The mapping of a file is one small map, joined to its lines once
+    for all types.
     """
     catalogue = F.broadcast(field_catalogue(files.sparkSession)).select("doc_type", "field")
-    f = named_files(files).select("file_id", "audit_id", "doc_type", "headers")
+    f = named_files(files).filter(F.col("doc_type").isin(*REGISTER_TABLES)).select(
+        "file_id", "audit_id", "doc_type", "headers")
     spec = accepted.join(f, "file_id").join(catalogue, ["doc_type", "field"], "left_semi").select(
         "file_id", "audit_id", "doc_type", "field",
         F.struct(F.col("kind"), _position(F.col("headers"), F.col("source_column")).alias("src"),
@@ -503,12 +504,23 @@ def upload_registers(files: DataFrame, rows: DataFrame, accepted: DataFrame) ->
         formula = F.greatest(total(how["add"]) - total(how["sub"]), F.lit(0)).cast(MONEY)
         return F.when(how["kind"] == "formula", formula).otherwise(money(direct))
 
-    return {doc_type: rows.join(per_file.filter(F.col("doc_type") == doc_type), "file_id").select(
-                "audit_id", "doc_type", "file_id", "row_id", "line_no",
-                *[value(field).alias(field.lower()) for field in REGISTER_FIELDS[doc_type]])
+    fields = dict.fromkeys(field for doc_type in REGISTER_TABLES for field in REGISTER_FIELDS[doc_type])
+    return rows.join(per_file, "file_id").select(
+        "audit_id", "doc_type", "file_id", "row_id", "line_no", *[value(field).alias(field.lower()) for field in fields])
+
+
+def registers_of_lines(lines: DataFrame) -> dict[str, DataFrame]:
+    """The four canonical registers in ``register_lines``, each with its own fields."""
+    return {doc_type: lines.filter(F.col("doc_type") == doc_type).select(
+                "audit_id", "doc_type", "file_id", "row_id", "line_no", *[f.lower() for f in REGISTER_FIELDS[doc_type]])
             for doc_type in REGISTER_TABLES}
 
 
+def upload_registers(files: DataFrame, rows: DataFrame, accepted: DataFrame) -> dict[str, DataFrame]:
+    """The four canonical registers of uploaded files, one row per data line."""
+    return registers_of_lines(register_lines(files, rows, accepted))
+
+
 def as_text(register: DataFrame, doc_type: str) -> DataFrame:
     """An uploaded register in the form of the stored ones, all values as text."""
     return register.select("row_id", "audit_id", *[F.col(c).cast("string") for c in REGISTER_TABLES[doc_type][1]])

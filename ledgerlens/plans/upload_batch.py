@@ -18,13 +18,23 @@ def stage_mappings(t: AuditTables, proposals: DataFrame, stage: str, profile: st
         "accepted_mappings"]
 
 
-def upload_audit(t: AuditTables, accepted: DataFrame) -> RegisterAudit:
-    """The audit of every valid upload run."""
+def uploaded_registers(t: AuditTables, accepted: DataFrame, stage: str) -> Registers:
+    """The registers of all uploaded files as text.
+
+    Their lines are mapped and written once under ``stage``: typing, field
+    presence and every rule read them again.
+    """
+    lines = write_all(t.spark, stage, {"register_lines": mp.register_lines(t.upload_files, t.upload_rows, accepted)})
+    return Registers(**{doc_type: mp.as_text(df, doc_type)
+                        for doc_type, df in mp.registers_of_lines(lines["register_lines"]).items()})
+
+
+def upload_audit(t: AuditTables, accepted: DataFrame, stage: str | None = None) -> RegisterAudit:
+    """The audit of every valid upload run, from registers written under ``stage`` (default: a new folder)."""
     manifest = mp.manifest_validation(t.audit_runs, t.upload_files)
     runs = upload_runs(t.audit_runs).join(manifest.filter("valid"), "audit_id", "left_semi")
-    registers = {doc_type: mp.as_text(df, doc_type)
-                 for doc_type, df in mp.upload_registers(t.upload_files, t.upload_rows, accepted).items()}
-    return RegisterAudit(runs, Registers(**registers), t.audits, t.audit_findings)
+    registers = uploaded_registers(t, accepted, stage or fresh_dir(t.spark, "uploads"))
+    return RegisterAudit(runs, registers, t.audits, t.audit_findings)
 
 
 def _run(spark: SparkSession, t: AuditTables, proposals: DataFrame, out: str, batch_id: str, profile: str) -> DataFrame:
@@ -34,7 +44,7 @@ def _run(spark: SparkSession, t: AuditTables, proposals: DataFrame, out: str, ba
         "manifest": mp.manifest_validation(t.audit_runs, files), "ingest_status": mp.ingest_status(files, rows, acc),
         "mapping_report": mp.mapping_report(files, rows, acc, mp.missing_fields(files, acc))})
     write_all(spark, stage, {"ingest_audit_status": mp.ingest_audit_status(reports["ingest_status"])})
-    return upload_audit(t, acc).run(out, batch_id)
+    return upload_audit(t, acc, stage).run(out, batch_id)
 
 
 def audit_uploads_batch(spark: SparkSession, folder: str, out_dir: str | None = None,

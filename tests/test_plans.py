@@ -68,3 +68,4 @@ def test_uploaded_registers_start_from_stored_mappings(spark, small, tmp_path):
     audit = upload_audit(t, stage_mappings(t, t.mapping_proposals, str(tmp_path)))
     for name, df in audit.registers.as_dict().items():
         assert "Window" not in _plan(df), name
+        assert "Join" not in _plan(df), f"{name} maps the uploaded lines again"
