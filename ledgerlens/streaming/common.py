@@ -61,6 +61,16 @@ def latest_per_key(df: DataFrame, keys: list[str]) -> DataFrame:
     return df.join(last, [*keys, "batch_id"], "left_semi").drop("batch_id")
 
 
+def latest_per_audit(df: DataFrame) -> DataFrame:
+    """Rows of the latest batch for each audit.
+
+    The list of audits is broadcast, one short row each, so that no row of
+    ``df`` moves.
+    """
+    last = df.groupBy("audit_id").agg(F.max("batch_id").alias("batch_id"))
+    return df.join(F.broadcast(last), ["audit_id", "batch_id"], "left_semi").drop("batch_id")
+
+
 def run_available(query) -> None:
     """Block until the stream has processed everything available."""
     query.awaitTermination()

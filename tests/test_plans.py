@@ -5,6 +5,7 @@ import pytest
 from ledgerlens.plans import batch, history, registers, uploads
 from ledgerlens.plans.upload_batch import stage_mappings, upload_audit
 from ledgerlens.sources.tables import AuditTables, register_runs
+from ledgerlens.streaming.common import latest_per_audit
 
 JOBS = {
     "all_findings": registers.all_findings,
@@ -69,3 +70,16 @@ def test_uploaded_registers_start_from_stored_mappings(spark, small, tmp_path):
     for name, df in audit.registers.as_dict().items():
         assert "Window" not in _plan(df), name
         assert "Join" not in _plan(df), f"{name} maps the uploaded lines again"
+
+
+def test_latest_batch_of_an_audit_moves_no_finding(spark):
+    rows = [(1, "old", 0), (1, "new", 1), (2, "only", 0), (1, "new too", 1)]
+    findings = spark.createDataFrame(rows, "audit_id bigint, details string, batch_id bigint")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for audits too many to measure small
+    try:
+        latest = latest_per_audit(findings)
+        assert "SortMergeJoin" not in _plan(latest)
+        assert sorted(map(tuple, latest.collect())) == [(1, "new"), (1, "new too"), (2, "only")]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
