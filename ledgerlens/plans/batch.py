@@ -129,7 +129,8 @@ class RegisterAudit:
         log.info("batch %s stored", batch_id)
         # The audits are stored whatever becomes of their documents.
         try:
-            documents = publish_reports(s.report, f"{out_dir}/reports/batch_id={batch_id}")
+            report = write_all(s.runs.sparkSession, f"{out_dir}/stage/batch_id={batch_id}", {"report": s.report})["report"]
+            documents = publish_reports(report, f"{out_dir}/reports/batch_id={batch_id}")
             store_audits(s.runs.join(documents.select("audit_id", "report_url"), "audit_id", "left"),
                          f"{out_dir}/history", batch_id)
         except Exception:

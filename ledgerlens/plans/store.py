@@ -95,17 +95,20 @@ def write_per_audit(findings: DataFrame, path: str, fmt: str, folders_per_task:
      .partitionBy("audit_id").format(fmt).save(path))
 
 
-def publish_reports(report: DataFrame, folder: str) -> DataFrame:
+def publish_reports(report: DataFrame, folder: str, documents_per_task: int = 500) -> DataFrame:
     """Write each audit's report as a JSON document of its own, in a folder named after the audit.
 
     Replaces what ``folder`` held. When a document cannot be written, the
     reports are written in two halves, and so on down to that document, which
     is left out. Returns the documents as written, with their location.
+
+    Making files takes longer than filling them, so the tasks are as many as
+    the documents need, however few partitions the reports came in.
     """
-    spark = report.sparkSession
+    spark, tasks = report.sparkSession, 1 + report.count() // documents_per_task
 
     def write(part: DataFrame, mode: str) -> None:
-        (part.withColumn("of_audit", F.col("audit_id")).write.mode(mode).option("partitionOverwriteMode", "static")
+        (part.repartition(tasks, "audit_id").withColumn("of_audit", F.col("audit_id")).write.mode(mode).option("partitionOverwriteMode", "static")
          .partitionBy("of_audit").json(folder))
 
     def halves(bits: int, value: int) -> None:

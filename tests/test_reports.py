@@ -15,6 +15,13 @@ def test_other_reports_are_written(spark, tmp_path):
         assert spark.read.json(r.report_url).first().text == "new"
 
 
+def test_documents_are_dealt_to_many_tasks(spark, tmp_path):
+    reports = spark.range(40).coalesce(1).select(F.col("id").alias("audit_id"), F.lit("text").alias("text"))
+    written = publish_reports(reports, str(tmp_path / "reports"), documents_per_task=5).collect()
+    assert sorted(r.audit_id for r in written) == list(range(40))
+    assert len({f.name.split("-")[1] for f in tmp_path.glob("reports/*/part-*")}) > 3
+
+
 def test_folders_of_audits_are_dealt_to_many_tasks(spark, tmp_path):
     # Audit 0 has 93 rows, the others one each.
     findings = spark.range(100).select(F.col("id").alias("finding_id"), F.greatest(F.col("id") - 92, F.lit(0)).alias("audit_id"))
