@@ -31,13 +31,14 @@ def monthly_audit_cycle(spark: SparkSession, folder: str, out_dir: str | None =
     the same, as a run counts nothing that was requested after it.
     """
     t, out = AuditTables(spark, folder), out_dir or fresh_dir(spark, "ledger")
-    both = [register_audit(spark, folder), upload_audit(t, stage_mappings(t, t.mapping_proposals, f"{out}/stage"))]
+    stage = f"{out}/stage"
+    both = [register_audit(spark, folder), upload_audit(t, stage_mappings(t, t.mapping_proposals, stage), stage)]
     month = utc_format(F.col("requested_at"), "yyyy-MM", spark.conf.get("spark.sql.session.timeZone"))
     runs = reduce(DataFrame.unionByName, [a.runs for a in both]).withColumn("batch_month", month)
     registers = {doc_type: reduce(DataFrame.unionByName, [
                      a.registers.as_dict()[doc_type].select(both[1].registers.as_dict()[doc_type].columns) for a in both])
                  for doc_type in both[0].registers.as_dict()}
-    audit = RegisterAudit(runs, Registers(**registers), t.audits, t.audit_findings).with_findings(f"{out}/stage")
+    audit = RegisterAudit(runs, Registers(**registers), t.audits, t.audit_findings).with_findings(stage)
     runs, findings = audit.runs, audit.findings
 
     tagged = []
