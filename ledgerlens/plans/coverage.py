@@ -19,7 +19,7 @@ from ledgerlens.sources.tables import AuditTables, register_runs, upload_runs
 def registers_of_runs(t: AuditTables, accepted: DataFrame, stage: str) -> Registers:
     """The registers of every run: stored ones, and those that accepted mappings make of uploaded files."""
     stored = load_registers(t).restrict(register_runs(t.audit_runs)).as_dict()
-    uploaded = uploaded_registers(t, accepted, stage).restrict(upload_runs(t.audit_runs)).as_dict()
+    uploaded = uploaded_registers(t.upload_files, t.upload_rows, accepted, stage).restrict(upload_runs(t.audit_runs)).as_dict()
     return Registers(**{k: stored[k].select("row_id", "audit_id", *REGISTER_TABLES[k][1]).unionByName(uploaded[k])
                         for k in REGISTER_TABLES})
 

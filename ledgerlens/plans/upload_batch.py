@@ -18,13 +18,13 @@ def stage_mappings(t: AuditTables, proposals: DataFrame, stage: str, profile: st
         "accepted_mappings"]
 
 
-def uploaded_registers(t: AuditTables, accepted: DataFrame, stage: str) -> Registers:
+def uploaded_registers(files: DataFrame, rows: DataFrame, accepted: DataFrame, stage: str) -> Registers:
     """The registers of all uploaded files as text.
 
     Their lines are mapped and written once under ``stage``: typing, field
     presence and every rule read them again.
     """
-    lines = write_all(t.spark, stage, {"register_lines": mp.register_lines(t.upload_files, t.upload_rows, accepted)})
+    lines = write_all(rows.sparkSession, stage, {"register_lines": mp.register_lines(files, rows, accepted)})
     return Registers(**{doc_type: mp.as_text(df, doc_type)
                         for doc_type, df in mp.registers_of_lines(lines["register_lines"]).items()})
 
@@ -33,7 +33,7 @@ def upload_audit(t: AuditTables, accepted: DataFrame, stage: str | None = None)
     """The audit of every valid upload run, from registers written under ``stage`` (default: a new folder)."""
     manifest = mp.manifest_validation(t.audit_runs, t.upload_files)
     runs = upload_runs(t.audit_runs).join(manifest.filter("valid"), "audit_id", "left_semi")
-    registers = uploaded_registers(t, accepted, stage or fresh_dir(t.spark, "uploads"))
+    registers = uploaded_registers(t.upload_files, t.upload_rows, accepted, stage or fresh_dir(t.spark, "uploads"))
     return RegisterAudit(runs, registers, t.audits, t.audit_findings)
 
 

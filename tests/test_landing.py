@@ -2,7 +2,9 @@
 
 import datetime as dt
 
-from ledgerlens.streaming.landing import audit_landed_uploads
+import pytest
+
+from ledgerlens.streaming.landing import LandedUploads, audit_landed_uploads
 
 HISTORY = ("id bigint, user_id bigint, company_name string, timestamp timestamp, report_url string",
            "id bigint, audit_id bigint, issue_type string, details string, fingerprint string, is_repeat boolean, timestamp timestamp")
@@ -59,3 +61,36 @@ def test_runs_are_audited_as_files_land(spark, tmp_path):
     assert sorted(r.id for r in last.audits.collect()) == [1, 2]
     assert last.audit_findings.filter("issue_type = 'INVOICE_WITHOUT_PO'").count() == 3
     assert repeats(run()) == repeats(last)
+
+
+def test_files_of_many_batches_are_audited_together(spark, tmp_path, monkeypatch):
+    # Made-up registers: each file comes in a batch of its own, the last one after the run is complete.
+    for file, doc_type in enumerate(["purchase", "gstr2b", "tds", "purchase"]):
+        place = tmp_path / "landing" / "1" / doc_type / str(file)
+        place.mkdir(parents=True)
+        (place / "r.csv").write_text(f"No,Party,PO\nB{file},Acme,N\n")
+    runs = spark.createDataFrame(
+        [(1, 7, "Acme Ltd", "FY", "uploads", dt.datetime(2025, 5, 1))],
+        "audit_id bigint, user_id bigint, company_name string, audit_period string, source string, requested_at timestamp")
+    proposals = spark.createDataFrame(
+        [(10 * file + i, file, field, column, None, None, None, "high") for file in (0, 3)
+         for i, (field, column) in enumerate({"Invoice_Number": "No", "Vendor_Name": "Party", "Has_PO": "PO"}.items())],
+        "proposal_id bigint, file_id bigint, field string, source_column string, columns_to_add array<string>, "
+        "columns_to_subtract array<string>, can_calculate boolean, confidence string")
+    history = [spark.createDataFrame([], schema) for schema in HISTORY]
+
+    def run():
+        return audit_landed_uploads(spark, str(tmp_path / "landing"), runs, proposals, *history, max_files=1)
+
+    def stopped(*args):
+        raise RuntimeError("stopped")
+
+    # An audit that was stopped is done by the next call, without new files.
+    with monkeypatch.context() as m:
+        m.setattr(LandedUploads, "_audit", stopped)
+        with pytest.raises(RuntimeError, match="stopped"):
+            run()
+    landed = run()
+    assert sorted(r.invoice_number for r in landed.tagged.collect() if r.issue_type == "INVOICE_WITHOUT_PO") == ["B0", "B3"]
+    assert landed.files.count() == 4
+    assert spark.read.parquet(f"{landed.base}/runs").count() == 1
