@@ -52,10 +52,18 @@ def _keyed(df: DataFrame) -> DataFrame:
 
 
 def _unmatched(left: DataFrame, right: DataFrame) -> DataFrame:
+    """The lines of ``left`` whose key ``right`` lacks, without their key columns.
+
+    Most numbers and GSTINs are written like their key. Such a text is not
+    moved beside the key but taken from it afterwards.
+    """
     keys = right.select("audit_id", "k_number", "k_gstin").distinct()
+    texts = {"invoice_number": "k_number", "vendor_gstin": "k_gstin"}
+    left = left.withColumns({c: F.nullif(F.col(c), F.col(k)) for c, k in texts.items()})
     cond = ((left.audit_id == keys.audit_id) & left.k_number.eqNullSafe(keys.k_number)
             & left.k_gstin.eqNullSafe(keys.k_gstin))
-    return left.join(keys, cond, "left_anti")
+    return left.join(keys, cond, "left_anti").withColumns(
+        {c: F.coalesce(c, k) for c, k in texts.items()}).drop(*texts.values())
 
 
 def itc_mismatches(purchase: DataFrame, gstr2b: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -75,7 +83,7 @@ def itc_mismatches(purchase: DataFrame, gstr2b: DataFrame) -> tuple[DataFrame, D
         amount(risky_rows, "total_invoice_value").alias("amount"),
         F.lit("In purchase register, not GSTR-2B.").alias("details"),
     )
-    unclaimed_rows = enrich_vendor_names(_unmatched(g, p).drop("k_number", "k_gstin"), purchase)
+    unclaimed_rows = enrich_vendor_names(_unmatched(g, p), purchase)
     unclaimed = unclaimed_rows.select(
         "audit_id", F.col("row_id").alias("source_row_id"), F.lit("UNCLAIMED_ITC").alias("issue_type"),
         F.col("vendor_name").alias("vendor"), "invoice_number",

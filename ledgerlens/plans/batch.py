@@ -32,6 +32,9 @@ from ledgerlens.plans.store import (publish_reports, read_reports, stage_registe
 
 log = logging.getLogger(__name__)
 
+# What figures per audit need of its tagged findings.
+TAG_FIGURES = ["audit_id", "issue_type", "is_repeat"]
+
 
 @dataclass
 class RegisterAudit:
@@ -98,12 +101,13 @@ class RegisterAudit:
         out.__dict__["findings"] = write_all(spark, stage, {"findings": out.findings})["findings"]
         return out
 
-    def staged(self, stage: str) -> "RegisterAudit":
+    def staged(self, stage: str, tags: list[str] | None = None) -> "RegisterAudit":
         """``with_findings``, and the tags and per-audit metric tables written
         too. Independent writes are submitted together so small stages of
-        different tables overlap."""
+        different tables overlap. ``tags`` names the columns of the tagged
+        findings that are needed (default: all); no others are moved."""
         spark, out = self.runs.sparkSession, self.with_findings(stage)
-        metrics = {"tagged": out.tagged, "exposure": out.exposure, "quality": out.quality,
+        metrics = {"tagged": out.tagged.select(tags or "*"), "exposure": out.exposure, "quality": out.quality,
                    "patterns": out.patterns, "risk": out.risk, "summaries": out.summaries}
         out.__dict__.update(write_all(spark, stage, metrics))
         return out
@@ -155,12 +159,12 @@ def tag_repeat_findings(spark: SparkSession, folder: str) -> DataFrame:
 
 def audit_scorecard(spark: SparkSession, folder: str) -> DataFrame:
     """Headline metrics per register run, from registers and findings staged once."""
-    return register_audit(spark, folder).staged(fresh_dir(spark, "scorecard")).scorecard
+    return register_audit(spark, folder).staged(fresh_dir(spark, "scorecard"), TAG_FIGURES).scorecard
 
 
 def audit_report_dataset(spark: SparkSession, folder: str) -> DataFrame:
     """Report data per register run, from registers and findings staged once."""
-    return register_audit(spark, folder).staged(fresh_dir(spark, "report")).report
+    return register_audit(spark, folder).staged(fresh_dir(spark, "report"), TAG_FIGURES).report
 
 
 def audit_registers_batch(spark: SparkSession, folder: str, out_dir: str | None = None,

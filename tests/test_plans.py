@@ -2,7 +2,7 @@
 
 import pytest
 
-from ledgerlens.plans import batch, history, registers, uploads
+from ledgerlens.plans import batch, history, registers, store, uploads
 from ledgerlens.plans.upload_batch import stage_mappings, upload_audit
 from ledgerlens.sources.tables import AuditTables, register_runs
 from ledgerlens.streaming.common import latest_per_audit
@@ -83,3 +83,17 @@ def test_latest_batch_of_an_audit_moves_no_finding(spark):
         assert sorted(map(tuple, latest.collect())) == [(1, "new"), (1, "new too"), (2, "only")]
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+@pytest.mark.parametrize("job", [batch.audit_report_dataset, batch.audit_scorecard])
+def test_figures_need_no_texts_of_tagged_findings(spark, small, monkeypatch, job):
+    staged = {}
+
+    def keep(spark, stage, tables):
+        staged.update(tables)
+        return tables
+
+    for module in (batch, store):
+        monkeypatch.setattr(module, "write_all", keep)
+    job(spark, small)
+    assert staged["tagged"].columns == ["audit_id", "issue_type", "is_repeat"]
